@@ -21,6 +21,8 @@ Layout under ``root``::
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,12 +108,20 @@ class ReplicaStore:
         keyed = changes if all(k in changes.columns for k in key_names(self.spec)) else with_key(changes, self.spec)
         return keyed.select(*self.keys, "op", "seq", *[f"after_{c.name}" for c in self.spec.columns])
 
-    def _write(self, state: DataFrame, version: int, position: int, buckets: list[int]) -> None:
+    def _write(self, state: DataFrame, version: int, position: int) -> list[int]:
+        """Write the state rows as ``version`` and record, in the manifest,
+        the buckets that received rows (read from the written file names)."""
         spark = state.sparkSession
         (state.withColumn("bucket", self.bucket_of()).repartition("bucket")
          .write.mode("overwrite").partitionBy("bucket").parquet(self._data(version)))
+        try:
+            files = spark.read.schema(self.state_schema()).parquet(self._data(version)).inputFiles()
+        except Exception:
+            files = []
+        buckets = sorted({int(m.group(1)) for f in files if (m := re.search(r"/bucket=(\d+)/", f))})
         manifest = spark.createDataFrame([(b, version, position) for b in buckets], MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("overwrite").parquet(self._manifest(version))
+        return buckets
 
     def initialize(self, rows: DataFrame, position: int, version: int = 0) -> None:
         """Start the replica from a table export taken at ``position``; every
@@ -122,7 +132,7 @@ class ReplicaStore:
             F.lit("r").alias("op"), F.lit(position).cast("bigint").alias("seq"),
             *[F.col(c.name).alias(f"after_{c.name}") for c in self.spec.columns],
         )
-        self._write(state, version, position, list(range(self.buckets)))
+        self._write(state, version, position)
 
     def merge(self, changes: DataFrame, version: int, position: int | None = None) -> list[int]:
         """Replay ``changes`` onto the buckets they touch and write those
@@ -142,6 +152,6 @@ class ReplicaStore:
         payload = F.struct("op", "seq", *[f"after_{c.name}" for c in self.spec.columns])
         winners = both.groupBy(*self.keys).agg(F.max_by(payload, order).alias("w")).select(*self.keys, "w.*")
         prior = self.position(spark) or 0
-        self._write(winners, version, max(int(pos), int(prior)), touched)
+        self._write(winners, version, max(int(pos), int(prior)))
         incoming.unpersist()
         return touched
