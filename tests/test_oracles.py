@@ -58,6 +58,7 @@ JOBS = {
     "read_topic_records": topics.read_topic_records,
     "filter_captured": topics.filter_captured_records,
     "decode_records": topics.decode_records_job,
+    "rejected_topic_records": topics.rejected_records_job,
     "replicate_topics_batch": topics.replicate_topics_batch,
     "topics_table_as_of": topics.topics_table_as_of,
     "cross_shard_union_replica": topics.cross_shard_union_replica,

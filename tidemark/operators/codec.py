@@ -175,16 +175,27 @@ def encode_records(changes: DataFrame, spec: TableSpec, topic: str | None = None
     return changes.select("*", key.alias("key"), value.alias("value"))
 
 
+def parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Add ``parsed`` (an expensive expression such as ``from_json``) as
+    column ``name``, evaluated once per row.
+
+    Projections that read several fields of a parsed struct would otherwise
+    be collapsed into one, repeating the parse for every field read.  A
+    one-element ``explode`` is a generator, which the optimizer does not
+    collapse into later projections."""
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def parse_envelopes(records: DataFrame, spec: TableSpec, value: str = "value") -> DataFrame:
     """Parse each value once into ``_env`` (the envelope, wrapped or bare),
     and classify it in ``_status``: ``tombstone`` (null value), ``ok``, or a
     rejection reason (``malformed``, ``no_op``, ``bad_op``, ``no_source``)."""
     parsed = F.from_json(F.col(value), record_schema(spec), {"columnNameOfCorruptRecord": "_corrupt",
                                                             "mode": "PERMISSIVE"})
-    j = records.select("*", parsed.alias("_j"))
+    j = parse_once(records, parsed, "_j")
     bare = F.struct(*[F.col(f"_j.{f}").alias(f) for f in ("before", "after", "source", "op", "ts_ms")])
     env = F.when(F.col("_j.payload").isNotNull(), F.col("_j.payload")).otherwise(bare)
-    j = j.select(*records.columns, F.col("_j._corrupt").alias("_corrupt"), env.alias("_env"))
+    j = parse_once(j.select(*records.columns, F.col("_j._corrupt").alias("_corrupt"), "_j"), env, "_env").drop("_j")
     status = (
         F.when(F.col(value).isNull(), F.lit("tombstone"))
         .when(F.col("_corrupt").isNotNull(), F.lit("malformed"))

@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from tidemark.functions import from_epoch_ms, utc_epoch_ms
 from tidemark.operators.changes import filter_captured, key_names, op_rank, topic_parts, with_key
-from tidemark.operators.codec import decode_records, parse_envelopes
+from tidemark.operators.codec import decode_records, parse_envelopes, parse_once
 from tidemark.operators.replay import apply_changes, latest_changes
 from tidemark.operators.versions import schema_as_of
 from tidemark.session import run_dir
@@ -140,17 +140,19 @@ def live_rows_per_day(spark: SparkSession, root: str, first_file: int = 8, last_
     return filled.select("db", "table", F.col("f").cast("int").alias("file_no"), live.cast("bigint").alias("live_rows"))
 
 
-def _key_id(key: str = "key"):
+def with_key_id(records: DataFrame, key: str = "key") -> DataFrame:
+    """Add ``key_id``, the id in a wrapped or bare JSON key."""
     parsed = F.from_json(F.col(key), "payload struct<id: bigint>, id bigint")
-    return F.coalesce(parsed.payload.id, parsed.id)
+    k = parse_once(records, parsed, "_k")
+    return k.withColumn("key_id", F.coalesce(F.col("_k.payload.id"), F.col("_k.id"))).drop("_k")
 
 
 def missing_tombstones(spark: SparkSession, root: str) -> DataFrame:
     """Deletes that are not followed, within their topic, partition and key,
     by a tombstone as the next record."""
-    parsed = parse_envelopes(_records(spark, root), ROW)
+    parsed = with_key_id(parse_envelopes(_records(spark, root), ROW))
     seqd = parsed.where(F.col("_status").isin("ok", "tombstone")).select(
-        "topic", "partition", "offset", _key_id().alias("key_id"),
+        "topic", "partition", "offset", "key_id",
         (F.col("_status") == "tombstone").alias("_tomb"), F.col("_env.op").alias("op"),
     )
     w = Window.partitionBy("topic", "partition", "key_id").orderBy("offset")
@@ -217,13 +219,13 @@ def schema_conformance_check(spark: SparkSession, root: str) -> DataFrame:
     """Row images whose field names differ from the columns of the schema
     version in force, or that have no version at all."""
     parsed = parse_envelopes(_records(spark, root), ROW).where(F.col("_status") == "ok")
-    maps = F.from_json(F.col("value"), _IMAGE_KEYS_SCHEMA)
+    parsed = parse_once(parsed, F.from_json(F.col("value"), _IMAGE_KEYS_SCHEMA), "_m")
     src = parsed.select(
         "topic", "partition", "offset", F.col("_env.source.db").alias("db"),
         F.col("_env.source.table").alias("table"),
         (F.substring_index(F.col("_env.source.file"), ".", -1).try_cast("bigint") * F.lit(FILE_STRIDE)
          + F.col("_env.source.pos") * 10 + F.col("_env.source.row")).alias("seq"),
-        maps.alias("_m"),
+        "_m",
     )
     images = src.select(
         "topic", "partition", "offset", "db", "table", "seq",
