@@ -244,8 +244,14 @@ def decode_records(records: DataFrame, spec: TableSpec, value: str = "value",
     r, c, u, d and a source; anything else (cut-short text, ``{}``, a missing
     op) is rejected with its raw value and the reason.  Repeats are kept.
     """
-    parsed = parse_envelopes(records, spec, value)
-    carried = [c for c in carry if c in records.columns]
+    return split_parsed(parse_envelopes(records, spec, value), spec, value, carry)
+
+
+def split_parsed(parsed: DataFrame, spec: TableSpec, value: str = "value",
+                 carry: tuple[str, ...] = ("topic", "partition", "offset")) -> tuple[DataFrame, DataFrame]:
+    """``(changes, rejected)`` from the output of ``parse_envelopes``; persist
+    ``parsed`` first when both are written, so each value is parsed once."""
+    carried = [c for c in carry if c in parsed.columns]
     changes = parsed.where(F.col("_status") == "ok").select(*carried, *envelope_columns(spec))
     rejected = parsed.where(~F.col("_status").isin("ok", "tombstone")).select(
         *carried, F.col(value).alias("value"), F.col("_status").alias("reason")

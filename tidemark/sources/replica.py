@@ -67,30 +67,36 @@ class ReplicaStore:
         return base if version is None else f"{base}/version={version}"
 
     # Reading --------------------------------------------------------------
-    def current_versions(self, spark: SparkSession, before: int | None = None) -> dict[int, int]:
-        """Current version of each bucket, considering versions below
-        ``before`` only.  At most one row per bucket reaches the driver."""
+    def _manifest_summary(self, spark: SparkSession, before: int | None = None) -> tuple[dict[int, int], int | None]:
+        """Current version of each bucket (versions below ``before`` only)
+        and the highest position recorded, from one read of the manifest.
+        At most one row per bucket reaches the driver."""
         try:
             m = spark.read.schema(MANIFEST_SCHEMA).parquet(self._manifest())
         except Exception:
-            return {}
-        if before is not None:
-            m = m.where(F.col("version") < F.lit(before))
-        rows = m.groupBy("bucket").agg(F.max("version").alias("v")).collect()
-        return {int(r["bucket"]): int(r["v"]) for r in rows}
+            return {}, None
+        usable = F.lit(True) if before is None else F.col("version") < F.lit(before)
+        rows = m.groupBy("bucket").agg(
+            F.max(F.when(usable, F.col("version"))).alias("v"), F.max("position").alias("p")
+        ).collect()
+        versions = {int(r["bucket"]): int(r["v"]) for r in rows if r["v"] is not None}
+        positions = [r["p"] for r in rows if r["p"] is not None]
+        return versions, (max(positions) if positions else None)
+
+    def current_versions(self, spark: SparkSession, before: int | None = None) -> dict[int, int]:
+        """Current version of each bucket, considering versions below
+        ``before`` only."""
+        return self._manifest_summary(spark, before)[0]
 
     def position(self, spark: SparkSession) -> int | None:
         """Log position the table is current to."""
-        try:
-            m = spark.read.schema(MANIFEST_SCHEMA).parquet(self._manifest())
-        except Exception:
-            return None
-        r = m.agg(F.max("position")).first()
-        return None if r is None else r[0]
+        return self._manifest_summary(spark)[1]
 
-    def state(self, spark: SparkSession, before: int | None = None, only: set[int] | None = None) -> DataFrame:
+    def state(self, spark: SparkSession, before: int | None = None, only: set[int] | None = None,
+              versions: dict[int, int] | None = None) -> DataFrame:
         """State rows (live and deleted keys) of the chosen buckets."""
-        versions = self.current_versions(spark, before)
+        if versions is None:
+            versions = self.current_versions(spark, before)
         paths = [f"{self._data(v)}/bucket={b}" for b, v in sorted(versions.items()) if only is None or b in only]
         if not paths:
             return spark.createDataFrame([], self.state_schema())
@@ -108,17 +114,19 @@ class ReplicaStore:
         keyed = changes if all(k in changes.columns for k in key_names(self.spec)) else with_key(changes, self.spec)
         return keyed.select(*self.keys, "op", "seq", *[f"after_{c.name}" for c in self.spec.columns])
 
-    def _write(self, state: DataFrame, version: int, position: int) -> list[int]:
+    def _write(self, state: DataFrame, version: int, position: int, buckets: list[int] | None = None) -> list[int]:
         """Write the state rows as ``version`` and record, in the manifest,
-        the buckets that received rows (read from the written file names)."""
+        the buckets that received rows.  When the caller does not know them,
+        they are read from the written file names (a listing, not a scan)."""
         spark = state.sparkSession
         (state.withColumn("bucket", self.bucket_of()).repartition("bucket")
          .write.mode("overwrite").partitionBy("bucket").parquet(self._data(version)))
-        try:
-            files = spark.read.schema(self.state_schema()).parquet(self._data(version)).inputFiles()
-        except Exception:
-            files = []
-        buckets = sorted({int(m.group(1)) for f in files if (m := re.search(r"/bucket=(\d+)/", f))})
+        if buckets is None:
+            try:
+                files = spark.read.schema(self.state_schema()).parquet(self._data(version)).inputFiles()
+            except Exception:
+                files = []
+            buckets = sorted({int(m.group(1)) for f in files if (m := re.search(r"/bucket=(\d+)/", f))})
         manifest = spark.createDataFrame([(b, version, position) for b in buckets], MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("overwrite").parquet(self._manifest(version))
         return buckets
@@ -138,20 +146,20 @@ class ReplicaStore:
         """Replay ``changes`` onto the buckets they touch and write those
         buckets as ``version``.  Returns the buckets written."""
         spark = changes.sparkSession
-        incoming = self._as_state(changes).withColumn("bucket", self.bucket_of()).cache()
-        touched = sorted(int(r[0]) for r in incoming.select("bucket").distinct().collect())
-        if not touched:
+        incoming = self._as_state(changes).withColumn("bucket", self.bucket_of()).persist()
+        touched_rows = incoming.groupBy("bucket").agg(F.max("seq").alias("top")).collect()
+        if not touched_rows:
             incoming.unpersist()
             return []
-        pos = position
-        if pos is None:
-            pos = incoming.agg(F.max("seq")).first()[0]
-        base = self.state(spark, before=version, only=set(touched))
+        touched = sorted(int(r["bucket"]) for r in touched_rows)
+        top = max(int(r["top"]) for r in touched_rows)
+        versions, prior = self._manifest_summary(spark, before=version)
+        base = self.state(spark, only=set(touched), versions=versions)
         both = base.unionByName(incoming.drop("bucket"))
         order = F.struct(F.col("seq"), op_rank().alias("rank"))
         payload = F.struct("op", "seq", *[f"after_{c.name}" for c in self.spec.columns])
         winners = both.groupBy(*self.keys).agg(F.max_by(payload, order).alias("w")).select(*self.keys, "w.*")
-        prior = self.position(spark) or 0
-        self._write(winners, version, max(int(pos), int(prior)))
+        pos = max(int(position if position is not None else top), int(prior or 0))
+        self._write(winners, version, pos, touched)
         incoming.unpersist()
         return touched

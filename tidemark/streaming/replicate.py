@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.codec import decode_records
-from tidemark.plans.topics import ROW, captured_changes
+from tidemark.operators.changes import filter_captured, topic_parts
+from tidemark.operators.codec import parse_envelopes, split_parsed
+from tidemark.plans.topics import ROW
 from tidemark.sources.replica import ReplicaStore
 from tidemark.sources.tables import as_feed
 from tidemark.spec import ACTIVITY, TOPIC_RECORD_SCHEMA, TableSpec, stored_feed_schema
@@ -82,11 +83,12 @@ def replicate_topics_stream(spark: SparkSession, source: str, databases: str, ta
     store = ReplicaStore(f"{out_dir}/replica", ROW, buckets, scope=("db", "table"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changes, rejected = captured_changes(batch, databases, tables)
-        changes = changes.persist()
+        _, db, table = topic_parts("topic")
+        parsed = parse_envelopes(filter_captured(batch, databases, tables, db=db, table=table), ROW).persist()
+        changes, rejected = split_parsed(parsed, ROW)
         rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
         store.merge(changes, version=batch_id + 1)
-        changes.unpersist()
+        parsed.unpersist()
 
     stream = read_records_stream(spark, source, max_files_per_trigger)
     w = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -102,11 +104,11 @@ def decode_quarantine_stream(spark: SparkSession, source: str, out_dir: str, che
     writes its own folder, so a retried batch replaces its output."""
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        b = batch.persist()
-        changes, rejected = decode_records(b, ROW)
+        parsed = parse_envelopes(batch, ROW).persist()
+        changes, rejected = split_parsed(parsed, ROW)
         changes.write.mode("overwrite").parquet(f"{out_dir}/changes/batch={batch_id}")
         rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
-        b.unpersist()
+        parsed.unpersist()
 
     stream = read_records_stream(spark, source, max_files_per_trigger)
     w = stream.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint)
