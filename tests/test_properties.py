@@ -177,3 +177,28 @@ def test_drop_redelivered_counts(spark, small):
     f = read_change_feed(spark, table_path(small, "change_events"))
     d = drop_redelivered(f, ACTIVITY)
     assert d.count() == f.dropDuplicates().count()
+
+
+def test_published_topics_decode_back_to_the_feed(spark, small):
+    from tidemark.plans.capture import publish_change_topics
+    from tidemark.plans.replicas import EXPORT_CUT
+
+    out = publish_change_topics(spark, small).cache()
+    f = read_change_feed(spark, table_path(small, "change_events")).where(F.col("seq") > EXPORT_CUT)
+    distinct = drop_redelivered(f, ACTIVITY)
+    snap = read_snapshot(spark, table_path(small, "activity_log"))
+    assert out.where("not tombstone").count() == distinct.count() + snap.count()
+    assert out.where("tombstone").count() == distinct.where("op = 'd'").count()
+    assert out.where("tombstone and value is not null").count() == 0
+    per_id = out.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.max("position").alias("m"),
+                                   F.countDistinct("position").alias("k"))
+    assert per_id.where("n <> m or n <> k").count() == 0
+    recs = out.where("not tombstone").select("topic", F.lit(0).alias("partition"),
+                                             F.col("position").alias("offset"), "key", "value")
+    dec, rej = decode_records(recs, ACTIVITY)
+    assert rej.count() == 0
+    images = [f"after_{n}" for n in ACTIVITY.names] + ["op", "seq"]
+    expect = distinct.select(*images).unionByName(
+        snap.select(*[F.col(n).alias(f"after_{n}") for n in ACTIVITY.names], F.lit("r").alias("op"),
+                    F.lit(EXPORT_CUT).cast("bigint").alias("seq")))
+    assert rows(dec.select(*images)) == rows(expect)

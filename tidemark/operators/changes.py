@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 
 from tidemark.spec import TableSpec, image_names
 
+
 def op_rank(op: str = "op") -> Column:
     """Tie-break of changes at one ``seq``: a snapshot read loses to any log
     change, and a delete of a key comes before a create of the same key, so
@@ -199,12 +200,17 @@ def order_for_delivery(records: DataFrame, key_cols: list[str], partitions: int
                        topic: str | None = "topic") -> DataFrame:
     """Place each key's records in one partition, in log order, and number
     them (``position`` from 1).  Records of different keys keep no order
-    relative to one another, so the work spreads over all partitions."""
+    relative to one another, so the work spreads over all partitions.
+
+    With ``partitions`` the records are hash-partitioned by key into that
+    many partitions; otherwise an existing partitioning by (a subset of) the
+    key is kept, and the numbering window adds a shuffle only when there is
+    none.  The final sort is the window's own order, so it costs nothing."""
     part_cols = ([topic] if topic else []) + key_cols
+    placed = records.repartition(partitions, *key_cols) if partitions else records
     w = Window.partitionBy(*part_cols).orderBy(*delivery_order())
-    numbered = records.withColumn("position", F.row_number().over(w).cast("bigint"))
-    placed = numbered.repartition(partitions, *part_cols) if partitions else numbered.repartition(*part_cols)
-    return placed.sortWithinPartitions(*part_cols, "position")
+    numbered = placed.withColumn("position", F.row_number().over(w).cast("bigint"))
+    return numbered.sortWithinPartitions(*part_cols, *delivery_order())
 
 
 def identity_columns(spec: TableSpec) -> list[str]:

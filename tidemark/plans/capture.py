@@ -17,6 +17,7 @@ from tidemark.operators.changes import (
     add_tombstones,
     drop_redelivered,
     filter_captured,
+    identity_columns,
     order_for_delivery,
     route_topics,
     rows_as_changes,
@@ -180,20 +181,28 @@ def publish_initial_snapshot(spark: SparkSession, root: str, cut: int = EXPORT_C
 
 
 def publish_changes(snapshot: DataFrame, feed: DataFrame, spec: TableSpec, cut: int, prefix: str,
-                    databases: str, tables: str, sink: str | None = None) -> DataFrame:
+                    databases: str, tables: str, sink: str | None = None,
+                    partitions: int | None = None) -> DataFrame:
     """The producing job: snapshot then later changes (copies dropped),
     filtered by the include lists, keyed, encoded, with tombstones, numbered
-    per key in delivery order and, with ``sink``, written per topic."""
-    distinct = drop_redelivered(feed, spec)
+    per key in delivery order and, with ``sink``, written per topic.
+
+    Snapshot and changes are hash-partitioned by key once; dropping copies
+    (whose identity includes the key), numbering per (topic, key) and the
+    delivery sort all reuse that partitioning, so the feed shuffles once."""
+    keys = [f"key_{k}" for k in spec.key]
     cols = ["db", "table", "op", "seq", "ts_ms", "source_file", "source_pos", "source_row",
             *[f"before_{n}" for n in spec.names], *[f"after_{n}" for n in spec.names]]
-    reads = with_source(rows_as_changes(snapshot, spec, "r", cut)).select(*cols)
-    later = distinct.where(F.col("seq") > F.lit(cut)).select(*cols)
-    captured = filter_captured(reads.unionByName(later), databases, tables)
-    routed = route_topics(captured, prefix, spec)
+    reads = with_key(with_source(rows_as_changes(snapshot, spec, "r", cut)).select(*cols), spec)
+    later = with_key(feed.where(F.col("seq") > F.lit(cut)).select(*cols), spec)
+    both = reads.unionByName(later)
+    placed = both.repartition(partitions, *keys) if partitions else both.repartition(*keys)
+    distinct = placed.dropDuplicates(identity_columns(spec))
+    captured = filter_captured(distinct, databases, tables)
+    routed = captured.withColumn("topic", F.concat_ws(".", F.lit(prefix), F.col("db"), F.col("table")))
     enc = encode_records(routed, spec, topic=None)
-    recs = add_tombstones(enc.select("topic", *[f"key_{k}" for k in spec.key], "seq", "op", "key", "value"))
-    ordered = order_for_delivery(recs, [f"key_{k}" for k in spec.key])
+    recs = add_tombstones(enc.select("topic", *keys, "seq", "op", "key", "value"))
+    ordered = order_for_delivery(recs, keys)
     if sink is None:
         return ordered
     write_topics(ordered, sink, mode="overwrite")
