@@ -294,3 +294,14 @@ def test_empty_inputs_keep_their_schema(spark):
     v, r = split_violations(spark.createDataFrame([], "_raw_user_id string, user_id bigint"), ACTIVITY, ["user_id"])
     assert v.count() == 0 and r.columns == ["column", "reason"]
     assert set(CHECKED) <= set(ACTIVITY.names)
+
+
+def test_resume_after_stored_offsets(spark, scratch):
+    from tidemark.plans.feeds import capture_offsets, changes_after, store_offsets
+
+    first = feed(spark, [("c", 1, None, row(1)), ("c", 2, None, row(2)), ("c", 2, None, row(2))])
+    stored = store_offsets(capture_offsets(first), f"{scratch}/offsets")
+    r = stored.first()
+    assert (r.max_seq, r.n_c, r.n_delivered) == (2, 2, 3)
+    later = first.unionByName(feed(spark, [("u", 3, row(2), row(2, et="purchase"))]))
+    assert [(x.op, x.seq) for x in changes_after(later, stored).collect()] == [("u", 3)]

@@ -18,6 +18,7 @@ from tidemark.functions import from_epoch_ms, to_epoch_ms
 from tidemark.operators.changes import drop_redelivered, key_names, rows_as_changes, with_key
 from tidemark.operators.replay import apply_changes, latest_changes, net_changes, version_history
 from tidemark.plans.replicas import EXPORT_CUT
+from tidemark.session import run_dir
 from tidemark.sources.tables import read_change_feed, read_snapshot, table_path
 from tidemark.spec import ACTIVITY, position
 
@@ -53,10 +54,12 @@ def net_changes_between(spark: SparkSession, root: str, from_seq: int = position
 
 def scd2_history(spark: SparkSession, root: str) -> DataFrame:
     """Versioned history: every inserted or updated image with the log range
-    in which it was current."""
-    return version_history(drop_redelivered(_feed(spark, root), ACTIVITY), ACTIVITY).where(
-        F.col("valid_from_seq").isNotNull()
-    )
+    in which it was current, written as a table (partitioned by whether the
+    version is current) and read back."""
+    hist = version_history(drop_redelivered(_feed(spark, root), ACTIVITY), ACTIVITY)
+    path = run_dir(spark, "scd2_history") + "/history"
+    hist.write.mode("overwrite").partitionBy("is_current").parquet(path)
+    return spark.read.schema(hist.schema).parquet(path).select(*hist.columns)
 
 
 def drop_redelivered_job(spark: SparkSession, root: str) -> DataFrame:
@@ -80,9 +83,28 @@ def capture_offsets(feed: DataFrame) -> DataFrame:
     )
 
 
+def store_offsets(offsets: DataFrame, path: str) -> DataFrame:
+    """Write the offsets table where the next run reads it, and read it back."""
+    offsets.coalesce(1).write.mode("overwrite").parquet(path)
+    return offsets.sparkSession.read.parquet(path).select(*offsets.columns)
+
+
+def changes_after(feed: DataFrame, offsets: DataFrame) -> DataFrame:
+    """The changes of each table past its stored highest position, for a
+    batch run that resumes where the last one stopped.  The offsets table has
+    one row per captured table, so it is broadcast; tables without stored
+    offsets are read in full."""
+    stored = F.broadcast(offsets.select(F.col("db").alias("_o_db"), F.col("table").alias("_o_table"),
+                                        F.col("max_seq").alias("_o_seq")))
+    cond = (F.col("db") == F.col("_o_db")) & (F.col("table") == F.col("_o_table"))
+    j = feed.join(stored, cond, "left")
+    return j.where(F.col("_o_seq").isNull() | (F.col("seq") > F.col("_o_seq"))).drop("_o_db", "_o_table", "_o_seq")
+
+
 def capture_offsets_job(spark: SparkSession, root: str) -> DataFrame:
-    """Resume point and change counts of each captured table."""
-    return capture_offsets(_feed(spark, root))
+    """Resume point and change counts of each captured table, stored for the
+    next run."""
+    return store_offsets(capture_offsets(_feed(spark, root)), run_dir(spark, "capture_offsets") + "/offsets")
 
 
 def changes_per_hour(spark: SparkSession, root: str) -> DataFrame:

@@ -131,7 +131,7 @@ def live_rows_per_day(spark: SparkSession, root: str, first_file: int = 8, last_
         F.struct(F.col("_next_f").alias("f"), F.lit(-1).alias("d")),
     )).alias("s")).where(F.col("s.f").isNotNull()).select("db", "table", "s.f", "s.d")
     deltas = steps.groupBy("db", "table", "f").agg(F.sum("d").alias("delta"))
-    tables = changes.select("db", "table").distinct()
+    tables = per_file.select("db", "table").distinct()
     grid = tables.select("db", "table", F.explode(F.sequence(F.lit(first_file), F.lit(last_file))).alias("f"))
     early = deltas.where(F.col("f") < first_file).groupBy("db", "table").agg(F.sum("delta").alias("_base"))
     filled = grid.join(deltas, ["db", "table", "f"], "left").join(early, ["db", "table"], "left")
