@@ -44,11 +44,11 @@ def conform(df: DataFrame, spec: TableSpec, columns: list[str] | None = None,
     return df.select(*[F.col(c) for c in carry], *out)
 
 
-def violations(raw: DataFrame, typed: DataFrame, spec: TableSpec, columns: list[str]) -> Column:
+def violations(spec: TableSpec, columns: list[str]) -> Column:
     """Array of ``struct(column, reason)`` for one candidate row, first reason
-    per column: ``null`` (absent), ``cast`` (present but not castable),
-    ``length`` (too many characters) and ``not_finite`` (NaN or infinite
-    float)."""
+    per column: ``null`` (absent where the table forbids it), ``cast``
+    (present but not castable), ``length`` (too many characters) and
+    ``not_finite`` (NaN or infinite float).  A nullable column may be absent."""
     checks = []
     for n in columns:
         c = spec.column(n)
@@ -59,8 +59,9 @@ def violations(raw: DataFrame, typed: DataFrame, spec: TableSpec, columns: list[
             reason = reason.when(F.length(val) > c.max_chars, F.lit("length"))
         if isinstance(c.dtype, (T.FloatType, T.DoubleType)):
             reason = reason.when(~is_finite_float(val), F.lit("not_finite"))
-        if not c.nullable or c.max_chars is not None or isinstance(c.dtype, (T.FloatType, T.DoubleType)):
-            checks.append(F.when(reason.isNotNull(), F.struct(F.lit(n).alias("column"), reason.alias("reason"))))
+        if c.nullable:
+            reason = F.when(raw_c.isNotNull(), reason)
+        checks.append(F.when(reason.isNotNull(), F.struct(F.lit(n).alias("column"), reason.alias("reason"))))
     return F.array_compact(F.array(*checks))
 
 
@@ -73,7 +74,7 @@ def split_violations(candidates: DataFrame, spec: TableSpec, columns: list[str],
     valid rows with the typed columns, and one rejected row per violated
     column with ``column`` and ``reason``, repeats kept.
     """
-    with_v = candidates.withColumn("_violations", violations(candidates, candidates, spec, columns))
+    with_v = candidates.withColumn("_violations", violations(spec, columns))
     valid = with_v.where(F.size("_violations") == 0).select(*carry, *columns)
     rejected = with_v.where(F.size("_violations") > 0).select(
         *carry, F.explode("_violations").alias("_v")

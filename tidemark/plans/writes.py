@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import is_finite_float, seconds_between, strict_bigint, to_epoch_ms, to_second, trim_ascii
-from tidemark.operators.tables import assign_ids, attach_product, key_conflicts, split_violations
+from tidemark.operators.tables import assign_ids, attach_product, conform, key_conflicts, split_violations
 from tidemark.sources.tables import read_incoming, read_products, read_snapshot, read_table, table_path
 from tidemark.spec import ACTIVITY, TableSpec
 
@@ -109,11 +109,8 @@ def _products(spark: SparkSession, root: str) -> DataFrame:
 def conform_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw requests conformed to the table's columns and types; values that
     do not cast become null."""
-    inc = _incoming(spark, root)
-    return inc.select(
-        "request_id", strict_bigint("user_id").alias("user_id"), strict_bigint("product_id").alias("product_id"),
-        "event_type", F.col("event_time").alias("timestamp"),
-    )
+    inc = _incoming(spark, root).withColumnRenamed("event_time", "timestamp")
+    return conform(inc, ACTIVITY, ["user_id", "product_id", "event_type", "timestamp"], carry=("request_id",))
 
 
 def split_violations_job(spark: SparkSession, root: str) -> DataFrame:
