@@ -59,6 +59,8 @@ JOBS = {
     "filter_captured": topics.filter_captured_records,
     "decode_records": topics.decode_records_job,
     "rejected_topic_records": topics.rejected_records_job,
+    "topic_partition_offsets": topics.topic_partition_offsets,
+    "valid_write_candidates": writes.valid_candidates_job,
     "replicate_topics_batch": topics.replicate_topics_batch,
     "topics_table_as_of": topics.topics_table_as_of,
     "cross_shard_union_replica": topics.cross_shard_union_replica,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from tidemark.functions import from_epoch_ms, utc_epoch_ms
+from tidemark.functions import from_epoch_ms, log_position, utc_epoch_ms
 from tidemark.operators.changes import filter_captured, key_names, op_rank, topic_parts, with_key
 from tidemark.operators.codec import decode_records, parse_envelopes, parse_once
 from tidemark.operators.replay import apply_changes, latest_changes
@@ -62,6 +62,25 @@ def decode_records_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def topic_partition_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic and partition, what a consumer needs to resume and monitor:
+    the offset range, records, tombstones, values set aside by decoding and
+    the highest log position decoded.  Each value is parsed once and the
+    counts combine map-side, so the shuffle carries one row per partition
+    and task."""
+    parsed = parse_envelopes(_records(spark, root), ROW)
+    seq = F.when(F.col("_status") == "ok", log_position(F.col("_env.source.file"), F.col("_env.source.pos"),
+                                                         F.col("_env.source.row")))
+    return parsed.groupBy("topic", "partition").agg(
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(F.col("_status") == "tombstone").alias("n_tombstones"),
+        F.count_if(~F.col("_status").isin("ok", "tombstone")).alias("n_rejected"),
+        F.max(seq).alias("max_seq"),
+    )
+
+
 def rejected_records_job(spark: SparkSession, root: str) -> DataFrame:
     """Records whose value is not a valid envelope, with the reason."""
     _, rejected = decode_records(_records(spark, root), ROW)
