@@ -305,3 +305,16 @@ def test_resume_after_stored_offsets(spark, scratch):
     assert (r.max_seq, r.n_c, r.n_delivered) == (2, 2, 3)
     later = first.unionByName(feed(spark, [("u", 3, row(2), row(2, et="purchase"))]))
     assert [(x.op, x.seq) for x in changes_after(later, stored).collect()] == [("u", 3)]
+
+
+def test_replica_started_with_changes_equals_merge(spark, scratch):
+    export = table(spark, [row(i) for i in range(1, 11)])
+    changes = feed(spark, [("d", 20, row(1), None), ("u", 21, row(2), row(2, et="purchase")),
+                           ("c", 22, None, row(11)), ("c", 5, None, row(99))])
+    a = ReplicaStore(f"{scratch}/a", ACTIVITY, buckets=4)
+    a.initialize(export, 10, changes=changes)
+    b = ReplicaStore(f"{scratch}/b", ACTIVITY, buckets=4)
+    b.initialize(export, 10)
+    b.merge(changes.where("seq > 10"), version=1)
+    assert sorted(map(tuple, a.state(spark).collect())) == sorted(map(tuple, b.state(spark).collect()))
+    assert a.position(spark) == b.position(spark) == 22

@@ -222,8 +222,7 @@ def bootstrap_activity_replica(spark: SparkSession, root: str, cut: int = EXPORT
     """The current activity table from the export and the later feed,
     written as a bucketed replica and read back."""
     store = ReplicaStore(run_dir(spark, "activity_replica"), ACTIVITY, buckets)
-    store.initialize(_activity(spark, root), cut, version=0)
-    store.merge(_feed(spark, root).where(F.col("seq") > F.lit(cut)), version=1)
+    store.initialize(_activity(spark, root), cut, version=0, changes=_feed(spark, root))
     return store.table(spark)
 
 

@@ -131,16 +131,36 @@ class ReplicaStore:
         manifest.coalesce(1).write.mode("overwrite").parquet(self._manifest(version))
         return buckets
 
-    def initialize(self, rows: DataFrame, position: int, version: int = 0) -> None:
+    def initialize(self, rows: DataFrame, position: int, version: int = 0,
+                   changes: DataFrame | None = None) -> None:
         """Start the replica from a table export taken at ``position``; every
-        row counts as a snapshot read there."""
+        row counts as a snapshot read there.
+
+        With ``changes`` (all logged after ``position``) the first version
+        already includes them: every later change outranks the export's row
+        of its key, so the state is the export without the touched keys plus
+        the changes' winners, deletes included.  The export is only joined
+        against the touched keys (broadcast by adaptive execution when they
+        are few) and shuffled once, to place it in its buckets."""
         state = rows.select(
             *[F.col(s) for s in self.scope],
             *[F.col(k).alias(f"key_{k}") for k in self.spec.key],
             F.lit("r").alias("op"), F.lit(position).cast("bigint").alias("seq"),
             *[F.col(c.name).alias(f"after_{c.name}") for c in self.spec.columns],
         )
-        self._write(state, version, position)
+        top = position
+        if changes is not None:
+            incoming = self._as_state(changes.where(F.col("seq") > F.lit(position)))
+            top = max(position, incoming.agg(F.max("seq")).first()[0] or position)
+            winners = self._winners(incoming)
+            touched = winners.select(*self.keys)
+            state = state.join(touched, self.keys, "left_anti").unionByName(winners)
+        self._write(state, version, top)
+
+    def _winners(self, state: DataFrame) -> DataFrame:
+        order = F.struct(F.col("seq"), op_rank().alias("rank"))
+        payload = F.struct("op", "seq", *[f"after_{c.name}" for c in self.spec.columns])
+        return state.groupBy(*self.keys).agg(F.max_by(payload, order).alias("w")).select(*self.keys, "w.*")
 
     def merge(self, changes: DataFrame, version: int, position: int | None = None) -> list[int]:
         """Replay ``changes`` onto the buckets they touch and write those
@@ -155,10 +175,7 @@ class ReplicaStore:
         top = max(int(r["top"]) for r in touched_rows)
         versions, prior = self._manifest_summary(spark, before=version)
         base = self.state(spark, only=set(touched), versions=versions)
-        both = base.unionByName(incoming.drop("bucket"))
-        order = F.struct(F.col("seq"), op_rank().alias("rank"))
-        payload = F.struct("op", "seq", *[f"after_{c.name}" for c in self.spec.columns])
-        winners = both.groupBy(*self.keys).agg(F.max_by(payload, order).alias("w")).select(*self.keys, "w.*")
+        winners = self._winners(base.unionByName(incoming.drop("bucket")))
         pos = max(int(position if position is not None else top), int(prior or 0))
         self._write(winners, version, pos, touched)
         incoming.unpersist()
