@@ -318,3 +318,15 @@ def test_replica_started_with_changes_equals_merge(spark, scratch):
     b.merge(changes.where("seq > 10"), version=1)
     assert sorted(map(tuple, a.state(spark).collect())) == sorted(map(tuple, b.state(spark).collect()))
     assert a.position(spark) == b.position(spark) == 22
+
+
+def test_schema_as_of_salted_path_equals_broadcast(spark):
+    hist = spark.createDataFrame([
+        ("shop", "t", 10, 1, ["a"], ["INT"], "create"), ("shop", "t", 20, 2, ["a", "b"], ["INT", "INT"], "alter"),
+        ("shop", "u", 15, 1, ["x"], ["INT"], "create"),
+    ], SCHEMA_HISTORY_SCHEMA)
+    ch = spark.createDataFrame([("shop", t, s) for t in ("t", "u", "v") for s in range(0, 40)],
+                               "db string, table string, seq bigint")
+    a = sorted(map(tuple, schema_as_of(ch, hist).collect()), key=str)
+    b = sorted(map(tuple, schema_as_of(ch, hist, max_broadcast_rows=1, salts=5).collect()), key=str)
+    assert a == b and len(a) == 120
