@@ -330,3 +330,17 @@ def test_schema_as_of_salted_path_equals_broadcast(spark):
     a = sorted(map(tuple, schema_as_of(ch, hist).collect()), key=str)
     b = sorted(map(tuple, schema_as_of(ch, hist, max_broadcast_rows=1, salts=5).collect()), key=str)
     assert a == b and len(a) == 120
+
+
+def test_committed_folders_write_each_batch_once(spark, scratch):
+    from tidemark.sources.commits import CommittedFolders
+
+    folders = CommittedFolders(f"{scratch}/sink")
+    rows_a = spark.createDataFrame([(1,), (2,)], "x bigint")
+    folders.write_data(spark.createDataFrame([(99,)], "x bigint"), 0)
+    assert folders.committed(spark) == {}
+    assert folders.write_once(rows_a, 0)
+    assert not folders.write_once(spark.createDataFrame([(7,)], "x bigint"), 0)
+    folders.write_once(spark.createDataFrame([(3,)], "x bigint"), 1)
+    got = sorted((r.x, r.batch) for r in folders.read(spark, with_batch=True).collect())
+    assert got == [(1, 0), (2, 0), (3, 1)]

@@ -98,7 +98,7 @@ def read_high_water(spark: SparkSession, path: str) -> int | None:
 
 
 def store_high_water(spark: SparkSession, path: str, value: int) -> None:
-    spark.createDataFrame([(int(value),)], "high_water bigint").coalesce(1).write.mode("overwrite").parquet(path)
+    spark.createDataFrame([(int(value),)], "high_water bigint").coalesce(1).write.mode("errorifexists").parquet(path)
 
 
 def capture_new_rows_since(spark: SparkSession, root: str, seq: int = EXPORT_CUT) -> DataFrame:
@@ -157,7 +157,7 @@ def encode_records_job(spark: SparkSession, root: str) -> DataFrame:
 
 def publish(records: DataFrame, sink: str) -> DataFrame:
     """Write records into one folder per topic and read them back."""
-    write_topics(records, sink, mode="overwrite")
+    write_topics(records, sink)
     return records.sparkSession.read.parquet(sink)
 
 
@@ -205,7 +205,7 @@ def publish_changes(snapshot: DataFrame, feed: DataFrame, spec: TableSpec, cut:
     ordered = order_for_delivery(recs, keys)
     if sink is None:
         return ordered
-    write_topics(ordered, sink, mode="overwrite")
+    write_topics(ordered, sink)
     return ordered.sparkSession.read.parquet(sink)
 
 

@@ -58,7 +58,7 @@ def scd2_history(spark: SparkSession, root: str) -> DataFrame:
     version is current) and read back."""
     hist = version_history(drop_redelivered(_feed(spark, root), ACTIVITY), ACTIVITY)
     path = run_dir(spark, "scd2_history") + "/history"
-    hist.write.mode("overwrite").partitionBy("is_current").parquet(path)
+    hist.write.mode("errorifexists").partitionBy("is_current").parquet(path)
     return spark.read.schema(hist.schema).parquet(path).select(*hist.columns)
 
 
@@ -85,7 +85,7 @@ def capture_offsets(feed: DataFrame) -> DataFrame:
 
 def store_offsets(offsets: DataFrame, path: str) -> DataFrame:
     """Write the offsets table where the next run reads it, and read it back."""
-    offsets.coalesce(1).write.mode("overwrite").parquet(path)
+    offsets.coalesce(1).write.mode("errorifexists").parquet(path)
     return offsets.sparkSession.read.parquet(path).select(*offsets.columns)
 
 

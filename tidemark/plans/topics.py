@@ -104,8 +104,8 @@ def replicate_topics(records: DataFrame, databases: str, tables: str, out_dir: s
     if out_dir is None:
         return replica
     spark = records.sparkSession
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
-    replica.write.mode("overwrite").partitionBy("db", "table").parquet(f"{out_dir}/replica")
+    rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected")
+    replica.write.mode("errorifexists").partitionBy("db", "table").parquet(f"{out_dir}/replica")
     back = spark.read.parquet(f"{out_dir}/replica")
     return back.select(*REPLICA_COLUMNS)
 

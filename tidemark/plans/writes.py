@@ -91,8 +91,8 @@ def write_requests(spark: SparkSession, incoming: DataFrame, products: DataFrame
     valid, rejected = validate_requests(incoming, products)
     accepted = number_accepted(valid, table_max_id(table))
     staged = f"{quarantine_dir.rstrip('/')}/_accepted"
-    accepted.write.mode("overwrite").parquet(staged)
-    rejected.write.mode("overwrite").parquet(quarantine_dir.rstrip("/") + "/rejected")
+    accepted.write.mode("errorifexists").parquet(staged)
+    rejected.write.mode("errorifexists").parquet(quarantine_dir.rstrip("/") + "/rejected")
     out = read_table(spark, staged, ACTIVITY.schema)
     append_rows(out, table_dir, ACTIVITY, table)
     return out

@@ -1,0 +1,94 @@
+"""Write-once batch folders with a commit log.
+
+Streaming sinks must survive retried and replayed micro-batches without
+writing a batch twice and without deleting anything.  Each attempt at a
+batch writes a new folder ``data/batch=<id>/attempt=<uuid>``; only after the
+data is written does it add a row to the commit log
+``_commits/batch=<id>/attempt=<uuid>``.  Readers take, per batch, one
+committed attempt (the smallest attempt id), so a half-written attempt is
+never read and two finished attempts of one batch (identical, since a
+replayed batch holds the same rows) count once.  A batch that already has a
+commit is skipped.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType([T.StructField("b", T.LongType()), T.StructField("a", T.StringType())])
+
+
+class CommittedFolders:
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def _commits(self, spark: SparkSession) -> DataFrame | None:
+        try:
+            return spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits").select("b", "a")
+        except Exception:
+            return None
+
+    def committed(self, spark: SparkSession, below: int | None = None) -> dict[int, str]:
+        """Committed attempt of each batch (one row per batch reaches the
+        driver)."""
+        c = self._commits(spark)
+        if c is None:
+            return {}
+        if below is not None:
+            c = c.where(F.col("b") < F.lit(below))
+        return {int(r["b"]): r["a"] for r in c.groupBy("b").agg(F.min("a").alias("a")).collect()}
+
+    def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
+        c = self._commits(spark)
+        return c is not None and c.where(F.col("b") == F.lit(batch_id)).limit(1).count() > 0
+
+    def path(self, batch_id: int, attempt: str) -> str:
+        return f"{self.root}/data/batch={batch_id}/attempt={attempt}"
+
+    def write_data(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as a new, not yet committed attempt at ``batch_id``."""
+        attempt = uuid.uuid4().hex
+        w = df.write.mode("errorifexists")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        w.parquet(self.path(batch_id, attempt))
+        return attempt
+
+    def commit(self, spark: SparkSession, batch_id: int, attempt: str) -> None:
+        spark.createDataFrame([(int(batch_id), attempt)], COMMIT_SCHEMA).coalesce(1).write.mode(
+            "errorifexists").parquet(f"{self.root}/_commits/batch={batch_id}/attempt={attempt}")
+
+    def write(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> str:
+        """Write ``df`` as a new attempt at ``batch_id`` and commit it."""
+        attempt = self.write_data(df, batch_id, partition_by)
+        self.commit(df.sparkSession, batch_id, attempt)
+        return attempt
+
+    def write_once(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> bool:
+        """Write and commit ``df`` unless ``batch_id`` is already committed."""
+        if self.is_committed(df.sparkSession, batch_id):
+            return False
+        self.write(df, batch_id, partition_by)
+        return True
+
+    def read(self, spark: SparkSession, schema: T.StructType | None = None, with_batch: bool = False,
+             batches: dict[int, str] | None = None) -> DataFrame:
+        """Rows of the committed attempts, optionally with their ``batch``.
+        Without ``schema`` the Parquet footers give it."""
+        chosen = self.committed(spark) if batches is None else batches
+        if not chosen:
+            if schema is None:
+                raise ValueError(f"nothing committed under {self.root}")
+            empty = spark.createDataFrame([], schema)
+            return empty.withColumn("batch", F.lit(None).cast("long")) if with_batch else empty
+        paths = [self.path(b, a) for b, a in sorted(chosen.items())]
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        df = reader.parquet(*paths)
+        if with_batch:
+            df = df.withColumn("batch", F.regexp_extract(F.col("_metadata.file_path"), r"/batch=(\d+)/", 1)
+                               .cast("long"))
+        return df

@@ -7,21 +7,24 @@ those buckets again under a new version folder.  A small manifest (one row
 per bucket and version) says which version of each bucket is current.
 Untouched buckets are never rewritten.
 
-Retries are harmless: a write for version ``v`` reads only versions below
-``v`` and overwrites its own folder, and the replay rule is idempotent, so
-running the same batch again leaves the table as it was.  The state keeps
-deleted keys with their position, so a late or repeated older change can
-never bring a deleted row back.
+Retries are harmless and nothing is deleted: every attempt at a version
+writes a new folder, and the manifest rows written after the data are what
+make it count.  A write for version ``v`` reads only versions below ``v``; a
+version already in the manifest is not written again; and the replay rule
+is idempotent, so running the same batch again leaves the table as it was.
+The state keeps deleted keys with their position, so a late or repeated
+older change can never bring a deleted row back.
 
 Layout under ``root``::
 
-    data/version=<v>/bucket=<b>/*.parquet   state rows of bucket b as of v
-    manifest/version=<v>/*.parquet          (bucket, version, position)
+    data/version=<v>/attempt=<a>/bucket=<b>/*.parquet  state rows of bucket b
+    manifest/version=<v>/attempt=<a>/*.parquet         (bucket, version, position, attempt)
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +37,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("bucket", T.IntegerType()),
     T.StructField("version", T.LongType()),
     T.StructField("position", T.LongType()),
+    T.StructField("attempt", T.StringType()),
 ])
 
 
@@ -59,33 +63,45 @@ class ReplicaStore:
     def bucket_of(self):
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def _data(self, version: int) -> str:
-        return f"{self.root}/data/version={version}"
+    def _data(self, version: int, attempt: str) -> str:
+        return f"{self.root}/data/version={version}/attempt={attempt}"
 
-    def _manifest(self, version: int | None = None) -> str:
+    def _manifest(self, version: int | None = None, attempt: str | None = None) -> str:
         base = f"{self.root}/manifest"
-        return base if version is None else f"{base}/version={version}"
+        return base if version is None else f"{base}/version={version}/attempt={attempt}"
 
     # Reading --------------------------------------------------------------
-    def _manifest_summary(self, spark: SparkSession, before: int | None = None) -> tuple[dict[int, int], int | None]:
-        """Current version of each bucket (versions below ``before`` only)
-        and the highest position recorded, from one read of the manifest.
-        At most one row per bucket reaches the driver."""
+    def _manifest_summary(self, spark: SparkSession, before: int | None = None
+                          ) -> tuple[dict[int, tuple[int, str]], int | None]:
+        """Current (version, attempt) of each bucket, from versions below
+        ``before`` only, and the highest position recorded, from one read of
+        the manifest.  At most one row per bucket reaches the driver."""
         try:
-            m = spark.read.schema(MANIFEST_SCHEMA).parquet(self._manifest())
+            m = spark.read.schema(MANIFEST_SCHEMA).parquet(self._manifest()).select(*MANIFEST_SCHEMA.names)
         except Exception:
             return {}, None
         usable = F.lit(True) if before is None else F.col("version") < F.lit(before)
-        rows = m.groupBy("bucket").agg(
-            F.max(F.when(usable, F.col("version"))).alias("v"), F.max("position").alias("p")
+        per_version = m.groupBy("bucket", "version").agg(
+            F.min("attempt").alias("attempt"), F.max("position").alias("p"))
+        rows = per_version.groupBy("bucket").agg(
+            F.max_by(F.when(usable, F.struct("version", "attempt")), F.when(usable, F.col("version"))).alias("cur"),
+            F.max("p").alias("p"),
         ).collect()
-        versions = {int(r["bucket"]): int(r["v"]) for r in rows if r["v"] is not None}
+        versions = {int(r["bucket"]): (int(r["cur"]["version"]), r["cur"]["attempt"]) for r in rows
+                    if r["cur"] is not None}
         positions = [r["p"] for r in rows if r["p"] is not None]
         return versions, (max(positions) if positions else None)
 
-    def current_versions(self, spark: SparkSession, before: int | None = None) -> dict[int, int]:
-        """Current version of each bucket, considering versions below
-        ``before`` only."""
+    def has_version(self, spark: SparkSession, version: int) -> bool:
+        try:
+            m = spark.read.schema(MANIFEST_SCHEMA).parquet(self._manifest()).select(*MANIFEST_SCHEMA.names)
+        except Exception:
+            return False
+        return m.where(F.col("version") == F.lit(version)).limit(1).count() > 0
+
+    def current_versions(self, spark: SparkSession, before: int | None = None) -> dict[int, tuple[int, str]]:
+        """Current (version, attempt) of each bucket, considering versions
+        below ``before`` only."""
         return self._manifest_summary(spark, before)[0]
 
     def position(self, spark: SparkSession) -> int | None:
@@ -93,11 +109,12 @@ class ReplicaStore:
         return self._manifest_summary(spark)[1]
 
     def state(self, spark: SparkSession, before: int | None = None, only: set[int] | None = None,
-              versions: dict[int, int] | None = None) -> DataFrame:
+              versions: dict[int, tuple[int, str]] | None = None) -> DataFrame:
         """State rows (live and deleted keys) of the chosen buckets."""
         if versions is None:
             versions = self.current_versions(spark, before)
-        paths = [f"{self._data(v)}/bucket={b}" for b, v in sorted(versions.items()) if only is None or b in only]
+        paths = [f"{self._data(v, a)}/bucket={b}" for b, (v, a) in sorted(versions.items())
+                 if only is None or b in only]
         if not paths:
             return spark.createDataFrame([], self.state_schema())
         return spark.read.schema(self.state_schema()).parquet(*paths)
@@ -115,20 +132,23 @@ class ReplicaStore:
         return keyed.select(*self.keys, "op", "seq", *[f"after_{c.name}" for c in self.spec.columns])
 
     def _write(self, state: DataFrame, version: int, position: int, buckets: list[int] | None = None) -> list[int]:
-        """Write the state rows as ``version`` and record, in the manifest,
-        the buckets that received rows.  When the caller does not know them,
-        they are read from the written file names (a listing, not a scan)."""
+        """Write the state rows as a new attempt at ``version``, then record,
+        in the manifest, the buckets that received rows.  When the caller
+        does not know them, they are read from the written file names (a
+        listing, not a scan)."""
         spark = state.sparkSession
+        attempt = uuid.uuid4().hex
+        data = self._data(version, attempt)
         (state.withColumn("bucket", self.bucket_of()).repartition("bucket")
-         .write.mode("overwrite").partitionBy("bucket").parquet(self._data(version)))
+         .write.mode("errorifexists").partitionBy("bucket").parquet(data))
         if buckets is None:
             try:
-                files = spark.read.schema(self.state_schema()).parquet(self._data(version)).inputFiles()
+                files = spark.read.schema(self.state_schema()).parquet(data).inputFiles()
             except Exception:
                 files = []
             buckets = sorted({int(m.group(1)) for f in files if (m := re.search(r"/bucket=(\d+)/", f))})
-        manifest = spark.createDataFrame([(b, version, position) for b in buckets], MANIFEST_SCHEMA)
-        manifest.coalesce(1).write.mode("overwrite").parquet(self._manifest(version))
+        manifest = spark.createDataFrame([(b, version, position, attempt) for b in buckets], MANIFEST_SCHEMA)
+        manifest.coalesce(1).write.mode("errorifexists").parquet(self._manifest(version, attempt))
         return buckets
 
     def initialize(self, rows: DataFrame, position: int, version: int = 0,
@@ -164,8 +184,11 @@ class ReplicaStore:
 
     def merge(self, changes: DataFrame, version: int, position: int | None = None) -> list[int]:
         """Replay ``changes`` onto the buckets they touch and write those
-        buckets as ``version``.  Returns the buckets written."""
+        buckets as ``version``.  A version already recorded is not written
+        again.  Returns the buckets written."""
         spark = changes.sparkSession
+        if self.has_version(spark, version):
+            return []
         incoming = self._as_state(changes).withColumn("bucket", self.bucket_of()).persist()
         touched_rows = incoming.groupBy("bucket").agg(F.max("seq").alias("top")).collect()
         if not touched_rows:

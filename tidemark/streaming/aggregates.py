@@ -5,18 +5,18 @@ Windowed jobs use the capture time (``ts_ms``, an instant) as event time:
 the row timestamps are a zone-less wall clock, which watermarks do not
 accept, and the writer's clock can lag by hours.  Aggregations that must be
 exact over the whole stream keep their state in the checkpoint and emit
-updates per batch; each batch's output lands in its own folder, so a retried
-batch replaces it rather than adding to it.
+updates per batch; each batch's output is written once and committed, so a
+retried batch adds nothing (see ``sources/commits.py``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tidemark.functions import to_epoch_ms
 from tidemark.operators.changes import identity_columns, with_key
+from tidemark.sources.commits import CommittedFolders
 from tidemark.spec import ACTIVITY
 
 
@@ -25,8 +25,10 @@ def capture_time(ts_ms: str = "ts_ms"):
 
 
 def _per_batch_sink(out: str):
+    folders = CommittedFolders(out)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        folders.write_once(batch, batch_id)
     return write
 
 
@@ -41,7 +43,7 @@ def _start(df: DataFrame, out: str, checkpoint: str, mode: str, available_now: b
 
 def latest_rows(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     """The newest emitted row per key from an update-mode sink."""
-    rows = spark.read.parquet(out)
+    rows = CommittedFolders(out).read(spark, with_batch=True)
     return rows.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in rows.columns if c not in keys]),
                                             F.col("batch")).alias("_r")).select(*keys, "_r.*").drop("batch")
 
@@ -111,4 +113,5 @@ def drop_redelivered_stream(changes: DataFrame, out_dir: str, checkpoint: str, d
 
 
 def read_sink(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).drop("batch")
+    """Every committed row of a stream sink."""
+    return CommittedFolders(out_dir).read(spark)

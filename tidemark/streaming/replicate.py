@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators.changes import filter_captured, topic_parts
 from tidemark.operators.codec import parse_envelopes, split_parsed
 from tidemark.plans.topics import ROW
+from tidemark.sources.commits import CommittedFolders
 from tidemark.sources.replica import ReplicaStore
 from tidemark.sources.tables import as_feed
 from tidemark.spec import ACTIVITY, TOPIC_RECORD_SCHEMA, TableSpec, stored_feed_schema
@@ -77,16 +78,16 @@ def replicate_topics_stream(spark: SparkSession, source: str, databases: str, ta
                             checkpoint: str, buckets: int = 16, max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> ReplicaStore:
     """Replicas of the captured tables from topic records read as a stream.
-    Each batch decodes its records once, writes the rejected ones to
-    ``out_dir/quarantine/batch=<id>`` and merges the changes per
-    (db, table, key)."""
+    Each batch decodes its records once, commits the rejected ones to
+    ``out_dir/quarantine`` and merges the changes per (db, table, key)."""
     store = ReplicaStore(f"{out_dir}/replica", ROW, buckets, scope=("db", "table"))
+    quarantine = CommittedFolders(f"{out_dir}/quarantine")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         _, db, table = topic_parts("topic")
         parsed = parse_envelopes(filter_captured(batch, databases, tables, db=db, table=table), ROW).persist()
         changes, rejected = split_parsed(parsed, ROW)
-        rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
+        quarantine.write_once(rejected, batch_id)
         store.merge(changes, version=batch_id + 1)
         parsed.unpersist()
 
@@ -101,13 +102,16 @@ def decode_quarantine_stream(spark: SparkSession, source: str, out_dir: str, che
     """Decode topic records continuously: typed changes to
     ``out_dir/changes`` and undecodable records, with their raw value and
     reason, to ``out_dir/quarantine``; tombstones go to neither.  Each batch
-    writes its own folder, so a retried batch replaces its output."""
+    is written once and committed, so a retried batch adds nothing."""
+
+    decoded = CommittedFolders(f"{out_dir}/changes")
+    quarantine = CommittedFolders(f"{out_dir}/quarantine")
 
     def split(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_envelopes(batch, ROW).persist()
         changes, rejected = split_parsed(parsed, ROW)
-        changes.write.mode("overwrite").parquet(f"{out_dir}/changes/batch={batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
+        decoded.write_once(changes, batch_id)
+        quarantine.write_once(rejected, batch_id)
         parsed.unpersist()
 
     stream = read_records_stream(spark, source, max_files_per_trigger)
@@ -117,9 +121,9 @@ def decode_quarantine_stream(spark: SparkSession, source: str, out_dir: str, che
 
 def read_decoded(spark: SparkSession, out_dir: str) -> DataFrame:
     """Status per record from the two sinks of ``decode_quarantine_stream``."""
-    ok = spark.read.parquet(f"{out_dir}/changes").select(
+    ok = CommittedFolders(f"{out_dir}/changes").read(spark).select(
         "topic", "partition", "offset", F.lit("ok").alias("status"), "op", "seq")
-    bad = spark.read.parquet(f"{out_dir}/quarantine").select(
+    bad = CommittedFolders(f"{out_dir}/quarantine").read(spark).select(
         "topic", "partition", "offset", F.lit("quarantined").alias("status"),
         F.lit(None).cast("string").alias("op"), F.lit(None).cast("bigint").alias("seq"))
     return ok.unionByName(bad)

@@ -2,12 +2,13 @@
 
 Raw requests stream in (in arrival order); each micro-batch is validated,
 enriched from the static catalog, numbered after the highest id written so
-far and appended to the activity table.  The table is partitioned by load:
-the starting export is load 0 and micro-batch ``b`` writes load ``b + 1``
-(``load_id=<n>`` folders), so a retried batch overwrites its own load instead
-of appending twice.  A one-row progress ledger per load records the highest
-id it wrote; numbering a batch reads only the ledger rows of earlier loads.
-Rejected requests go to ``<quarantine_dir>/load_id=<n>`` with column and reason.
+far and appended to the activity table.  The table is a set of loads: the
+starting export is load 0 and micro-batch ``b`` is load ``b + 1``.  Each load
+is written once and committed (see ``sources/commits.py``), so a retried
+batch never appends twice and nothing is deleted.  A one-row progress ledger
+per load records the highest id it wrote; numbering a batch reads only the
+ledger rows of earlier loads, never the table.  Rejected requests are
+committed per load to the quarantine with column and reason.
 """
 
 from __future__ import annotations
@@ -17,31 +18,46 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.plans.writes import number_accepted, validate_requests
+from tidemark.sources.commits import CommittedFolders
 from tidemark.spec import ACTIVITY, INCOMING_SCHEMA
 
 LEDGER_SCHEMA = T.StructType([T.StructField("load_id", T.LongType()), T.StructField("max_id", T.LongType())])
 
 
-def _ledger(table_dir: str) -> str:
-    return f"{table_dir}/_progress"
+def _loads(table_dir: str) -> CommittedFolders:
+    return CommittedFolders(f"{table_dir}/loads")
+
+
+def _ledger(table_dir: str) -> CommittedFolders:
+    return CommittedFolders(f"{table_dir}/progress")
+
+
+def _record_progress(spark: SparkSession, table_dir: str, load_id: int, floor: int) -> None:
+    """Commit the highest id of a committed load to the ledger (once)."""
+    ledger = _ledger(table_dir)
+    if ledger.is_committed(spark, load_id):
+        return
+    attempt = _loads(table_dir).committed(spark)[load_id]
+    load = _loads(table_dir).read(spark, ACTIVITY.schema, batches={load_id: attempt})
+    top = load.agg(F.max("id")).first()[0]
+    ledger.write(spark.createDataFrame([(load_id, int(top if top is not None else floor))], LEDGER_SCHEMA), load_id)
 
 
 def start_table(spark: SparkSession, export: DataFrame, table_dir: str) -> None:
-    """Load the export as load 0 of a load-partitioned activity table."""
-    export.select(*ACTIVITY.names).write.mode("overwrite").parquet(f"{table_dir}/load_id=0")
-    top = export.agg(F.max("id")).first()[0] or 0
-    spark.createDataFrame([(0, int(top))], LEDGER_SCHEMA).write.mode("overwrite").parquet(
-        f"{_ledger(table_dir)}/load_id=0")
+    """Load the export as load 0 of the activity table."""
+    _loads(table_dir).write_once(export.select(*ACTIVITY.names), 0)
+    _record_progress(spark, table_dir, 0, 0)
 
 
 def highest_id_before(spark: SparkSession, table_dir: str, load_id: int) -> int:
-    led = spark.read.schema(LEDGER_SCHEMA).parquet(_ledger(table_dir))
+    led = _ledger(table_dir).read(spark, LEDGER_SCHEMA)
     r = led.where(F.col("load_id") < load_id).agg(F.max("max_id")).first()[0]
     return int(r or 0)
 
 
 def read_activity_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.schema(ACTIVITY.schema.add("load_id", T.LongType())).parquet(table_dir).select(*ACTIVITY.names)
+    """The activity table: every committed load."""
+    return _loads(table_dir).read(spark, ACTIVITY.schema).select(*ACTIVITY.names)
 
 
 def write_stream(spark: SparkSession, source: str, products: DataFrame, table_dir: str, quarantine_dir: str,
@@ -52,22 +68,23 @@ def write_stream(spark: SparkSession, source: str, products: DataFrame, table_di
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     requests = reader.parquet(source)
     catalog = products.persist()
+    loads = _loads(table_dir)
+    quarantine = CommittedFolders(quarantine_dir)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         load_id = batch_id + 1
         top = highest_id_before(spark, table_dir, load_id)
         valid, rejected = validate_requests(batch, catalog)
-        accepted = number_accepted(valid, top)
-        out = f"{table_dir}/load_id={load_id}"
-        accepted.write.mode("overwrite").parquet(out)
-        rejected.write.mode("overwrite").parquet(f"{quarantine_dir}/load_id={load_id}")
-        written = spark.read.schema(ACTIVITY.schema).parquet(out)
-        stats = written.agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-        if stats["n"]:
-            if stats["lo"] != top + 1 or stats["hi"] != top + stats["n"]:
+        if not loads.is_committed(spark, load_id):
+            accepted = number_accepted(valid, top)
+            attempt = loads.write_data(accepted, load_id)
+            written = spark.read.schema(ACTIVITY.schema).parquet(loads.path(load_id, attempt))
+            stats = written.agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+            if stats["n"] and (stats["lo"] != top + 1 or stats["hi"] != top + stats["n"]):
                 raise ValueError(f"load {load_id}: ids {stats['lo']}..{stats['hi']} do not follow {top}")
-        spark.createDataFrame([(load_id, int(stats["hi"] or top))], LEDGER_SCHEMA).write.mode("overwrite").parquet(
-            f"{_ledger(table_dir)}/load_id={load_id}")
+            loads.commit(spark, load_id, attempt)
+        quarantine.write_once(rejected, load_id)
+        _record_progress(spark, table_dir, load_id, top)
 
     w = requests.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     q = (w.trigger(availableNow=True) if available_now else w).start()
