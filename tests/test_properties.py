@@ -202,3 +202,20 @@ def test_published_topics_decode_back_to_the_feed(spark, small):
         snap.select(*[F.col(n).alias(f"after_{n}") for n in ACTIVITY.names], F.lit("r").alias("op"),
                     F.lit(EXPORT_CUT).cast("bigint").alias("seq")))
     assert rows(dec.select(*images)) == rows(expect)
+
+
+def test_capture_lag_quantiles_rank_error(spark, small):
+    f = drop_redelivered(read_change_feed(spark, table_path(small, "change_events")).where("op = 'c'"), ACTIVITY)
+    epoch = dt.datetime(1970, 1, 1)
+    lags = defaultdict(list)
+    for r in f.select("ts_ms", "after_timestamp").collect():
+        lag = r.ts_ms - int((r.after_timestamp - epoch).total_seconds() * 1000)
+        lags[(epoch + dt.timedelta(milliseconds=r.ts_ms)).date()].append(lag)
+    for r in feeds.capture_lag_quantiles(spark, small).collect():
+        vals = sorted(lags[r.day])
+        n = len(vals)
+        assert r.n == n
+        for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            target = max(1, -(-int(q * n * 1000) // 1000))
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
