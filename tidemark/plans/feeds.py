@@ -8,11 +8,8 @@ neither the delivery order nor the repeats change its answer.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions import from_epoch_ms, to_epoch_ms
 from tidemark.operators.changes import drop_redelivered, key_names, rows_as_changes, with_key
