@@ -127,7 +127,7 @@ def test_key_conflicts(spark):
 def test_assign_ids_in_tie_break_order(spark):
     t = dt.datetime(2024, 3, 18, 10, 0, 0)
     rows = spark.createDataFrame([(30, t), (10, t), (20, t)], "request_id bigint, received_at timestamp_ntz")
-    out = assign_ids(rows, ["received_at", "request_id"], F.lit(0), 10).orderBy("id").collect()
+    out = assign_ids(rows, ["received_at", "request_id"], 10).orderBy("id").collect()
     assert [(r.id, r.request_id) for r in out] == [(11, 10), (12, 20), (13, 30)]
 
 
@@ -135,11 +135,21 @@ def test_assign_ids_independent_of_partitioning(spark):
     base = spark.range(0, 5000).select(
         F.col("id").alias("request_id"),
         from_epoch_ms(F.lit(1710720000000) + (F.col("id") % 977) * 61_000).alias("received_at"))
-    bucket = F.floor(to_epoch_ms("received_at") / 60_000)
-    a = {(r.request_id, r.id) for r in assign_ids(base.repartition(1), ["received_at", "request_id"], bucket, 100).collect()}
-    b = {(r.request_id, r.id) for r in assign_ids(base.repartition(7), ["received_at", "request_id"], bucket, 100).collect()}
+    order = ["received_at", "request_id"]
+    a = {(r.request_id, r.id) for r in assign_ids(base.repartition(1), order, 100, partitions=1).collect()}
+    b = {(r.request_id, r.id) for r in assign_ids(base.repartition(7), order, 100, partitions=13).collect()}
     assert a == b
     assert sorted(i for _, i in a) == list(range(101, 5101))
+    expect = {rid: 101 + k for k, (_, rid) in enumerate(sorted((r.received_at, r.request_id) for r in base.collect()))}
+    assert dict(a) == expect
+
+
+def test_assign_ids_splits_a_hot_second(spark):
+    t = dt.datetime(2024, 3, 18, 10, 0, 0)
+    rows = spark.range(0, 3000).select(F.col("id").alias("request_id"),
+                                       F.lit(t).cast("timestamp_ntz").alias("received_at"))
+    out = assign_ids(rows, ["received_at", "request_id"], 0, partitions=6)
+    assert [r.id for r in out.orderBy("request_id").collect()] == list(range(1, 3001))
 
 
 def test_truncate_and_epoch_are_zone_free(spark):

@@ -111,26 +111,37 @@ def key_conflicts(batch: DataFrame, spec: TableSpec, existing: DataFrame | None
     return flagged.where((F.col("n_batch") > 1) | F.col("in_table"))
 
 
-def assign_ids(rows: DataFrame, order_by: list[str], bucket: Column, start: Column | int,
-               id_col: str = "id") -> DataFrame:
+ROW_BITS = 33  # monotonically_increasing_id keeps the row number within a partition in its low 33 bits
+
+
+def assign_ids(rows: DataFrame, order_by: list[str], start: Column | int, id_col: str = "id",
+               partitions: int | None = None) -> DataFrame:
     """Give rows increasing, gap-free ids ``start + 1 ...`` in ``order_by``
     order, the same at any partitioning.
 
-    A global row number would run in one task.  Instead rows are counted per
-    ``bucket`` (which must rise with ``order_by``, e.g. the minute of the
-    arrival time), the small table of bucket counts gets a running sum, and
-    each row's id is its bucket's offset plus its number within the bucket.
-    ``order_by`` must be a total order up to identical rows.
+    A global row number would run in one task.  Instead the rows are range
+    partitioned on ``order_by`` (boundaries from a sample, so partitions are
+    balanced and even a burst within one second is split), sorted within each
+    partition, and numbered there: the low bits of
+    ``monotonically_increasing_id`` are the row's place in its partition.
+    The small table of per-partition counts gets a running sum, which is each
+    partition's offset.  ``order_by`` must be a total order up to identical
+    rows.  The counts and the numbering read the same range exchange, which
+    Spark reuses, so the input is shuffled once; the sampled boundaries are
+    a deterministic function of the input, so a recomputed partition gets
+    the same rows.
     """
     start_col = start if isinstance(start, Column) else F.lit(start).cast("bigint")
-    b = rows.withColumn("_bucket", bucket)
-    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(*order_by)
-    numbered = b.join(offsets, "_bucket").withColumn("_rn", F.row_number().over(within))
-    return numbered.withColumn(id_col, (start_col + F.col("_offset") + F.col("_rn")).cast("bigint")).drop(
-        "_bucket", "_offset", "_rn"
+    n = partitions or rows.sparkSession.sparkContext.defaultParallelism
+    ranged = rows.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    tagged = ranged.select("*", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m"))
+    counts = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_p", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    local = F.col("_m") - F.shiftleft(F.col("_p").cast("bigint"), ROW_BITS)
+    numbered = tagged.join(F.broadcast(offsets), "_p")
+    return numbered.withColumn(id_col, (start_col + F.col("_offset") + local + F.lit(1)).cast("bigint")).drop(
+        "_p", "_m", "_offset"
     )
 
 

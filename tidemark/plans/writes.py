@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import is_finite_float, seconds_between, strict_bigint, to_epoch_ms, to_second, trim_ascii
+from tidemark.functions import is_finite_float, seconds_between, strict_bigint, to_second, trim_ascii
 from tidemark.operators.tables import assign_ids, attach_product, conform, key_conflicts, split_violations
 from tidemark.sources.tables import read_incoming, read_products, read_snapshot, read_table, table_path
 from tidemark.spec import ACTIVITY, TableSpec
@@ -22,11 +22,6 @@ CHECKED = ["user_id", "product_id", "product_name", "product_price", "event_type
 REQUEST_ORDER = ["received_at", "request_id"]
 
 
-def arrival_bucket(minutes: int = 1):
-    """Bucket that rises with arrival order, for numbering without one task."""
-    return F.floor(to_epoch_ms("received_at") / F.lit(minutes * 60_000)).cast("bigint")
-
-
 def write_candidates(incoming: DataFrame, products: DataFrame) -> DataFrame:
     """Candidate rows: raw values as ``_raw_<c>`` and typed values as ``<c>``
     for every checked column, with ``request_id`` and ``received_at``."""
@@ -52,7 +47,7 @@ def validate_requests(incoming: DataFrame, products: DataFrame) -> tuple[DataFra
 
 def number_accepted(valid: DataFrame, max_id) -> DataFrame:
     """Accepted rows as table rows with ids after ``max_id`` in arrival order."""
-    numbered = assign_ids(valid, REQUEST_ORDER, arrival_bucket(), max_id)
+    numbered = assign_ids(valid, REQUEST_ORDER, max_id)
     return numbered.select(*ACTIVITY.names)
 
 
@@ -138,7 +133,7 @@ def assign_ids_job(spark: SparkSession, root: str) -> DataFrame:
     """Ids after the table's maximum for every incoming row, in arrival order."""
     table = read_snapshot(spark, table_path(root, "activity_log"), ACTIVITY)
     inc = _incoming(spark, root).select("request_id", "received_at")
-    return assign_ids(inc, REQUEST_ORDER, arrival_bucket(), table_max_id(table)).select(
+    return assign_ids(inc, REQUEST_ORDER, table_max_id(table)).select(
         "id", "request_id", "received_at"
     )
 
