@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,15 +127,16 @@ def assign_ids(rows: DataFrame, order_by: list[str], start: Column | int, id_col
     ``monotonically_increasing_id`` are the row's place in its partition.
     The small table of per-partition counts gets a running sum, which is each
     partition's offset.  ``order_by`` must be a total order up to identical
-    rows.  The counts and the numbering read the same range exchange, which
-    Spark reuses, so the input is shuffled once; the sampled boundaries are
-    a deterministic function of the input, so a recomputed partition gets
-    the same rows.
+    rows.  The numbered rows are checkpointed once, so the counts and the
+    numbering read the same partitioning: two range exchanges over the same
+    input may sample different boundaries, and a recomputed partition after
+    a lost executor must not move rows.  The input is shuffled once.
     """
     start_col = start if isinstance(start, Column) else F.lit(start).cast("bigint")
     n = partitions or rows.sparkSession.sparkContext.defaultParallelism
     ranged = rows.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
     tagged = ranged.select("*", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m"))
+    tagged = _materialize(tagged)
     counts = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_p", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
@@ -145,6 +147,16 @@ def assign_ids(rows: DataFrame, order_by: list[str], start: Column | int, id_col
     )
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage: a reliable checkpoint in the session's checkpoint
+    folder, or a disk-backed cache when there is none."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.DISK_ONLY)
+    kept.count()
+    return kept
+
+
 def diff_snapshots(old: DataFrame, new: DataFrame, spec: TableSpec, seq: int) -> DataFrame:
     """Net changes between two versions of a table: ``c`` for keys only in
     ``new``, ``d`` for keys only in ``old``, ``u`` where any column differs
