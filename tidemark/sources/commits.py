@@ -25,6 +25,7 @@ COMMIT_SCHEMA = T.StructType([T.StructField("b", T.LongType()), T.StructField("a
 class CommittedFolders:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self._seen: set[int] | None = None  # batches known committed, read once per run
 
     def _commits(self, spark: SparkSession) -> DataFrame | None:
         try:
@@ -43,8 +44,11 @@ class CommittedFolders:
         return {int(r["b"]): r["a"] for r in c.groupBy("b").agg(F.min("a").alias("a")).collect()}
 
     def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
-        c = self._commits(spark)
-        return c is not None and c.where(F.col("b") == F.lit(batch_id)).limit(1).count() > 0
+        """Whether ``batch_id`` has a commit.  The log is read once; commits
+        made through this object afterwards are remembered."""
+        if self._seen is None:
+            self._seen = set(self.committed(spark))
+        return batch_id in self._seen
 
     def path(self, batch_id: int, attempt: str) -> str:
         return f"{self.root}/data/batch={batch_id}/attempt={attempt}"
@@ -61,6 +65,8 @@ class CommittedFolders:
     def commit(self, spark: SparkSession, batch_id: int, attempt: str) -> None:
         spark.createDataFrame([(int(batch_id), attempt)], COMMIT_SCHEMA).coalesce(1).write.mode(
             "errorifexists").parquet(f"{self.root}/_commits/batch={batch_id}/attempt={attempt}")
+        if self._seen is not None:
+            self._seen.add(int(batch_id))
 
     def write(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new attempt at ``batch_id`` and commit it."""

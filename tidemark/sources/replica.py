@@ -72,32 +72,32 @@ class ReplicaStore:
 
     # Reading --------------------------------------------------------------
     def _manifest_summary(self, spark: SparkSession, before: int | None = None
-                          ) -> tuple[dict[int, tuple[int, str]], int | None]:
-        """Current (version, attempt) of each bucket, from versions below
-        ``before`` only, and the highest position recorded, from one read of
-        the manifest.  At most one row per bucket reaches the driver."""
+                          ) -> tuple[dict[int, tuple[int, str]], int | None, bool]:
+        """From one read of the manifest: the current (version, attempt) of
+        each bucket, from versions below ``before`` only; the highest
+        position recorded; and whether version ``before`` itself is already
+        recorded.  At most one row per bucket reaches the driver."""
         try:
             m = spark.read.schema(MANIFEST_SCHEMA).parquet(self._manifest()).select(*MANIFEST_SCHEMA.names)
         except Exception:
-            return {}, None
+            return {}, None, False
         usable = F.lit(True) if before is None else F.col("version") < F.lit(before)
+        exact = F.lit(False) if before is None else F.col("version") == F.lit(before)
         per_version = m.groupBy("bucket", "version").agg(
             F.min("attempt").alias("attempt"), F.max("position").alias("p"))
         rows = per_version.groupBy("bucket").agg(
             F.max_by(F.when(usable, F.struct("version", "attempt")), F.when(usable, F.col("version"))).alias("cur"),
             F.max("p").alias("p"),
+            F.max(exact.cast("int")).alias("has"),
         ).collect()
         versions = {int(r["bucket"]): (int(r["cur"]["version"]), r["cur"]["attempt"]) for r in rows
                     if r["cur"] is not None}
         positions = [r["p"] for r in rows if r["p"] is not None]
-        return versions, (max(positions) if positions else None)
+        written = any(r["has"] for r in rows)
+        return versions, (max(positions) if positions else None), written
 
     def has_version(self, spark: SparkSession, version: int) -> bool:
-        try:
-            m = spark.read.schema(MANIFEST_SCHEMA).parquet(self._manifest()).select(*MANIFEST_SCHEMA.names)
-        except Exception:
-            return False
-        return m.where(F.col("version") == F.lit(version)).limit(1).count() > 0
+        return self._manifest_summary(spark, before=version)[2]
 
     def current_versions(self, spark: SparkSession, before: int | None = None) -> dict[int, tuple[int, str]]:
         """Current (version, attempt) of each bucket, considering versions
@@ -187,7 +187,8 @@ class ReplicaStore:
         buckets as ``version``.  A version already recorded is not written
         again.  Returns the buckets written."""
         spark = changes.sparkSession
-        if self.has_version(spark, version):
+        versions, prior, written = self._manifest_summary(spark, before=version)
+        if written:
             return []
         incoming = self._as_state(changes).withColumn("bucket", self.bucket_of()).persist()
         touched_rows = incoming.groupBy("bucket").agg(F.max("seq").alias("top")).collect()
@@ -196,7 +197,6 @@ class ReplicaStore:
             return []
         touched = sorted(int(r["bucket"]) for r in touched_rows)
         top = max(int(r["top"]) for r in touched_rows)
-        versions, prior = self._manifest_summary(spark, before=version)
         base = self.state(spark, only=set(touched), versions=versions)
         winners = self._winners(base.unionByName(incoming.drop("bucket")))
         pos = max(int(position if position is not None else top), int(prior or 0))

@@ -32,15 +32,18 @@ def _ledger(table_dir: str) -> CommittedFolders:
     return CommittedFolders(f"{table_dir}/progress")
 
 
-def _record_progress(spark: SparkSession, table_dir: str, load_id: int, floor: int) -> None:
-    """Commit the highest id of a committed load to the ledger (once)."""
+def _record_progress(spark: SparkSession, table_dir: str, load_id: int, floor: int) -> int:
+    """Commit the highest id of a committed load to the ledger (once) and
+    return it."""
     ledger = _ledger(table_dir)
     if ledger.is_committed(spark, load_id):
-        return
+        return highest_id_before(spark, table_dir, load_id + 1)
     attempt = _loads(table_dir).committed(spark)[load_id]
     load = _loads(table_dir).read(spark, ACTIVITY.schema, batches={load_id: attempt})
     top = load.agg(F.max("id")).first()[0]
-    ledger.write(spark.createDataFrame([(load_id, int(top if top is not None else floor))], LEDGER_SCHEMA), load_id)
+    top = int(top if top is not None else floor)
+    ledger.write(spark.createDataFrame([(load_id, top)], LEDGER_SCHEMA), load_id)
+    return top
 
 
 def start_table(spark: SparkSession, export: DataFrame, table_dir: str) -> None:
@@ -70,10 +73,11 @@ def write_stream(spark: SparkSession, source: str, products: DataFrame, table_di
     catalog = products.persist()
     loads = _loads(table_dir)
     quarantine = CommittedFolders(quarantine_dir)
+    last = {}  # highest id after each load this run wrote or read
 
     def load(batch: DataFrame, batch_id: int) -> None:
         load_id = batch_id + 1
-        top = highest_id_before(spark, table_dir, load_id)
+        top = last[load_id - 1] if load_id - 1 in last else highest_id_before(spark, table_dir, load_id)
         valid, rejected = validate_requests(batch, catalog)
         if not loads.is_committed(spark, load_id):
             accepted = number_accepted(valid, top)
@@ -84,7 +88,7 @@ def write_stream(spark: SparkSession, source: str, products: DataFrame, table_di
                 raise ValueError(f"load {load_id}: ids {stats['lo']}..{stats['hi']} do not follow {top}")
             loads.commit(spark, load_id, attempt)
         quarantine.write_once(rejected, load_id)
-        _record_progress(spark, table_dir, load_id, top)
+        last[load_id] = _record_progress(spark, table_dir, load_id, top)
 
     w = requests.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     q = (w.trigger(availableNow=True) if available_now else w).start()
