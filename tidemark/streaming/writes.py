@@ -32,15 +32,19 @@ def _ledger(table_dir: str) -> CommittedFolders:
     return CommittedFolders(f"{table_dir}/progress")
 
 
-def _record_progress(spark: SparkSession, table_dir: str, load_id: int, floor: int) -> int:
+def _record_progress(spark: SparkSession, table_dir: str, load_id: int, floor: int,
+                     known: int | None = None, ledger: CommittedFolders | None = None) -> int:
     """Commit the highest id of a committed load to the ledger (once) and
-    return it."""
-    ledger = _ledger(table_dir)
+    return it.  ``known`` is that id when the caller has just written the
+    load; otherwise it is read from the committed load."""
+    ledger = ledger or _ledger(table_dir)
     if ledger.is_committed(spark, load_id):
         return highest_id_before(spark, table_dir, load_id + 1)
-    attempt = _loads(table_dir).committed(spark)[load_id]
-    load = _loads(table_dir).read(spark, ACTIVITY.schema, batches={load_id: attempt})
-    top = load.agg(F.max("id")).first()[0]
+    top = known
+    if top is None:
+        attempt = _loads(table_dir).committed(spark)[load_id]
+        load = _loads(table_dir).read(spark, ACTIVITY.schema, batches={load_id: attempt})
+        top = load.agg(F.max("id")).first()[0]
     top = int(top if top is not None else floor)
     ledger.write(spark.createDataFrame([(load_id, top)], LEDGER_SCHEMA), load_id)
     return top
@@ -72,6 +76,7 @@ def write_stream(spark: SparkSession, source: str, products: DataFrame, table_di
     requests = reader.parquet(source)
     catalog = products.persist()
     loads = _loads(table_dir)
+    ledger = _ledger(table_dir)
     quarantine = CommittedFolders(quarantine_dir)
     last = {}  # highest id after each load this run wrote or read
 
@@ -79,6 +84,7 @@ def write_stream(spark: SparkSession, source: str, products: DataFrame, table_di
         load_id = batch_id + 1
         top = last[load_id - 1] if load_id - 1 in last else highest_id_before(spark, table_dir, load_id)
         valid, rejected = validate_requests(batch, catalog)
+        known = None
         if not loads.is_committed(spark, load_id):
             accepted = number_accepted(valid, top)
             attempt = loads.write_data(accepted, load_id)
@@ -87,8 +93,9 @@ def write_stream(spark: SparkSession, source: str, products: DataFrame, table_di
             if stats["n"] and (stats["lo"] != top + 1 or stats["hi"] != top + stats["n"]):
                 raise ValueError(f"load {load_id}: ids {stats['lo']}..{stats['hi']} do not follow {top}")
             loads.commit(spark, load_id, attempt)
+            known = stats["hi"] if stats["n"] else top
         quarantine.write_once(rejected, load_id)
-        last[load_id] = _record_progress(spark, table_dir, load_id, top)
+        last[load_id] = _record_progress(spark, table_dir, load_id, top, known, ledger)
 
     w = requests.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     q = (w.trigger(availableNow=True) if available_now else w).start()
