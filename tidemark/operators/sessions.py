@@ -77,6 +77,8 @@ def max_in_window(rows: DataFrame, user: str, ts: str, width_seconds: int, bucke
     counted there, but never a window start.  Returns ``(user, t, n)`` for
     every distinct window start.
     """
+    if width_seconds >= bucket_seconds:
+        raise ValueError("the window must be shorter than the bucket, so it reaches at most one next bucket")
     bucket_s = bucket_seconds
     base = rows.select(user, (to_epoch_ms(F.col(ts)) / F.lit(1000)).cast("bigint").alias("_s"))
     base = base.withColumn("_b", F.floor(F.col("_s") / F.lit(bucket_s)).cast("bigint"))

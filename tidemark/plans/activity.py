@@ -216,12 +216,12 @@ def heavy_hitter_products(spark: SparkSession, root: str, min_share: float = 0.0
     """Products holding at least ``min_share`` of all activity rows.
 
     Counts per product combine map-side, so the shuffle carries one row per
-    product and task; the total comes from the same small per-product table,
-    and the counts reported are exact."""
+    product and task, and the counts reported are exact.  The row total is a
+    single number counted first."""
     a = _activity(spark, root).select("product_id")
+    n = a.count()
     per = a.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = F.sum("est_rows").over(Window.partitionBy())
-    return per.withColumn("_n", total).where(F.col("est_rows") >= F.lit(min_share) * F.col("_n")).drop("_n")
+    return per.where(F.col("est_rows") >= F.lit(min_share * n))
 
 
 def epoch_ms_conversion(spark: SparkSession, root: str) -> DataFrame:
