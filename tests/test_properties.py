@@ -219,3 +219,49 @@ def test_capture_lag_quantiles_rank_error(spark, small):
             target = max(1, -(-int(q * n * 1000) // 1000))
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def _grouped_rows(spark, seed=5):
+    """Made-up keyed rows: key 0 holds half of them, others few; ties on
+    the order value are absent within a key."""
+    rnd = random.Random(seed)
+    out = []
+    for i in range(4000):
+        k = 0 if i % 2 == 0 else rnd.randint(1, 60)
+        out.append((k, i * 7 + rnd.randint(0, 6), rnd.randint(0, 10**6)))
+    return out, spark.createDataFrame(out, "k bigint, pos bigint, v bigint")
+
+
+def test_next_in_group_equals_brute_force(spark):
+    from tidemark.operators.ordered import next_in_group
+
+    data, df = _grouped_rows(spark)
+    got = {(r.k, r.pos): (r.nv, r.npos) for r in
+           next_in_group(df, ["k"], ["pos"], {"nv": "v", "npos": "pos"}, partitions=7).collect()}
+    by = defaultdict(list)
+    for k, pos, v in data:
+        by[k].append((pos, v))
+    expect = {}
+    for k, rs in by.items():
+        rs.sort()
+        for i, (pos, v) in enumerate(rs):
+            expect[(k, pos)] = (rs[i + 1][1], rs[i + 1][0]) if i + 1 < len(rs) else (None, None)
+    assert got == expect
+
+
+def test_max_before_in_group_equals_brute_force(spark):
+    from tidemark.operators.ordered import max_before_in_group
+
+    data, df = _grouped_rows(spark, seed=9)
+    got = {(r.k, r.pos): r.m for r in max_before_in_group(df, ["k"], ["pos"], "v", "m", partitions=5).collect()}
+    by = defaultdict(list)
+    for k, pos, v in data:
+        by[k].append((pos, v))
+    expect = {}
+    for k, rs in by.items():
+        rs.sort()
+        best = None
+        for pos, v in rs:
+            expect[(k, pos)] = best
+            best = v if best is None else max(best, v)
+    assert got == expect

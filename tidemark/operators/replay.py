@@ -15,9 +15,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tidemark.operators.changes import key_names, op_rank, with_key
+from tidemark.operators.ordered import next_in_group
 from tidemark.spec import TableSpec
 
 
@@ -96,12 +96,11 @@ def version_history(feed: DataFrame, spec: TableSpec) -> DataFrame:
     """Slowly changing history (type 2): one row per inserted or updated row
     image with the log range ``[valid_from_seq, valid_to_seq)`` in which it
     was current.  ``valid_to_seq`` is the position of the key's next change of
-    any op, null while the image is still current."""
-    keyed = _keyed(feed, spec)
-    w = Window.partitionBy(*key_names(spec)).orderBy(F.col("seq"), op_rank())
-    nxt = keyed.select(
-        "*", F.lead("seq").over(w).alias("valid_to_seq")
-    )
+    any op, null while the image is still current.  The next change is found
+    by a range-partitioned ordered scan, so a key with very many changes is
+    still spread over several tasks."""
+    keyed = _keyed(feed, spec).withColumn("_rank", op_rank())
+    nxt = next_in_group(keyed, key_names(spec), ["seq", "_rank"], {"valid_to_seq": "seq"})
     versions = nxt.where(F.col("op").isin("c", "u", "r"))
     return versions.select(
         *[F.col(f"after_{c.name}").alias(c.name) for c in spec.columns],

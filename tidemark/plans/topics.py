@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from tidemark.functions import from_epoch_ms, log_position, utc_epoch_ms
 from tidemark.operators.changes import filter_captured, key_names, op_rank, topic_parts, with_key
 from tidemark.operators.codec import decode_records, parse_envelopes, parse_once
+from tidemark.operators.ordered import max_before_in_group, next_in_group
 from tidemark.operators.replay import apply_changes
 from tidemark.operators.versions import schema_as_of
 from tidemark.session import run_dir
@@ -174,8 +175,8 @@ def missing_tombstones(spark: SparkSession, root: str) -> DataFrame:
         "topic", "partition", "offset", "key_id",
         (F.col("_status") == "tombstone").alias("_tomb"), F.col("_env.op").alias("op"),
     )
-    w = Window.partitionBy("topic", "partition", "key_id").orderBy("offset")
-    nxt = seqd.select("*", F.lead("offset").over(w).alias("next_offset"), F.lead("_tomb").over(w).alias("_next_tomb"))
+    nxt = next_in_group(seqd, ["topic", "partition", "key_id"], ["offset"],
+                        {"next_offset": "offset", "_next_tomb": "_tomb"})
     bad = nxt.where(~F.col("_tomb") & (F.col("op") == "d") & ~F.coalesce(F.col("_next_tomb"), F.lit(False)))
     return bad.select("topic", "partition", "offset", "key_id", "next_offset")
 
@@ -183,12 +184,10 @@ def missing_tombstones(spark: SparkSession, root: str) -> DataFrame:
 def out_of_order_records(spark: SparkSession, root: str) -> DataFrame:
     """Records delivered after an earlier-offset record of the same key with
     a higher log position."""
-    changes = with_key(_decoded(spark, root), ROW)
-    w = Window.partitionBy("topic", "partition", "key_id").orderBy("offset").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    prior = changes.select("topic", "partition", "offset", "key_id", "seq", F.max("seq").over(w).alias("prior_max_seq"))
-    return prior.where(F.col("prior_max_seq") > F.col("seq"))
+    changes = with_key(_decoded(spark, root), ROW).select("topic", "partition", "offset", "key_id", "seq")
+    prior = max_before_in_group(changes, ["topic", "partition", "key_id"], ["offset"], "seq", "prior_max_seq")
+    return prior.where(F.col("prior_max_seq") > F.col("seq")).select(
+        "topic", "partition", "offset", "key_id", "seq", "prior_max_seq")
 
 
 def compact_topics(spark: SparkSession, root: str) -> DataFrame:
