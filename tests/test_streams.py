@@ -67,3 +67,12 @@ def test_offsets_stream_equals_batch(spark, scratch):
                                           f"{scratch}/out", f"{scratch}/ckpt")
     r = aggregates.read_capture_offsets(spark, f"{scratch}/out").first()
     assert (r.max_seq, r.n_c, r.n_u, r.n_d, r.n_delivered) == (6, 3, 2, 1, 8)
+
+
+def test_empty_stream_reads_back_with_its_schema(spark, scratch):
+    src = f"{scratch}/feed"
+    _stored(spark, []).coalesce(1).write.mode("errorifexists").parquet(src)
+    aggregates.changes_per_window_stream(replicate.read_feed_stream(spark, src, ACTIVITY, 1),
+                                         f"{scratch}/out", f"{scratch}/ckpt")
+    out = aggregates.read_sink(spark, f"{scratch}/out")
+    assert out.count() == 0 and out.columns == ["window_start", "op", "n"]

@@ -32,7 +32,25 @@ def _per_batch_sink(out: str):
     return write
 
 
+def _record_schema(df: DataFrame, out: str) -> None:
+    """Keep the sink's schema beside it (an empty Parquet file), so an empty
+    stream still reads back as an empty table with the full schema."""
+    spark = df.sparkSession
+    try:
+        spark.read.parquet(f"{out}/_schema").schema
+    except Exception:
+        spark.createDataFrame([], df.schema).coalesce(1).write.mode("errorifexists").parquet(f"{out}/_schema")
+
+
+def _sink_schema(spark: SparkSession, out: str):
+    try:
+        return spark.read.parquet(f"{out}/_schema").schema
+    except Exception:
+        return None
+
+
 def _start(df: DataFrame, out: str, checkpoint: str, mode: str, available_now: bool = True):
+    _record_schema(df, out)
     w = (df.writeStream.outputMode(mode).foreachBatch(_per_batch_sink(out))
          .option("checkpointLocation", checkpoint))
     q = (w.trigger(availableNow=True) if available_now else w).start()
@@ -43,7 +61,7 @@ def _start(df: DataFrame, out: str, checkpoint: str, mode: str, available_now: b
 
 def latest_rows(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     """The newest emitted row per key from an update-mode sink."""
-    rows = CommittedFolders(out).read(spark, with_batch=True)
+    rows = CommittedFolders(out).read(spark, _sink_schema(spark, out), with_batch=True)
     return rows.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in rows.columns if c not in keys]),
                                             F.col("batch")).alias("_r")).select(*keys, "_r.*").drop("batch")
 
@@ -114,4 +132,4 @@ def drop_redelivered_stream(changes: DataFrame, out_dir: str, checkpoint: str, d
 
 def read_sink(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every committed row of a stream sink."""
-    return CommittedFolders(out_dir).read(spark)
+    return CommittedFolders(out_dir).read(spark, _sink_schema(spark, out_dir))
