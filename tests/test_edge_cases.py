@@ -354,3 +354,27 @@ def test_committed_folders_write_each_batch_once(spark, scratch):
     folders.write_once(spark.createDataFrame([(3,)], "x bigint"), 1)
     got = sorted((r.x, r.batch) for r in folders.read(spark, with_batch=True).collect())
     assert got == [(1, 0), (2, 0), (3, 1)]
+
+
+def test_key_change_chains_follow_to_the_end(spark):
+    from tidemark.plans.feeds import follow_chains
+
+    edges = [(1, 2), (2, 3), (3, 4), (10, 11)] + [(100 + i, 101 + i) for i in range(40)]
+    df = spark.createDataFrame(edges, "src bigint, dst bigint")
+    got = sorted(map(tuple, follow_chains(df).collect()))
+    assert got == [(1, 4, 3), (10, 11, 1), (100, 140, 40)]
+
+
+def test_net_changes_rules(spark):
+    from tidemark.operators.replay import net_changes
+
+    f = feed(spark, [
+        ("c", 10, None, row(1)), ("d", 12, row(1), None),
+        ("c", 11, None, row(2)), ("u", 13, row(2), row(2, et="purchase")),
+        ("u", 11, row(3), row(3, et="purchase")), ("u", 14, row(3, et="purchase"), row(3)),
+        ("u", 11, row(4), row(4, et="purchase")), ("d", 15, row(4, et="purchase"), None),
+        ("u", 30, row(5), row(5, et="purchase")),
+    ])
+    got = {r.key_id: (r.op, r.before_event_type, r.after_event_type)
+           for r in net_changes(f, ACTIVITY, 10, 20).collect()}
+    assert got == {2: ("c", None, "purchase"), 3: ("u", "view", "view"), 4: ("d", "view", None)}
