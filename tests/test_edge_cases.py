@@ -378,3 +378,19 @@ def test_net_changes_rules(spark):
     got = {r.key_id: (r.op, r.before_event_type, r.after_event_type)
            for r in net_changes(f, ACTIVITY, 10, 20).collect()}
     assert got == {2: ("c", None, "purchase"), 3: ("u", "view", "view"), 4: ("d", "view", None)}
+
+
+def test_decode_rejects_odd_shapes(spark):
+    no_source = {k: v for k, v in BARE.items() if k != "source"}
+    # made-up damaged values, as a broker might hold them
+    recs = spark.createDataFrame([
+        _record(json.dumps({"schema": {}, "payload": None}), offset=0),
+        _record("[1, 2]", offset=1),
+        _record(json.dumps(no_source), offset=2),
+        _record(json.dumps({"schema": {}, "payload": BARE})[:-20], offset=3),
+        _record(json.dumps({**BARE, "op": "r"}), offset=4),
+    ], "topic string, partition int, offset bigint, key string, value string")
+    changes, rejected = decode_records(recs, ACTIVITY)
+    assert [r.offset for r in changes.collect()] == [4]
+    assert sorted((r.offset, r.reason) for r in rejected.collect()) == [
+        (0, "no_op"), (1, "malformed"), (2, "no_source"), (3, "malformed")]
