@@ -265,3 +265,19 @@ def test_max_before_in_group_equals_brute_force(spark):
             expect[(k, pos)] = best
             best = v if best is None else max(best, v)
     assert got == expect
+
+
+def test_delivery_keeps_each_key_in_one_partition_in_order(spark, small):
+    from tidemark.operators.changes import add_tombstones, order_for_delivery
+
+    d = drop_redelivered(read_change_feed(spark, table_path(small, "change_events")), ACTIVITY)
+    recs = add_tombstones(d.select("key_id", "seq", "op"))
+    placed = order_for_delivery(recs, ["key_id"], partitions=6, topic=None)
+    tagged = placed.select("key_id", "position", F.spark_partition_id().alias("p"),
+                           F.monotonically_increasing_id().alias("m"))
+    per_key = tagged.groupBy("key_id").agg(F.countDistinct("p").alias("np"),
+                                           F.collect_list(F.struct("m", "position")).alias("seen"))
+    assert per_key.where("np <> 1").count() == 0
+    for r in per_key.collect():
+        positions = [s.position for s in sorted(r.seen, key=lambda s: s.m)]
+        assert positions == list(range(1, len(positions) + 1))
