@@ -394,3 +394,18 @@ def test_decode_rejects_odd_shapes(spark):
     assert [r.offset for r in changes.collect()] == [4]
     assert sorted((r.offset, r.reason) for r in rejected.collect()) == [
         (0, "no_op"), (1, "malformed"), (2, "no_source"), (3, "malformed")]
+
+
+def test_topic_folders_prune_by_topic(spark, scratch):
+    from tidemark.sources.topics import read_topics, write_topics
+
+    recs = spark.createDataFrame([(t, 0, i, None, '{"id": 1}', "v") for t in ("a.a.t", "b.b.t") for i in range(3)],
+                                 "topic string, partition int, offset bigint, timestamp timestamp, key string, "
+                                 "value string")
+    write_topics(recs, f"{scratch}/topics")
+    df = spark.read.parquet(f"{scratch}/topics").where(F.col("topic") == "a.a.t")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(topic" in plan
+    assert sorted(r.offset for r in df.collect()) == [0, 1, 2]
+    stream_reader = read_topics(spark, f"{scratch}/topics", topics=["b.b.t"], streaming=True)
+    assert stream_reader.isStreaming
