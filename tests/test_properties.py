@@ -281,3 +281,15 @@ def test_delivery_keeps_each_key_in_one_partition_in_order(spark, small):
     for r in per_key.collect():
         positions = [s.position for s in sorted(r.seen, key=lambda s: s.m)]
         assert positions == list(range(1, len(positions) + 1))
+
+
+def test_position_and_id_filters_reach_the_scan(spark, small):
+    from tidemark.plans.capture import capture_new_rows
+    from tidemark.plans.replicas import EXPORT_CUT, bootstrap_replica
+
+    table = read_snapshot(spark, table_path(small, "activity_log"))
+    plan = capture_new_rows(table, ACTIVITY, 1000, 1)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(id,1000)" in plan
+    feed = read_change_feed(spark, table_path(small, "change_events"))
+    plan = bootstrap_replica(table, feed, EXPORT_CUT)._jdf.queryExecution().executedPlan().toString()
+    assert f"GreaterThan(seq,{EXPORT_CUT})" in plan
