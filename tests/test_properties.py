@@ -293,3 +293,9 @@ def test_position_and_id_filters_reach_the_scan(spark, small):
     feed = read_change_feed(spark, table_path(small, "change_events"))
     plan = bootstrap_replica(table, feed, EXPORT_CUT)._jdf.queryExecution().executedPlan().toString()
     assert f"GreaterThan(seq,{EXPORT_CUT})" in plan
+
+
+def test_each_value_is_parsed_once(spark, small):
+    for df in (topics.decode_records_job(spark, small), topics.topic_partition_offsets(spark, small)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("from_json(") == 1, plan
