@@ -409,3 +409,16 @@ def test_topic_folders_prune_by_topic(spark, scratch):
     assert sorted(r.offset for r in df.collect()) == [0, 1, 2]
     stream_reader = read_topics(spark, f"{scratch}/topics", topics=["b.b.t"], streaming=True)
     assert stream_reader.isStreaming
+
+
+def test_catalog_problems(spark, scratch):
+    from tidemark.plans.writes import validate_catalog
+
+    # made-up catalog rows, one problem each (and one clean row)
+    rows = [(1, "ok", 9.5, "c"), (2, None, 9.5, "c"), (3, "n" * 256, 9.5, "c"), (4, " padded", 9.5, "c"),
+            (5, "x", None, "c"), (6, "x", float("nan"), "c"), (7, "x", 1e50, "c"), (8, "x", 0.0, "c"),
+            (9, "x", 9.5, None), (10, "가" * 255, 9.5, "c")]
+    spark.createDataFrame(rows, PRODUCTS_SCHEMA).coalesce(1).write.parquet(f"{scratch}/products.parquet")
+    got = sorted((r.product_id, r.problem) for r in validate_catalog(spark, scratch).collect())
+    assert got == [(2, "name_null"), (3, "name_too_long"), (4, "name_space"), (5, "price_null"),
+                   (6, "price_not_finite"), (7, "price_not_finite"), (8, "price_not_positive"), (9, "category_null")]
