@@ -422,3 +422,19 @@ def test_catalog_problems(spark, scratch):
     got = sorted((r.product_id, r.problem) for r in validate_catalog(spark, scratch).collect())
     assert got == [(2, "name_null"), (3, "name_too_long"), (4, "name_space"), (5, "price_null"),
                    (6, "price_not_finite"), (7, "price_not_finite"), (8, "price_not_positive"), (9, "category_null")]
+
+
+def test_late_arrival_boundaries(spark, scratch):
+    from tidemark.plans.writes import late_incoming_events
+
+    r0 = dt.datetime(2024, 3, 18, 12, 0, 0)
+    reqs = requests(spark, [
+        dict(request_id=1, received_at=r0, event_time=r0 - dt.timedelta(hours=1)),
+        dict(request_id=2, received_at=r0, event_time=r0 - dt.timedelta(hours=1, microseconds=1)),
+        dict(request_id=3, received_at=r0, event_time=r0 + dt.timedelta(seconds=5)),
+        dict(request_id=4, received_at=r0, event_time=None),
+        dict(request_id=5, received_at=r0, event_time=r0 - dt.timedelta(seconds=7199, microseconds=900000)),
+    ])
+    reqs.coalesce(1).write.parquet(f"{scratch}/incoming_activity.parquet")
+    r = late_incoming_events(spark, scratch).first()
+    assert (r.n_rows, r.n_late, r.n_no_time, r.max_delay_s) == (5, 2, 1, 7199)
