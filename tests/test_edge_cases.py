@@ -438,3 +438,18 @@ def test_late_arrival_boundaries(spark, scratch):
     reqs.coalesce(1).write.parquet(f"{scratch}/incoming_activity.parquet")
     r = late_incoming_events(spark, scratch).first()
     assert (r.n_rows, r.n_late, r.n_no_time, r.max_delay_s) == (5, 2, 1, 7199)
+
+
+def test_duplicate_requests_compare_nulls_as_equal(spark, scratch):
+    from tidemark.plans.writes import incoming_duplicate_requests
+
+    r0 = dt.datetime(2024, 3, 18, 12, 0, 0)
+    reqs = requests(spark, [
+        dict(request_id=1, received_at=r0, user_id=None), dict(request_id=1, received_at=r0, user_id=None),
+        dict(request_id=2, received_at=r0), dict(request_id=2, received_at=r0 + dt.timedelta(seconds=3), event_type="view "),
+        dict(request_id=3, received_at=r0),
+    ])
+    reqs.coalesce(1).write.parquet(f"{scratch}/incoming_activity.parquet")
+    got = sorted((r.request_id, r.n_rows, r.n_distinct_received, r.same_content)
+                 for r in incoming_duplicate_requests(spark, scratch).collect())
+    assert got == [(1, 2, 1, True), (2, 2, 2, False)]
