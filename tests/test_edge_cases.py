@@ -453,3 +453,16 @@ def test_duplicate_requests_compare_nulls_as_equal(spark, scratch):
     got = sorted((r.request_id, r.n_rows, r.n_distinct_received, r.same_content)
                  for r in incoming_duplicate_requests(spark, scratch).collect())
     assert got == [(1, 2, 1, True), (2, 2, 2, False)]
+
+
+def test_price_drift_counts_nan_and_exact_names(spark, scratch):
+    from tidemark.plans.activity import price_drift_vs_catalog
+
+    table(spark, [row(1, product=1, price=9.5), row(2, product=2, price=9.5), row(3, product=3, name="Bolt"),
+                  row(4, product=4, price=25.99), row(5, product=99)]).coalesce(1).write.parquet(
+        f"{scratch}/activity_log.parquet")
+    catalog(spark, [(1, "blue bolt", float("nan"), "c"), (2, "blue bolt", None, "c"), (3, "bolt", 25.99, "c"),
+                    (4, "blue bolt", 25.99, "c")]).coalesce(1).write.parquet(f"{scratch}/products.parquet")
+    got = sorted((r.product_id, r.n_rows, r.n_price_diff, r.n_name_diff)
+                 for r in price_drift_vs_catalog(spark, scratch).collect())
+    assert got == [(1, 1, 1, 0), (2, 1, 1, 0), (3, 1, 0, 1)]
