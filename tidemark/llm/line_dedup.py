@@ -25,22 +25,24 @@ NEAR_WORDS = 10
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(id, mark, key, place, words) of each line long enough to drop.  ``place``
-    orders lines by document and position; ``mark`` names a line in its document."""
+    """(id, mark, key, place, line, n) of each line long enough to drop; ``n`` counts
+    its words, which single spaces part.  ``place`` orders lines by document and
+    position; ``mark`` names a line in its document."""
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     place = F.coalesce("id", F.lit(-(2**63))).cast("decimal(38,0)") * F.lit(2**32).cast("decimal(12,0)") + F.col("at")
-    return lines.select("id", F.xxhash64("at", "line").alias("mark"), F.xxhash64("line").alias("key"), place.cast("decimal(38,0)").alias("place"),
-                        F.filter(F.split("line", " "), lambda w: w != "").alias("words")).where(F.size("words") >= LEAST_WORDS)
+    n = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    return lines.withColumn("n", n).where(f"n >= {LEAST_WORDS} and trim(line) != ''").select(
+        "id", F.xxhash64("at", "line").alias("mark"), F.xxhash64("line").alias("key"), place.cast("decimal(38,0)").alias("place"), "line", "n")
 
 
-def _halves(words: Column) -> Column:
+def _halves() -> list[Column]:
     """Keys of both halves of a line, cut as for its own length and for one word
     less: two lines within one edit share one of them."""
-    n = F.size(words)
+    n, words = F.col("n"), lambda line, k: F.call_function("substring_index", F.col(line), F.lit(" "), k)
     cuts = [(x / 2).cast("int") for x in (n, n - 1)]
-    starts = [F.xxhash64(F.lit(0), c, F.slice(words, F.lit(1), c)) for c in cuts]
-    ends = [F.xxhash64(F.lit(1), m, F.slice(words, n - m + 1, m)) for m in (n - cuts[0], n - 1 - cuts[1])]
-    return F.array_distinct(F.array(*starts, *ends))
+    starts = [F.xxhash64(F.lit(0), c, words("line", c)) for c in cuts]
+    ends = [F.xxhash64(F.lit(1), m, words("line", -m)) for m in (n - cuts[0], n - 1 - cuts[1])]
+    return [F.when(n >= NEAR_WORDS, half).alias(f"half{i}") for i, half in enumerate(starts + ends)]
 
 
 def _without(words: Column, at: Column) -> Column:
@@ -91,16 +93,14 @@ def drop_repeated_lines(docs: DataFrame, folder: str, id_col: str = "doc_id", te
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     lines = _lines(rows)
-    near = F.size("words") >= NEAR_WORDS
-    halves = _halves(F.col("words"))
-    keyed = lines.select("key", "place", *[F.when(near, F.get(halves, F.lit(i))).alias(f"half{i}") for i in range(4)])
+    keyed = lines.select("key", "place", *_halves())
     keyed.groupBy("key").agg(F.min("place").alias("place"), F.count("*").alias("n"), *[F.min(f"half{i}").alias(f"half{i}") for i in range(4)]).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
 
     half = distinct.select("key", F.explode(F.array(*[f"half{i}" for i in range(4)])).alias("half")).where("half is not null")
     shared = half.groupBy("half").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b").select("half")
     close = half.join(shared, "half").select("key").distinct().join(distinct.select("key", "place"), "key").select("key", "place").checkpoint()
-    lines.select("key", "place", "words").join(small(close), ["key", "place"]).dropDuplicates(["place"]).write.parquet(f"{folder}/compared")
+    lines.select("key", "place", F.split("line", " ").alias("words")).join(small(close), ["key", "place"]).dropDuplicates(["place"]).write.parquet(f"{folder}/compared")
     copies = _near_copies(spark.read.parquet(f"{folder}/compared")).withColumn("is_copy", F.lit(True))
 
     found = distinct.select("key", "n", F.col("place").alias("first")).join(copies.withColumnRenamed("place", "first"), "first", "left").where("n > 1 or is_copy")
