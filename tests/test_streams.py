@@ -3,9 +3,13 @@
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.replay import apply_changes
+from tidemark.plans.feeds import capture_gaps
+from tidemark.sources.commits import CommittedFolders
+from tidemark.sources.replica import ReplicaStore
 from tidemark.sources.tables import as_feed
 from tidemark.spec import ACTIVITY, stored_feed_schema
 from tidemark.streaming import aggregates, replicate
@@ -76,3 +80,30 @@ def test_empty_stream_reads_back_with_its_schema(spark, scratch):
                                          f"{scratch}/out", f"{scratch}/ckpt")
     out = aggregates.read_sink(spark, f"{scratch}/out")
     assert out.count() == 0 and out.columns == ["window_start", "op", "n"]
+
+
+def test_new_change_captured_weeks_late_is_kept(spark, scratch):
+    early = [("c", 1, None, _row(1)), ("c", 2_000_000, None, _row(2))]
+    late = [("c", 3, None, _row(3)), ("c", 2_000_000, None, _row(2)), ("c", 3, None, _row(3))]  # 23 days behind; the others are copies
+    for batch in (early, late):
+        _stored(spark, batch).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        aggregates.drop_redelivered_stream(replicate.read_feed_stream(spark, f"{scratch}/feed", ACTIVITY, 1), f"{scratch}/out", f"{scratch}/ckpt")
+    assert sorted(r["after_id"] for r in aggregates.read_sink(spark, f"{scratch}/out").select("after_id").collect()) == [1, 2, 3]
+
+
+def test_failed_listing_is_not_an_empty_folder(spark, scratch):
+    missing = CommittedFolders(f"{scratch}/none")
+    assert missing.committed(spark) == {}
+    unreadable = CommittedFolders("nosuchstore://somewhere")
+    with pytest.raises(Exception, match="(?i)scheme"):
+        unreadable.committed(spark)
+    with pytest.raises(Exception, match="(?i)scheme"):
+        ReplicaStore("nosuchstore://somewhere", ACTIVITY).current_versions(spark)
+
+
+def test_capture_gaps(spark):
+    feed = spark.createDataFrame([("d", "t", "f1", p) for p in (20, 50, 50, 60)], "source_db string, source_table string, source_file string, source_pos bigint")
+    log = spark.createDataFrame([("f1", p, "Write_rows", "d", "t") for p in range(10, 80, 10)] + [("f1", 35, "Write_rows", "d", "other"), ("f2", 5, "Write_rows", "d", "t")],
+                                "log_name string, pos bigint, event_type string, db string, table string")
+    rows = {tuple(r)[2:] for r in capture_gaps(feed, log).collect()}
+    assert rows == {("f1", 10, 10, 1, None, 20), ("f1", 30, 40, 2, 20, 50), ("f1", 70, 70, 1, 60, None), ("f2", 5, 5, 1, None, None)}

@@ -112,13 +112,13 @@ def revenue_by_category_daily(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def daily_active_users_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Rows and an approximate count of distinct users per day (HyperLogLog++,
-    relative standard deviation ``rsd``)."""
+def daily_active_users_approx(spark: SparkSession, root: str, lg_k: int = 16) -> DataFrame:
+    """Rows and an approximate count of distinct users per day (a sketch of
+    2^``lg_k`` slots, exact for small groups)."""
     a = _activity(spark, root)
     return a.groupBy(_day().alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("user_id", rsd).alias("approx_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(lg_k))).alias("approx_users"),
     )
 
 

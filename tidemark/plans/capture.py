@@ -27,7 +27,7 @@ from tidemark.operators.changes import (
 from tidemark.operators.codec import encode_records
 from tidemark.operators.tables import diff_snapshots
 from tidemark.plans.replicas import EXPORT_CUT
-from tidemark.session import run_dir
+from tidemark.session import read_if_written, run_dir
 from tidemark.sources.replica import ReplicaStore
 from tidemark.sources.tables import read_change_feed, read_snapshot, table_path
 from tidemark.sources.topics import write_topics
@@ -88,11 +88,8 @@ def capture_new_rows(table: DataFrame, spec: TableSpec, after_id: int, seq: int)
 
 
 def read_high_water(spark: SparkSession, path: str) -> int | None:
-    try:
-        r = spark.read.parquet(path).agg(F.max("high_water")).first()
-    except Exception:
-        return None
-    return None if r is None else r[0]
+    marks = read_if_written(lambda: spark.read.schema("high_water bigint").parquet(path))
+    return None if marks is None else marks.agg(F.max("high_water")).first()[0]
 
 
 def store_high_water(spark: SparkSession, path: str, value: int) -> None:

@@ -8,7 +8,7 @@ neither the delivery order nor the repeats change its answer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import from_epoch_ms, to_epoch_ms
@@ -174,6 +174,8 @@ def follow_chains(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         ptr = advanced.drop("_moved")
         if not moved:
             break
+    else:
+        raise RuntimeError(f"key changes still lead on after {max_rounds} doublings; the feed reuses keys in a circle")
     return origins.select("src").join(ptr, "src").select(
         F.col("src").alias("origin_id"), F.col("dst").alias("final_id"), F.col("hops").cast("int")
     )
@@ -225,3 +227,23 @@ def snapshot_then_changes_job(spark: SparkSession, root: str, cut: int = EXPORT_
     return both.select(
         F.when(F.col("op") == "d", F.col("before_id")).otherwise(F.col("after_id")).alias("id"), *cols
     )
+
+
+def capture_gaps(feed: DataFrame, log: DataFrame) -> DataFrame:
+    """Runs of logged row events that never reached the feed, per table and log
+    file, with the delivered positions right before and after each run."""
+    seen = feed.select(F.col("source_db").alias("db"), F.col("source_table").alias("table"), F.col("source_file").alias("log_name"), F.col("source_pos").alias("pos")).distinct()
+    events = log.join(seen.select("db", "table").distinct(), ["db", "table"], "left_semi").select("db", "table", "log_name", "pos")
+    marked = events.join(seen.withColumn("_there", F.lit(True)), ["db", "table", "log_name", "pos"], "left")
+    file = Window.partitionBy("db", "table", "log_name").orderBy("pos")
+    there = F.when(F.col("_there"), F.col("pos"))
+    around = marked.withColumns({"stop_pos": F.last(there, ignorenulls=True).over(file.rowsBetween(Window.unboundedPreceding, -1)),
+                                 "resume_pos": F.first(there, ignorenulls=True).over(file.rowsBetween(1, Window.unboundedFollowing))})
+    return around.where(F.col("_there").isNull()).groupBy("db", "table", "log_name", "stop_pos", "resume_pos").agg(
+        F.min("pos").alias("first_lost_pos"), F.max("pos").alias("last_lost_pos"), F.count("*").alias("n_lost")).select(
+        "db", "table", "log_name", "first_lost_pos", "last_lost_pos", "n_lost", "stop_pos", "resume_pos")
+
+
+def capture_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Ranges of the source's log that the change feed lost."""
+    return capture_gaps(spark.read.parquet(table_path(root, "change_events")), spark.read.parquet(table_path(root, "binlog_events")))

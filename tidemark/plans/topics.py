@@ -202,13 +202,13 @@ def compact_topics(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_distinct_keys_per_topic(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_keys_per_topic(spark: SparkSession, root: str, lg_k: int = 16) -> DataFrame:
     """Records and approximately distinct keys per topic and UTC day of
-    broker time."""
+    broker time, by a sketch of 2^``lg_k`` slots that is exact for small groups."""
     recs = _records(spark, root)
     day = F.to_date(from_epoch_ms(utc_epoch_ms("timestamp"))).alias("day")
     return recs.groupBy("topic", day).agg(
-        F.count(F.lit(1)).alias("n_records"), F.approx_count_distinct("key", rsd).alias("approx_keys")
+        F.count(F.lit(1)).alias("n_records"), F.hll_sketch_estimate(F.hll_sketch_agg("key", F.lit(lg_k))).alias("approx_keys")
     )
 
 

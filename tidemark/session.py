@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -30,3 +33,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
+
+
+def read_if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` gives, or None if its path does not exist.  Any other error
+    (a refused or failed listing) stops the job: taking it for an empty folder
+    would overwrite or renumber what is there."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

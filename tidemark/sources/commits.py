@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import read_if_written
+
 COMMIT_SCHEMA = T.StructType([T.StructField("b", T.LongType()), T.StructField("a", T.StringType())])
 
 
@@ -28,10 +30,8 @@ class CommittedFolders:
         self._seen: set[int] | None = None  # batches known committed, read once per run
 
     def _commits(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits").select("b", "a")
-        except Exception:
-            return None
+        log = read_if_written(lambda: spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits"))
+        return None if log is None else log.select("b", "a")
 
     def committed(self, spark: SparkSession, below: int | None = None) -> dict[int, str]:
         """Committed attempt of each batch (one row per batch reaches the

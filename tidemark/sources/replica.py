@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.changes import key_names, op_rank, with_key
+from tidemark.session import read_if_written
 from tidemark.spec import TableSpec
 
 MANIFEST_SCHEMA = T.StructType([
@@ -77,10 +78,10 @@ class ReplicaStore:
         each bucket, from versions below ``before`` only; the highest
         position recorded; and whether version ``before`` itself is already
         recorded.  At most one row per bucket reaches the driver."""
-        try:
-            m = spark.read.schema(MANIFEST_SCHEMA).parquet(self._manifest()).select(*MANIFEST_SCHEMA.names)
-        except Exception:
+        m = read_if_written(lambda: spark.read.schema(MANIFEST_SCHEMA).parquet(self._manifest()))
+        if m is None:
             return {}, None, False
+        m = m.select(*MANIFEST_SCHEMA.names)
         usable = F.lit(True) if before is None else F.col("version") < F.lit(before)
         exact = F.lit(False) if before is None else F.col("version") == F.lit(before)
         per_version = m.groupBy("bucket", "version").agg(
@@ -142,10 +143,7 @@ class ReplicaStore:
         (state.withColumn("bucket", self.bucket_of()).repartition("bucket")
          .write.mode("errorifexists").partitionBy("bucket").parquet(data))
         if buckets is None:
-            try:
-                files = spark.read.schema(self.state_schema()).parquet(data).inputFiles()
-            except Exception:
-                files = []
+            files = spark.read.schema(self.state_schema()).parquet(data).inputFiles()
             buckets = sorted({int(m.group(1)) for f in files if (m := re.search(r"/bucket=(\d+)/", f))})
         manifest = spark.createDataFrame([(b, version, position, attempt) for b in buckets], MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("errorifexists").parquet(self._manifest(version, attempt))

@@ -11,11 +11,14 @@ retried batch adds nothing (see ``sources/commits.py``).
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import to_epoch_ms
 from tidemark.operators.changes import identity_columns, with_key
+from tidemark.session import read_if_written
 from tidemark.sources.commits import CommittedFolders
 from tidemark.spec import ACTIVITY
 
@@ -36,17 +39,13 @@ def _record_schema(df: DataFrame, out: str) -> None:
     """Keep the sink's schema beside it (an empty Parquet file), so an empty
     stream still reads back as an empty table with the full schema."""
     spark = df.sparkSession
-    try:
-        spark.read.parquet(f"{out}/_schema").schema
-    except Exception:
+    if read_if_written(lambda: spark.read.parquet(f"{out}/_schema")) is None:
         spark.createDataFrame([], df.schema).coalesce(1).write.mode("errorifexists").parquet(f"{out}/_schema")
 
 
 def _sink_schema(spark: SparkSession, out: str):
-    try:
-        return spark.read.parquet(f"{out}/_schema").schema
-    except Exception:
-        return None
+    kept = read_if_written(lambda: spark.read.parquet(f"{out}/_schema"))
+    return None if kept is None else kept.schema
 
 
 def _start(df: DataFrame, out: str, checkpoint: str, mode: str, available_now: bool = True):
@@ -120,14 +119,35 @@ def sessions_stream(changes: DataFrame, out_dir: str, checkpoint: str, gap_minut
     _start(sess.drop("s"), out_dir, checkpoint, "append", available_now)
 
 
-def drop_redelivered_stream(changes: DataFrame, out_dir: str, checkpoint: str, delay: str = "1 day",
+def drop_redelivered_stream(changes: DataFrame, out_dir: str, checkpoint: str, copies_within: timedelta = timedelta(days=1),
                             available_now: bool = True) -> None:
-    """Drop repeated changes while the feed streams in.  State holds each
-    identity only until the watermark on capture time passes it plus
-    ``delay``; a copy arriving later than that is kept."""
-    keyed = with_key(changes, ACTIVITY).withColumn("captured", capture_time())
-    out = keyed.withWatermark("captured", delay).dropDuplicatesWithinWatermark(identity_columns(ACTIVITY))
-    _start(out.drop("captured"), out_dir, checkpoint, "append", available_now)
+    """Drop repeated changes while the feed streams in, and no others.
+
+    A copy carries its original's capture time or one at most ``copies_within``
+    away, so each batch is compared with the output captured that near to its own
+    rows.  A new change is kept however late it arrives.
+    """
+    keyed = with_key(changes, ACTIVITY)
+    identity, folders, near = identity_columns(ACTIVITY), CommittedFolders(out_dir), int(copies_within.total_seconds() * 1000)
+    _record_schema(keyed, out_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if folders.is_committed(spark, batch_id):
+            return
+        span = batch.agg(F.min("ts_ms").alias("a"), F.max("ts_ms").alias("b")).first()
+        new = batch.dropDuplicates(identity)
+        if span["a"] is not None:
+            earlier = folders.read(spark, keyed.schema, batches=folders.committed(spark, below=batch_id))
+            earlier = earlier.where(F.col("ts_ms").between(span["a"] - near, span["b"] + near) | F.col("ts_ms").isNull())
+            same = [new[c].eqNullSafe(earlier[c]) for c in identity]
+            new = new.join(earlier, same, "left_anti")
+        folders.write_once(new, batch_id)
+
+    w = keyed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    q = (w.trigger(availableNow=True) if available_now else w).start()
+    if available_now:
+        q.awaitTermination()
 
 
 def read_sink(spark: SparkSession, out_dir: str) -> DataFrame:
