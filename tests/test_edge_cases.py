@@ -7,6 +7,7 @@ import datetime as dt
 import json
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions import from_epoch_ms, strict_bigint, to_epoch_ms, to_second
 from tidemark.operators.changes import (
@@ -24,11 +25,29 @@ from tidemark.operators.tables import assign_ids, attach_product, diff_snapshots
 from tidemark.operators.versions import schema_as_of
 from tidemark.plans.writes import CHECKED, validate_requests
 from tidemark.sources.replica import ReplicaStore
-from tidemark.spec import ACTIVITY, INCOMING_SCHEMA, PRODUCTS_SCHEMA, SCHEMA_HISTORY_SCHEMA, feed_schema
+from tidemark.spec import ACTIVITY, INCOMING_SCHEMA, PRODUCTS_SCHEMA, SCHEMA_HISTORY_SCHEMA
 
 T0 = dt.datetime(2024, 1, 1, 0, 0, 7)
 
 
+def feed_schema(spec) -> T.StructType:
+    """Flat typed change feed of ``spec``: source coordinates, op, position,
+    capture time and the before and after row images as prefixed columns."""
+    fields = [
+        T.StructField("db", T.StringType()),
+        T.StructField("table", T.StringType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("source_pos", T.LongType()),
+        T.StructField("source_row", T.IntegerType()),
+        T.StructField("op", T.StringType()),
+        T.StructField("ts_ms", T.LongType()),
+        T.StructField("seq", T.LongType()),
+    ]
+    for side in ("before", "after"):
+        fields += [T.StructField(f"{side}_{c.name}", c.dtype, True) for c in spec.columns]
+    return T.StructType(fields)
+
+
 def row(i, user=101, product=1001, name="blue bolt", price=25.99, et="view", ts=T0):
     return dict(id=i, user_id=user, product_id=product, product_name=name, product_price=price,
                 event_type=et, timestamp=ts)
@@ -466,3 +485,37 @@ def test_price_drift_counts_nan_and_exact_names(spark, scratch):
     got = sorted((r.product_id, r.n_rows, r.n_price_diff, r.n_name_diff)
                  for r in price_drift_vs_catalog(spark, scratch).collect())
     assert got == [(1, 1, 1, 0), (2, 1, 1, 0), (3, 1, 0, 1)]
+
+
+def test_text_behind_an_envelope_is_malformed(spark):
+    """Values made up for this test: an envelope alone, then with something behind it."""
+    from tidemark.operators.codec import decode_records
+    from tidemark.spec import ACTIVITY_WIDE
+
+    envelope = '{"op": "c", "source": {"db": "s", "table": "t", "file": "f.000001", "pos": 1, "row": 0}, "after": {"id": 1}}'
+    values = [envelope, f" {envelope} ", f"{envelope} stray", envelope * 2, f"{envelope},{envelope}", envelope[:-9], "", "[]", "null"]
+    records = spark.createDataFrame([("t", 0, i, v) for i, v in enumerate(values)], "topic string, partition int, offset bigint, value string")
+    changes, rejected = decode_records(records, ACTIVITY_WIDE)
+    assert sorted(r["offset"] for r in changes.collect()) == [0, 1]
+    assert sorted(r["offset"] for r in rejected.collect()) == list(range(2, len(values)))
+
+
+def test_a_repeated_capture_run_publishes_nothing_twice(spark, scratch):
+    from datetime import date
+
+    from tidemark.plans.runs import CaptureRuns
+    from tidemark.sources.tables import as_feed
+    from tidemark.spec import ACTIVITY, stored_feed_schema
+
+    day = 86_400_000
+    rows = [dict(op="c", seq=seq, ts_ms=ts, after_id=i, source_db="s", source_table="t") for i, seq, ts in
+            [(1, 10, 0), (1, 10, 5), (2, 30, 9), (3, 20, day), (2, 30, day + 1)]]  # a late change and a copy on the second day
+    schema = stored_feed_schema(ACTIVITY)
+    feed = as_feed(spark.createDataFrame([{f.name: r.get(f.name) for f in schema} for r in rows], schema))
+    for d in (1, 1, 2, 2):
+        runs = CaptureRuns(spark, scratch + "/runs")
+        runs.run(feed, date(1970, 1, d))
+    ledger = [tuple(r)[1:-1] for r in runs.ledger().orderBy("run_date").collect()]
+    assert ledger == [(None, 30, 3, 2, 0), (30, 30, 2, 1, 1)]
+    kept = runs.published(feed.withColumn("key_id", feed["after_id"]).schema).select("after_id").collect()
+    assert sorted(r["after_id"] for r in kept) == [1, 2, 3]

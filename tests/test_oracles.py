@@ -5,7 +5,7 @@ import pytest
 
 from conftest import data_dir
 from oracle import compare, duck
-from tidemark.plans import activity, capture, feeds, replicas, topics, writes
+from tidemark.plans import activity, capture, feeds, replicas, runs, topics, writes
 from tidemark.plans.oracles import oracle_queries
 
 JOBS = {
@@ -70,6 +70,12 @@ JOBS = {
     "compact_topics": topics.compact_topics,
     "schema_as_of": topics.schema_as_of_job,
     "schema_conformance_check": topics.schema_conformance_check,
+    "replica_vs_export_drift": topics.replica_vs_export_drift,
+    "doubtful_replica_rows": topics.doubtful_replica_rows,
+    "daily_capture_runs": runs.daily_capture_runs,
+    "capture_gap_report": feeds.capture_gap_report,
+    "open_cart_items": activity.open_cart_items,
+    "weekly_retention_cohorts": activity.weekly_retention_cohorts,
 }
 
 SQL = oracle_queries()
@@ -93,7 +99,8 @@ def test_every_statement_has_a_job():
 
 
 @pytest.mark.parametrize("name", ["flagship_event_type_summary", "split_violations", "decode_records",
-                                  "replicate_topics_batch", "user_sessions", "incoming_duplicate_requests"])
+                                  "replicate_topics_batch", "user_sessions", "incoming_duplicate_requests",
+                                  "replica_vs_export_drift", "doubtful_replica_rows", "capture_gap_report", "open_cart_items", "weekly_retention_cohorts"])
 def test_odd_rows(spark, name):
     """The copy of the tables with nulls, repeated rows and repeated keys."""
     ok, msg = compare(JOBS[name](spark, data_dir("odd")), duck(data_dir("odd")), SQL[name])

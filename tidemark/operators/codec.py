@@ -77,12 +77,11 @@ def envelope_schema(spec: TableSpec) -> T.StructType:
 
 
 def record_schema(spec: TableSpec) -> T.StructType:
-    """Reading schema that accepts a bare envelope, a wrapped one under
-    ``payload``, and captures unparseable text in ``_corrupt``."""
+    """Reading schema of ``{"v": [<value>]}``: the value is a bare envelope or one
+    wrapped under ``payload``; unparseable text is captured in ``_corrupt``."""
     env = envelope_schema(spec)
-    return T.StructType(
-        [T.StructField("payload", env)] + list(env.fields) + [T.StructField("_corrupt", T.StringType())]
-    )
+    value = T.StructType([T.StructField("payload", env), *env.fields])
+    return T.StructType([T.StructField("v", T.ArrayType(value)), T.StructField("_corrupt", T.StringType())])
 
 
 def _connect_field(name: str, dtype: T.DataType, optional: bool) -> dict:
@@ -189,16 +188,21 @@ def parse_once(df: DataFrame, parsed: Column, name: str) -> DataFrame:
 def parse_envelopes(records: DataFrame, spec: TableSpec, value: str = "value") -> DataFrame:
     """Parse each value once into ``_env`` (the envelope, wrapped or bare),
     and classify it in ``_status``: ``tombstone`` (null value), ``ok``, or a
-    rejection reason (``malformed``, ``no_op``, ``bad_op``, ``no_source``)."""
-    parsed = F.from_json(F.col(value), record_schema(spec), {"columnNameOfCorruptRecord": "_corrupt",
-                                                            "mode": "PERMISSIVE"})
+    rejection reason (``malformed``, ``no_op``, ``bad_op``, ``no_source``).
+
+    The parser stops at the end of the first object and would accept any text
+    behind it, so each value is parsed inside a list, which must hold it alone."""
+    held = F.concat(F.lit('{"v":['), F.col(value), F.lit("]}"))
+    parsed = F.from_json(held, record_schema(spec), {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
     j = parse_once(records, parsed, "_j")
-    bare = F.struct(*[F.col(f"_j.{f}").alias(f) for f in ("before", "after", "source", "op", "ts_ms")])
-    env = F.when(F.col("_j.payload").isNotNull(), F.col("_j.payload")).otherwise(bare)
-    j = parse_once(j.select(*records.columns, F.col("_j._corrupt").alias("_corrupt"), "_j"), env, "_env").drop("_j")
+    one = F.get("_j.v", F.lit(0))
+    bare = F.struct(*[one[f].alias(f) for f in ("before", "after", "source", "op", "ts_ms")])
+    env = F.coalesce(one["payload"], bare)
+    broken = F.col("_j._corrupt").isNotNull() | ~F.coalesce(F.size("_j.v") == 1, F.lit(False))
+    j = parse_once(j.select(*records.columns, broken.alias("_broken"), "_j"), env, "_env").drop("_j")
     status = (
         F.when(F.col(value).isNull(), F.lit("tombstone"))
-        .when(F.col("_corrupt").isNotNull(), F.lit("malformed"))
+        .when(F.col("_broken"), F.lit("malformed"))
         .when(F.col("_env.op").isNull(), F.lit("no_op"))
         .when(~F.col("_env.op").isin(*OPS), F.lit("bad_op"))
         .when(F.col("_env.source").isNull(), F.lit("no_source"))

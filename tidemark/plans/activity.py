@@ -230,3 +230,30 @@ def epoch_ms_conversion(spark: SparkSession, root: str) -> DataFrame:
     a = _activity(spark, root).select("id", "timestamp")
     ms = to_epoch_ms("timestamp")
     return a.select("id", ms.alias("ts_ms"), from_epoch_ms(ms).alias("back"))
+
+
+def open_cart_items(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and product, the cart additions that no equal or later purchase
+    of the same product followed, and when the first and last were made."""
+    a = _activity(spark, root)
+    pair = ["user_id", "product_id"]
+    added = a.where(_is("add_to_cart")).groupBy(*pair, "timestamp").agg(F.count(F.lit(1)).alias("n"))
+    bought = a.where(_is("purchase")).groupBy(*pair).agg(F.max("timestamp").alias("_bought"))
+    still = added.join(bought, pair, "left").where(F.col("_bought").isNull() | (F.col("timestamp") > F.col("_bought")))
+    return still.groupBy(*pair).agg(
+        F.sum("n").alias("n_added"), F.min("timestamp").alias("first_added"), F.max("timestamp").alias("last_added"))
+
+
+def weekly_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Users by the week (from Monday) of their first activity, and how many of
+    them are active in each week since.
+
+    A user's rows shrink to one per week before the shuffle.  Every user is
+    active in their own first week, so that week's count is the cohort's size.
+    """
+    a = _activity(spark, root).dropna(subset=["user_id", "timestamp"])
+    weeks = a.groupBy("user_id").agg(F.collect_set(F.trunc(_day(), "week")).alias("_weeks"))
+    active = weeks.select(F.array_min("_weeks").alias("cohort_week"), F.explode("_weeks").alias("active_week"))
+    counts = active.groupBy("cohort_week", "active_week").agg(F.count(F.lit(1)).alias("n_active"))
+    cohort = Window.partitionBy("cohort_week").orderBy("active_week")
+    return counts.withColumn("n_cohort", F.first("n_active").over(cohort))

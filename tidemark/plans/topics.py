@@ -18,12 +18,12 @@ from tidemark.functions import from_epoch_ms, log_position, utc_epoch_ms
 from tidemark.operators.changes import filter_captured, key_names, op_rank, topic_parts, with_key
 from tidemark.operators.codec import decode_records, parse_envelopes, parse_once
 from tidemark.operators.ordered import max_before_in_group, next_in_group
-from tidemark.operators.replay import apply_changes
+from tidemark.operators.replay import apply_changes, latest_changes
 from tidemark.operators.versions import schema_as_of
 from tidemark.session import run_dir
-from tidemark.sources.tables import read_schema_history, table_path
+from tidemark.sources.tables import read_schema_history, read_table, table_path
 from tidemark.sources.topics import read_topics
-from tidemark.spec import ACTIVITY_WIDE, FILE_STRIDE, position
+from tidemark.spec import ACTIVITY_WIDE, FILE_STRIDE, position, table_export_schema
 
 ROW = ACTIVITY_WIDE
 REPLICA_COLUMNS = ["db", "table", *ROW.names]
@@ -190,6 +190,50 @@ def out_of_order_records(spark: SparkSession, root: str) -> DataFrame:
         "topic", "partition", "offset", "key_id", "seq", "prior_max_seq")
 
 
+def doubtful_keys(records: DataFrame) -> DataFrame:
+    """Keys whose newest records were set aside by decoding, so that a replica
+    may hold an older row: per topic, partition and key, how many records were set
+    aside after the last decoded one, and their offsets.
+
+    Only offsets and keys of the parsed records are kept for the second look, and
+    both looks combine map-side, so a hot key never gathers in one task.
+    """
+    group = ["topic", "partition", "key_id"]
+    parsed = with_key_id(parse_envelopes(records, ROW)).where((F.col("_status") != "tombstone") & F.col("key_id").isNotNull())
+    seen = parsed.select(*group, "offset", (F.col("_status") == "ok").alias("_ok")).checkpoint()
+    aside = seen.where(~F.col("_ok"))
+    decoded = seen.where("_ok").join(aside.select(*group).distinct(), group, "left_semi").groupBy(*group).agg(F.max("offset").alias("_decoded"))
+    newer = aside.join(decoded, group, "left").where(F.col("_decoded").isNull() | (F.col("offset") > F.col("_decoded")))
+    return newer.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n_set_aside"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
+
+
+def doubtful_replica_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Replica rows to check because newer records of their keys are unreadable."""
+    return doubtful_keys(_records(spark, root))
+
+
+def export_drift(changes: DataFrame, exports: DataFrame, before_seq: int) -> DataFrame:
+    """Per table and day, rows that only the export has, only the replica has, or
+    that differ, with the replica as it stood before position ``before_seq``.
+    The day is the exported row's, or the replica's where there is no other."""
+    live = latest_changes(changes, ROW, up_to_seq=before_seq - 1).where(F.col("op") != "d")
+    key, values = ["db", "table", "id"], [n for n in ROW.names if n != "id"]
+    ours = live.select("db", "table", F.col("key_id").alias("id"), F.struct(*[F.col(f"after_{n}").alias(n) for n in values]).alias("_ours"))
+    theirs = exports.select(*key, F.struct(*values).alias("_theirs"))
+    both = ours.join(theirs, key, "full_outer").where(~F.col("_ours").eqNullSafe(F.col("_theirs")))
+    day = F.when(F.col("_theirs").isNull(), F.col("_ours.timestamp")).otherwise(F.col("_theirs.timestamp")).cast("date")
+    return both.groupBy("db", "table", day.alias("day")).agg(
+        F.count_if(F.col("_ours").isNull()).alias("n_missing"), F.count_if(F.col("_theirs").isNull()).alias("n_extra"),
+        F.count_if(F.col("_ours").isNotNull() & F.col("_theirs").isNotNull()).alias("n_differing"))
+
+
+def replica_vs_export_drift(spark: SparkSession, root: str, before_seq: int = position(85)) -> DataFrame:
+    """How far the replicas of the shop tables are from their later exports."""
+    exports = read_table(spark, table_path(root, "shop_exports"), table_export_schema(ROW))
+    return export_drift(_decoded(spark, root), exports, before_seq)
+
+
 def compact_topics(spark: SparkSession, root: str) -> DataFrame:
     """Log compaction: the last record per topic, partition and exact key
     text, and nothing for keys whose last record is a tombstone."""

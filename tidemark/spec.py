@@ -139,22 +139,9 @@ SCHEMA_HISTORY_SCHEMA = T.StructType(
 )
 
 
-def feed_schema(spec: TableSpec) -> T.StructType:
-    """Flat typed change feed of ``spec``: source coordinates, op, position,
-    capture time and the before and after row images as prefixed columns."""
-    fields = [
-        T.StructField("db", T.StringType()),
-        T.StructField("table", T.StringType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("source_pos", T.LongType()),
-        T.StructField("source_row", T.IntegerType()),
-        T.StructField("op", T.StringType()),
-        T.StructField("ts_ms", T.LongType()),
-        T.StructField("seq", T.LongType()),
-    ]
-    for side in ("before", "after"):
-        fields += [T.StructField(f"{side}_{c.name}", c.dtype, True) for c in spec.columns]
-    return T.StructType(fields)
+def table_export_schema(spec: TableSpec) -> T.StructType:
+    """An export of several tables with one layout: database and table name, then the row."""
+    return T.StructType([T.StructField("db", T.StringType()), T.StructField("table", T.StringType()), *spec.schema.fields])
 
 
 # Stored layout of a typed change feed of the activity table, as exported by
