@@ -5,7 +5,7 @@ import pytest
 
 from conftest import data_dir
 from oracle import compare, duck
-from tidemark.plans import activity, capture, feeds, replicas, runs, topics, writes
+from tidemark.plans import activity, capture, feeds, replicas, runs, streams, topics, writes
 from tidemark.plans.oracles import oracle_queries
 
 JOBS = {
@@ -74,6 +74,13 @@ JOBS = {
     "doubtful_replica_rows": topics.doubtful_replica_rows,
     "daily_capture_runs": runs.daily_capture_runs,
     "capture_gap_report": feeds.capture_gap_report,
+    "replicate_activity_stream": streams.replicate_activity_stream,
+    "replicate_topics_stream": streams.replicate_topics_stream,
+    "streaming_capture_offsets": streams.streaming_capture_offsets,
+    "streaming_decode_quarantine": streams.streaming_decode_quarantine,
+    "streaming_changes_per_window": streams.streaming_changes_per_window,
+    "activity_write_stream": streams.activity_write_stream,
+    "daily_sales_stream": streams.daily_sales_stream,
     "open_cart_items": activity.open_cart_items,
     "weekly_retention_cohorts": activity.weekly_retention_cohorts,
 }
@@ -93,13 +100,12 @@ def test_job_matches_oracle(spark, con, name):
 
 
 def test_every_statement_has_a_job():
-    streamed = {"replicate_activity_stream", "replicate_topics_stream", "streaming_capture_offsets",
-                "streaming_decode_quarantine", "streaming_changes_per_window"}
-    assert set(SQL) - set(JOBS) <= streamed
+    assert set(SQL) <= set(JOBS)
 
 
 @pytest.mark.parametrize("name", ["flagship_event_type_summary", "split_violations", "decode_records",
                                   "replicate_topics_batch", "user_sessions", "incoming_duplicate_requests",
+                                  "streaming_changes_per_window", "daily_sales_stream",
                                   "replica_vs_export_drift", "doubtful_replica_rows", "capture_gap_report", "open_cart_items", "weekly_retention_cohorts"])
 def test_odd_rows(spark, name):
     """The copy of the tables with nulls, repeated rows and repeated keys."""

@@ -12,7 +12,7 @@ from tidemark.sources.commits import CommittedFolders
 from tidemark.sources.replica import ReplicaStore
 from tidemark.sources.tables import as_feed
 from tidemark.spec import ACTIVITY, stored_feed_schema
-from tidemark.streaming import aggregates, replicate
+from tidemark.streaming import aggregates, replicate, sales
 
 T0 = dt.datetime(2024, 2, 20, 0, 0, 0)
 
@@ -78,7 +78,7 @@ def test_empty_stream_reads_back_with_its_schema(spark, scratch):
     _stored(spark, []).coalesce(1).write.mode("errorifexists").parquet(src)
     aggregates.changes_per_window_stream(replicate.read_feed_stream(spark, src, ACTIVITY, 1),
                                          f"{scratch}/out", f"{scratch}/ckpt")
-    out = aggregates.read_sink(spark, f"{scratch}/out")
+    out = aggregates.read_window_counts(spark, f"{scratch}/out")
     assert out.count() == 0 and out.columns == ["window_start", "op", "n"]
 
 
@@ -107,3 +107,32 @@ def test_capture_gaps(spark):
                                 "log_name string, pos bigint, event_type string, db string, table string")
     rows = {tuple(r)[2:] for r in capture_gaps(feed, log).collect()}
     assert rows == {("f1", 10, 10, 1, None, 20), ("f1", 30, 40, 2, 20, 50), ("f1", 70, 70, 1, 60, None), ("f2", 5, 5, 1, None, None)}
+
+
+def test_late_rows_correct_their_window(spark, scratch):
+    days = 86_400  # _stored captures a change ``seq`` seconds after the first
+    for batch in ([1, 2, 3 * days], [3, 3 * days], [3 * days + 1]):
+        _stored(spark, [("c", seq, None, _row(seq)) for seq in batch]).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        aggregates.changes_per_window_stream(replicate.read_feed_stream(spark, f"{scratch}/feed", ACTIVITY, 1), f"{scratch}/out", f"{scratch}/ckpt")
+    assert sorted(r["n"] for r in aggregates.read_window_counts(spark, f"{scratch}/out").collect()) == [3, 3]
+    assert [r["seq"] for r in CommittedFolders(f"{scratch}/out/late").read(spark).select("seq").collect()] == [3]
+    emitted = CommittedFolders(f"{scratch}/out/emitted").read(spark, with_batch=True)
+    assert sorted((r["batch"], r["n"]) for r in emitted.collect()) == [(0, 2), (1, 3)]
+
+
+def test_daily_sales_follow_changed_and_deleted_purchases(spark, scratch):
+    export = spark.createDataFrame([_row(9, "purchase"), _row(8, "purchase")], ACTIVITY.schema)
+    batches = [[("c", 1, None, _row(1, "purchase")), ("d", 5, _row(9), None)], [("u", 7, _row(1), _row(1)), ("c", 1, None, _row(1, "purchase"))],
+               [("u", 2, _row(9), _row(9, "purchase")), ("c", 8, None, _row(2, "purchase"))]]
+    for batch, expected in zip(batches, (2, 1, 2)):
+        _stored(spark, batch).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        stream = replicate.read_feed_stream(spark, f"{scratch}/feed", ACTIVITY, 1)
+        sales.daily_sales_stream(stream, export, 0, f"{scratch}/out", f"{scratch}/ckpt", buckets=2)
+        assert [tuple(r)[1:] for r in sales.read_daily_sales(spark, f"{scratch}/out").collect()] == [(1001, expected, 950 * expected)]
+
+
+def test_sessions_ignore_copies(spark, scratch):
+    late = dict(_row(3), timestamp=T0 + dt.timedelta(days=3))
+    _stored(spark, [("c", 1, None, _row(1)), ("c", 1, None, _row(1)), ("c", 2, None, late)]).coalesce(1).write.parquet(f"{scratch}/feed")
+    aggregates.sessions_stream(replicate.read_feed_stream(spark, f"{scratch}/feed", ACTIVITY, 1), f"{scratch}/out", f"{scratch}/ckpt")
+    assert [(r["user_id"], r["n_events"]) for r in aggregates.read_sink(spark, f"{scratch}/out").collect()] == [(101, 1)]

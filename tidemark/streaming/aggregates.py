@@ -86,31 +86,67 @@ def read_capture_offsets(spark: SparkSession, out_dir: str) -> DataFrame:
     return d.join(n, ["db", "table"]).select("db", "table", "max_seq", "n_c", "n_u", "n_d", "n_delivered")
 
 
+WINDOW_COUNTS = "window_start timestamp, op string, n bigint, newest bigint"
+
+
 def changes_per_window_stream(changes: DataFrame, out_dir: str, checkpoint: str, minutes: int = 10,
-                              delay: str = "1 day", available_now: bool = True) -> None:
-    """Rows per tumbling window of capture time and op.  Append mode emits
-    each window once, after the watermark (``delay`` behind the latest
-    capture time seen) has passed its end."""
-    timed = changes.select("op", capture_time().alias("captured"))
-    counts = timed.withWatermark("captured", delay).groupBy(
-        F.window("captured", f"{minutes} minutes").alias("w"), "op"
-    ).agg(F.count(F.lit(1)).alias("n"))
-    out = counts.select(F.col("w.start").alias("window_start"), "op", "n")
-    _start(out, out_dir, checkpoint, "append", available_now)
+                              delay: timedelta = timedelta(days=1), available_now: bool = True) -> None:
+    """Rows per tumbling window of capture time and op; every row counts once.
+
+    Each micro-batch adds its own counts per window to ``counts``.  The watermark
+    trails the newest capture time by ``delay``.  A window's total goes to
+    ``emitted`` when the watermark passes its end, and again, corrected, when
+    late rows arrive after that; ``late`` holds those rows.  ``read_window_counts``
+    gives all totals, those of windows still open included.
+    """
+    counts, emitted, late = (CommittedFolders(f"{out_dir}/{name}") for name in ("counts", "emitted", "late"))
+    step, behind = minutes * 60_000, int(delay.total_seconds() * 1000)
+    schema = changes.sparkSession.createDataFrame([], WINDOW_COUNTS).schema
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if emitted.is_committed(spark, batch_id):
+            return
+        start = F.floor(F.col("ts_ms") / F.lit(step)) * F.lit(step)
+        own = batch.groupBy(F.timestamp_millis(start).alias("window_start"), "op").agg(F.count(F.lit(1)).alias("n"), F.max("ts_ms").alias("newest"))
+        counts.write_once(own, batch_id)
+        done = counts.committed(spark, below=batch_id + 1)
+        current = counts.read(spark, schema, batches=done, with_batch=True)
+        newest = current.agg(F.max(F.when(F.col("batch") < batch_id, F.col("newest"))).alias("before"), F.max("newest").alias("now")).first()
+        passed, passes = ((n if n is not None else 0) - behind for n in newest)
+        late.write_once(batch.where(start + step <= F.lit(passed)), batch_id)
+        end = F.unix_millis("window_start") + step
+        totals = current.where(end <= F.lit(passes)).groupBy("window_start", "op").agg(F.sum("n").alias("n"), F.max("batch").alias("_last"))
+        emitted.write_once(totals.where((end > F.lit(passed)) | (F.col("_last") == batch_id)).drop("_last"), batch_id)
+
+    w = changes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    q = (w.trigger(availableNow=True) if available_now else w).start()
+    if available_now:
+        q.awaitTermination()
+
+
+def read_window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows per window and op so far."""
+    schema = spark.createDataFrame([], WINDOW_COUNTS).schema
+    return CommittedFolders(f"{out_dir}/counts").read(spark, schema).groupBy("window_start", "op").agg(F.sum("n").alias("n"))
 
 
 def sessions_stream(changes: DataFrame, out_dir: str, checkpoint: str, gap_minutes: int = 30,
                     delay: str = "1 day", available_now: bool = True) -> None:
     """Sessions of each user's inserted activity with a ``gap_minutes``
     inactivity gap, by row time read as UTC.  Each session is emitted once,
-    when the watermark has passed its end."""
+    when the watermark has passed its end.  A change delivered again is no
+    activity: a copy has its original's row time, so the keys of copies to drop
+    are forgotten when the watermark has passed them."""
     inserts = changes.where(F.col("op") == "c").select(
+        "db", "table", "seq", F.col("after_id").alias("id"),
         F.col("after_user_id").alias("user_id"),
         F.timestamp_millis(to_epoch_ms("after_timestamp")).alias("t"),
         F.col("after_timestamp").alias("ts"),
         (F.col("after_event_type") == "purchase").alias("_p"),
     )
-    sess = inserts.withWatermark("t", delay).groupBy(
+    distinct = inserts.withWatermark("t", delay).dropDuplicates(["db", "table", "id", "seq", "t"])
+    sess = distinct.groupBy(
         "user_id", F.session_window("t", f"{gap_minutes} minutes").alias("s")
     ).agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),

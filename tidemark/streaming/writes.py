@@ -56,6 +56,12 @@ def start_table(spark: SparkSession, export: DataFrame, table_dir: str) -> None:
     _record_progress(spark, table_dir, 0, 0)
 
 
+def start_after(spark: SparkSession, highest_id: int, table_dir: str) -> None:
+    """Begin the appended loads of a table that is kept elsewhere and whose
+    highest id is ``highest_id``."""
+    _record_progress(spark, table_dir, 0, highest_id, highest_id)
+
+
 def highest_id_before(spark: SparkSession, table_dir: str, load_id: int) -> int:
     led = _ledger(table_dir).read(spark, LEDGER_SCHEMA)
     r = led.where(F.col("load_id") < load_id).agg(F.max("max_id")).first()[0]
