@@ -326,11 +326,12 @@ def test_empty_inputs_keep_their_schema(spark):
 
 
 def test_resume_after_stored_offsets(spark, scratch):
-    from tidemark.plans.feeds import capture_offsets, changes_after, store_offsets
+    from tidemark.plans.feeds import capture_offsets, changes_after, read_offsets, store_offsets
 
     first = feed(spark, [("c", 1, None, row(1)), ("c", 2, None, row(2)), ("c", 2, None, row(2))])
-    stored = store_offsets(capture_offsets(first), f"{scratch}/offsets")
-    r = stored.first()
+    assert read_offsets(spark, f"{scratch}/offsets").count() == 0
+    r = store_offsets(capture_offsets(first), f"{scratch}/offsets").first()
+    stored = read_offsets(spark, f"{scratch}/offsets")
     assert (r.max_seq, r.n_c, r.n_delivered) == (2, 2, 3)
     later = first.unionByName(feed(spark, [("u", 3, row(2), row(2, et="purchase"))]))
     assert [(x.op, x.seq) for x in changes_after(later, stored).collect()] == [("u", 3)]
@@ -519,3 +520,14 @@ def test_a_repeated_capture_run_publishes_nothing_twice(spark, scratch):
     assert ledger == [(None, 30, 3, 2, 0), (30, 30, 2, 1, 1)]
     kept = runs.published(feed.withColumn("key_id", feed["after_id"]).schema).select("after_id").collect()
     assert sorted(r["after_id"] for r in kept) == [1, 2, 3]
+
+
+def test_capture_by_id_starts_where_the_last_run_stopped(spark, scratch):
+    from tidemark.plans.capture import capture_since_last_run
+
+    table = lambda *ids: spark.createDataFrame([row(i) for i in ids], ACTIVITY.schema)
+    run = lambda rows, seq: sorted(r["after_id"] for r in capture_since_last_run(spark, rows, ACTIVITY, seq, f"{scratch}/marks", table(1)).collect())
+    assert run(table(1, 2, 3), 10) == [2, 3]
+    assert run(table(1, 2, 3, 4), 20) == [4]
+    assert run(table(1, 2, 3, 4), 20) == [4]  # repeated: the same stored mark gives the same rows
+    assert run(table(1, 2, 3), 10) == [2, 3]

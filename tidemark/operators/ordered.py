@@ -19,13 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidemark.operators.tables import _materialize
-
 
 def _ranged(df: DataFrame, group: list[str], order: list, partitions: int | None) -> DataFrame:
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *group, *order).sortWithinPartitions(*group, *order)
-    return _materialize(ranged.select("*", F.spark_partition_id().alias("_p")))
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), *group, *order).sortWithinPartitions(*group, *order)
+    return ranged.select("*", F.spark_partition_id().alias("_p")).checkpoint()
 
 
 def next_in_group(df: DataFrame, group: list[str], order: list, values: dict[str, str],

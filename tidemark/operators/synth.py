@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidemark.functions import from_epoch_ms, is_finite_float
-from tidemark.operators.joins import broadcast_if_small
 
 # Event types the writer draws from.
 EVENT_TYPES = ("view", "add_to_cart", "purchase")
@@ -59,5 +58,5 @@ def synthesize_activity(spark: SparkSession, rows: int, catalog: DataFrame, seed
         F.element_at(types, (_draw(seed, "event", F.col("k"), len(event_types)) + 1).cast("int")).alias("event_type"),
         from_epoch_ms(F.lit(start_ms) + (F.col("k") - 1) * 1000).alias("timestamp"),
     )
-    j = drawn.join(broadcast_if_small(numbered), "_idx")
+    j = drawn.join(numbered, "_idx")
     return j.select("id", "user_id", "product_id", "product_name", "product_price", "event_type", "timestamp")

@@ -10,14 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tidemark.functions import is_finite_float, strict_bigint
-from tidemark.operators.joins import broadcast_if_small
 from tidemark.spec import TableSpec
 
 
@@ -87,14 +85,14 @@ def attach_product(events: DataFrame, catalog: DataFrame, product_id: str = "pro
                    name: str = "product_name", price: str = "product_price",
                    price_type: T.DataType = T.FloatType()) -> DataFrame:
     """Copy name and price from the catalog onto each event by product id;
-    unknown products get nulls.  The catalog is broadcast when its size is
-    checked to be small, so the events are never shuffled for it."""
+    unknown products get nulls.  Spark broadcasts a catalog whose size in bytes
+    allows it, and splits hot products of a larger one."""
     cat = catalog.select(
         F.col(product_id).alias("_cat_id"),
         F.col(name).alias("_cat_name"),
         F.col(price).cast(price_type).alias("_cat_price"),
     )
-    j = events.join(broadcast_if_small(cat), F.col(product_id) == F.col("_cat_id"), "left")
+    j = events.join(cat, F.col(product_id) == F.col("_cat_id"), "left")
     return j.drop("_cat_id").withColumnRenamed("_cat_name", name).withColumnRenamed("_cat_price", price)
 
 
@@ -133,10 +131,9 @@ def assign_ids(rows: DataFrame, order_by: list[str], start: Column | int, id_col
     a lost executor must not move rows.  The input is shuffled once.
     """
     start_col = start if isinstance(start, Column) else F.lit(start).cast("bigint")
-    n = partitions or rows.sparkSession.sparkContext.defaultParallelism
-    ranged = rows.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    ranged = rows.repartitionByRange(*([partitions] if partitions else []), *order_by).sortWithinPartitions(*order_by)
     tagged = ranged.select("*", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m"))
-    tagged = _materialize(tagged)
+    tagged = tagged.checkpoint()
     counts = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_p", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
@@ -147,16 +144,6 @@ def assign_ids(rows: DataFrame, order_by: list[str], start: Column | int, id_col
     )
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage: a reliable checkpoint in the session's checkpoint
-    folder, or a disk-backed cache when there is none."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.DISK_ONLY)
-    kept.count()
-    return kept
-
-
 def diff_snapshots(old: DataFrame, new: DataFrame, spec: TableSpec, seq: int) -> DataFrame:
     """Net changes between two versions of a table: ``c`` for keys only in
     ``new``, ``d`` for keys only in ``old``, ``u`` where any column differs

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidemark.functions import from_epoch_ms, md5_number, to_cents, to_epoch_ms, truncate_ntz
-from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.sessions import max_in_window, sessionize
 from tidemark.sources.tables import read_products, read_snapshot, table_path
 from tidemark.spec import ACTIVITY
@@ -102,14 +101,12 @@ def top_products_by_purchases(spark: SparkSession, root: str, k: int = 10) -> Da
 
 def revenue_by_category_daily(spark: SparkSession, root: str) -> DataFrame:
     """Purchases and revenue in cents per day and catalog category, priced
-    as recorded on the events."""
-    a = _activity(spark, root).where(_is("purchase")).select("product_id", "product_price", "timestamp")
-    cats = broadcast_if_small(_products(spark, root).select("product_id", "category"))
-    j = a.join(cats, "product_id", "left")
-    return j.groupBy(_day().alias("day"), "category").agg(
-        F.count(F.lit(1)).alias("n_purchases"),
-        F.sum(to_cents("product_price")).cast("bigint").alias("revenue_cents"),
-    )
+    as recorded on the events.  Sums per product meet the catalog, not rows, so
+    a much bought product costs the join no more than another."""
+    a = _activity(spark, root).where(_is("purchase"))
+    per = a.groupBy(_day().alias("day"), "product_id").agg(F.count(F.lit(1)).alias("n"), F.sum(to_cents("product_price")).alias("cents"))
+    j = per.join(_products(spark, root).select("product_id", "category"), "product_id", "left")
+    return j.groupBy("day", "category").agg(F.sum("n").alias("n_purchases"), F.sum("cents").alias("revenue_cents"))
 
 
 def daily_active_users_approx(spark: SparkSession, root: str, lg_k: int = 16) -> DataFrame:
@@ -176,30 +173,28 @@ def sliding_activity_counts(spark: SparkSession, root: str, width_minutes: int =
 
 def stale_product_references(spark: SparkSession, root: str) -> DataFrame:
     """Products the activity table refers to that the catalog no longer has."""
-    a = _activity(spark, root).select("product_id", "timestamp")
-    known = broadcast_if_small(_products(spark, root).select("product_id"))
-    stale = a.join(known, "product_id", "left_anti")
-    return stale.groupBy("product_id").agg(
+    per = _activity(spark, root).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
     )
+    return per.join(_products(spark, root).select("product_id"), "product_id", "left_anti")
 
 
 def price_drift_vs_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Per catalog product, how many activity rows carry a price or a name
     that differs from today's catalog."""
-    a = _activity(spark, root).select("product_id", "product_name", "product_price")
-    cat = broadcast_if_small(_products(spark, root).select(
+    a = _activity(spark, root).groupBy("product_id", "product_name", "product_price").agg(F.count(F.lit(1)).alias("n"))
+    cat = _products(spark, root).select(
         "product_id", F.col("product_name").alias("cat_name"),
-        F.col("product_price").cast("float").alias("cat_price")))
+        F.col("product_price").cast("float").alias("cat_price"))
     j = a.join(cat, "product_id")
     price_diff = (F.col("cat_price").isNull() | F.isnan("cat_price")
                   | (F.col("product_price") != F.col("cat_price")))
     name_diff = F.col("cat_name").isNull() | (F.col("product_name") != F.col("cat_name"))
     per = j.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(price_diff).alias("n_price_diff"),
-        F.count_if(name_diff).alias("n_name_diff"),
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(price_diff, F.col("n")).otherwise(0)).alias("n_price_diff"),
+        F.sum(F.when(name_diff, F.col("n")).otherwise(0)).alias("n_name_diff"),
     )
     return per.where((F.col("n_price_diff") > 0) | (F.col("n_name_diff") > 0))
 

@@ -27,7 +27,7 @@ from tidemark.operators.changes import (
 from tidemark.operators.codec import encode_records
 from tidemark.operators.tables import diff_snapshots
 from tidemark.plans.replicas import EXPORT_CUT
-from tidemark.session import read_if_written, run_dir
+from tidemark.session import read_if_written, run_dir, state_dir
 from tidemark.sources.replica import ReplicaStore
 from tidemark.sources.tables import read_change_feed, read_snapshot, table_path
 from tidemark.sources.topics import write_topics
@@ -87,24 +87,36 @@ def capture_new_rows(table: DataFrame, spec: TableSpec, after_id: int, seq: int)
     return rows_as_changes(new_rows, spec, "c", seq)
 
 
-def read_high_water(spark: SparkSession, path: str) -> int | None:
-    marks = read_if_written(lambda: spark.read.schema("high_water bigint").parquet(path))
-    return None if marks is None else marks.agg(F.max("high_water")).first()[0]
+MARKS = "position bigint, high_water bigint"
 
 
-def store_high_water(spark: SparkSession, path: str, value: int) -> None:
-    spark.createDataFrame([(int(value),)], "high_water bigint").coalesce(1).write.mode("errorifexists").parquet(path)
+def read_high_water(spark: SparkSession, path: str, before: int) -> int | None:
+    """The highest id that runs over exports older than position ``before`` reached."""
+    marks = read_if_written(lambda: spark.read.schema(MARKS).parquet(path))
+    return None if marks is None else marks.where(F.col("position") < F.lit(before)).agg(F.max("high_water")).first()[0]
+
+
+def store_high_water(spark: SparkSession, path: str, position: int, value: int) -> None:
+    spark.createDataFrame([(position, int(value))], MARKS).coalesce(1).write.mode("append").parquet(path)
+
+
+def capture_since_last_run(spark: SparkSession, table: DataFrame, spec: TableSpec, seq: int, path: str, first_mark: DataFrame) -> DataFrame:
+    """Inserts of the export taken at ``seq`` above the mark that the runs over
+    older exports stored in ``path``, or for the first run above the highest id in
+    ``first_mark``.  Stores the new mark with its position, so a repeated run
+    starts from the same mark again."""
+    mark = read_high_water(spark, path, seq)
+    if mark is None:
+        mark = int(first_mark.agg(F.max(spec.key[0])).first()[0] or 0)
+    store_high_water(spark, path, seq, table.agg(F.max(spec.key[0])).first()[0] or mark)
+    return capture_new_rows(table, spec, mark, seq)
 
 
 def capture_new_rows_since(spark: SparkSession, root: str, seq: int = EXPORT_CUT) -> DataFrame:
-    """Inserts above the previous run's high-water id (the previous export's
-    largest id); the new mark is stored for the next run."""
-    prev = _activity(spark, root, "activity_log_prev")
-    table = _activity(spark, root)
-    mark = int(prev.agg(F.max("id")).first()[0] or 0)
-    out = capture_new_rows(table, ACTIVITY, mark, seq)
-    store_high_water(spark, run_dir(spark, "capture_new_rows") + "/high_water",
-                     int(table.agg(F.max("id")).first()[0] or mark))
+    """Inserts above the id that the previous run reached; the first run starts
+    from the previous export."""
+    path = state_dir(spark, "capture_new_rows", table_path(root, "activity_log"))
+    out = capture_since_last_run(spark, _activity(spark, root), ACTIVITY, seq, path, _activity(spark, root, "activity_log_prev"))
     return out.select(F.col("after_id").alias("id"), "op", "seq", *_images("after"))
 
 

@@ -8,6 +8,8 @@ neither the delivery order nor the repeats change its answer.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tidemark.functions import from_epoch_ms, to_epoch_ms
 from tidemark.operators.changes import drop_redelivered, key_names, rows_as_changes, with_key
 from tidemark.operators.replay import apply_changes, latest_changes, net_changes, version_history
 from tidemark.plans.replicas import EXPORT_CUT
-from tidemark.session import run_dir
+from tidemark.session import read_if_written, run_dir, state_dir
 from tidemark.sources.tables import read_change_feed, read_snapshot, table_path
 from tidemark.spec import ACTIVITY, position
 
@@ -81,18 +83,24 @@ def capture_offsets(feed: DataFrame) -> DataFrame:
 
 
 def store_offsets(offsets: DataFrame, path: str) -> DataFrame:
-    """Write the offsets table where the next run reads it, and read it back."""
-    offsets.coalesce(1).write.mode("errorifexists").parquet(path)
-    return offsets.sparkSession.read.parquet(path).select(*offsets.columns)
+    """Add this run's offsets to ``path``, where the next run reads them; returns them."""
+    own = f"{path}/run={uuid.uuid4().hex}"
+    offsets.coalesce(1).write.parquet(own)
+    return offsets.sparkSession.read.schema(offsets.schema).parquet(own)
+
+
+def read_offsets(spark: SparkSession, path: str) -> DataFrame:
+    """Per table the highest position that any run stored in ``path``; no rows before the first."""
+    schema = "db string, table string, max_seq bigint"
+    stored = read_if_written(lambda: spark.read.schema(schema).parquet(path))
+    return spark.createDataFrame([], schema) if stored is None else stored.groupBy("db", "table").agg(F.max("max_seq").alias("max_seq"))
 
 
 def changes_after(feed: DataFrame, offsets: DataFrame) -> DataFrame:
     """The changes of each table past its stored highest position, for a
-    batch run that resumes where the last one stopped.  The offsets table has
-    one row per captured table, so it is broadcast; tables without stored
+    batch run that resumes where the last one stopped.  Tables without stored
     offsets are read in full."""
-    stored = F.broadcast(offsets.select(F.col("db").alias("_o_db"), F.col("table").alias("_o_table"),
-                                        F.col("max_seq").alias("_o_seq")))
+    stored = offsets.select(F.col("db").alias("_o_db"), F.col("table").alias("_o_table"), F.col("max_seq").alias("_o_seq"))
     cond = (F.col("db") == F.col("_o_db")) & (F.col("table") == F.col("_o_table"))
     j = feed.join(stored, cond, "left")
     return j.where(F.col("_o_seq").isNull() | (F.col("seq") > F.col("_o_seq"))).drop("_o_db", "_o_table", "_o_seq")
@@ -101,7 +109,8 @@ def changes_after(feed: DataFrame, offsets: DataFrame) -> DataFrame:
 def capture_offsets_job(spark: SparkSession, root: str) -> DataFrame:
     """Resume point and change counts of each captured table, stored for the
     next run."""
-    return store_offsets(capture_offsets(_feed(spark, root)), run_dir(spark, "capture_offsets") + "/offsets")
+    path = state_dir(spark, "capture_offsets", table_path(root, "change_events"))
+    return store_offsets(capture_offsets(_feed(spark, root)), path)
 
 
 def changes_per_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -152,11 +161,10 @@ def follow_chains(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     Each round joins every pointer with the pointer at its end, doubling the
     hops covered, so a chain of length L needs about log2(L) rounds; each
     round is one shuffle join.  Keys are never reused, so chains end.  The
-    lineage is cut every few rounds by checkpointing.
+    lineage is cut in each round by checkpointing.
     """
     origins = edges.join(edges.select(F.col("dst").alias("src")), "src", "left_anti")
     ptr = edges.select("src", "dst", F.lit(1).alias("hops"))
-    spark = edges.sparkSession
     for i in range(max_rounds):
         nxt = ptr.select(F.col("src").alias("dst"), F.col("dst").alias("_next"), F.col("hops").alias("_h"))
         step = ptr.join(nxt, "dst", "left")
@@ -166,10 +174,7 @@ def follow_chains(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
             (F.col("hops") + F.coalesce("_h", F.lit(0))).alias("hops"),
             F.col("_next").isNotNull().alias("_moved"),
         )
-        if spark.sparkContext.getCheckpointDir():
-            advanced = advanced.checkpoint()
-        else:
-            advanced = advanced.cache()
+        advanced = advanced.checkpoint()
         moved = advanced.where("_moved").limit(1).count()
         ptr = advanced.drop("_moved")
         if not moved:

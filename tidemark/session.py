@@ -3,13 +3,14 @@
 Jobs that write tables, topic folders or streaming checkpoints put them under
 the cluster's shared checkpoint folder (``spark.checkpoint.dir``), never on a
 machine-local path, so that a lost executor or a restarted driver finds them
-again.  Each run takes a fresh sub-folder.
+again.  Each run takes a fresh sub-folder; what a job's next run must find has a
+fixed one.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -35,6 +36,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
 
 
+def state_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder in which the runs of ``job`` over ``source`` leave their resume points."""
+    return f"{shared_dir(spark)}/tidemark/state/{job}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def read_if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
     """What ``read`` gives, or None if its path does not exist.  Any other error
     (a refused or failed listing) stops the job: taking it for an empty folder
