@@ -104,6 +104,18 @@ def test_near_duplicates_equal_brute_force(spark, scratch):
     assert len(got) == len(rows)
 
 
+def test_near_copies_meet_in_a_large_group(spark, scratch):
+    """Texts that share two thirds of their words chain into one group, but only
+    the two copies of each are near each other."""
+    rng, rows = random.Random(5), []
+    shared = " ".join(f"s{k}" for k in range(120))
+    for i in range(1_500):
+        own = [f"w{rng.randrange(10**9)}" for _ in range(60)]
+        rows += [(2 * i, f"{shared} {' '.join(own)}"), (2 * i + 1, f"{shared} {' '.join(own[:-1])} z")]
+    got = near_duplicates.group_near_duplicates(docs(spark, rows), scratch + "/large").collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_packing_is_gapless_and_tight(spark):
     path = packing.byte_vocabulary()
     rng = random.Random(1)

@@ -4,6 +4,10 @@ SuperMinHash signatures in bands propose documents whose word shingles overlap;
 each link is then confirmed on the full shingle sets.  Equal sets count as one
 from the start, and crowded buckets only link their members to one of them, so no
 step lists all pairs of a group.
+
+Large groups are first thinned: comparing them in blocks joins most of their near
+copies.  What is then still apart is compared wherever two texts share one of their
+rarest shingles, which no two texts over the threshold can avoid.
 """
 
 from __future__ import annotations
@@ -26,6 +30,9 @@ SLOTS = BANDS * BAND_ROWS
 #: Documents that are compared with each other at once; larger groups are dealt
 #: into blocks that share HUBS of their documents, ROUNDS times anew.
 GROUP_DOCUMENTS, HUBS, ROUNDS = 1_000, 64, 2
+#: Documents of a large group, about, in which shingles are counted, and the most
+#: frequent shingles whose counts are kept.  They only set the order of shingles.
+COUNTED_DOCUMENTS, COMMON_SHINGLES = 4_000, 200_000
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -97,6 +104,80 @@ def linked(sets: list[np.ndarray], least: float) -> list[int]:
     return [find(i) for i in range(len(sets))]
 
 
+def rarest(x: np.ndarray, common: np.ndarray, times: np.ndarray, least: float) -> np.ndarray:
+    """The first shingles of a set, rarest first, of which every set with a
+    similarity of ``least`` has one among its own first.  ``common`` holds frequent
+    shingles in ascending order, ``times`` their counts; any counts give right results."""
+    count = np.zeros(len(x), np.int64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, x), len(common) - 1)
+        count = np.where(common[at] == x, times[at], 0)
+    return x[np.argsort(count, kind="stable")][: len(x) + 1 + -round(100 * least) * len(x) // 100]
+
+
+def links_between(rows: DataFrame, members: DataFrame, least: float, folder: str) -> DataFrame:
+    """All links (a, b) between ``members`` (node, id, size of their group, part) of
+    different parts, from the texts in ``rows``.
+
+    Two sets of n and m shingles with the similarity t share t(n + m)/(1 + t).  Those
+    not among the first of both lie behind the first of one of them, so pairs that
+    share too few of their first are left out without a look at the texts.
+    """
+    percent = round(100 * least)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            x, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(text_shingles, b.column(0).to_pylist())]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)), pa.array(n, pa.int64())], ["shingle", "n"])
+
+    counted = members.where(F.pmod(F.xxhash64("node"), F.col("size")) < COUNTED_DOCUMENTS).select("id")
+    often = rows.join(counted, "id").select("text").mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+    often = often.where("n > 2").orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toPandas()
+    common, times = often["shingle"].to_numpy(np.int64).view(np.uint64), often["n"].to_numpy(np.int64)
+    order = np.argsort(common)
+    common, times = common[order], times[order]
+
+    def take_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for text, node, part in zip(*(c.to_pylist() for c in b.columns)):
+                if set_key(x := text_shingles(text)) == node:
+                    first = rarest(x, common, times, least)
+                    same = [pa.array([v] * len(first), t) for v, t in ((node, pa.binary()), (part, pa.binary()), (len(x), pa.int64()))]
+                    yield pa.RecordBatch.from_arrays([pa.array(first.view(np.int64)), *same], ["shingle", "node", "part", "n"])
+
+    parts = members.groupBy("part").agg(F.count("*").alias("held"))
+    rows.join(members.select("id", "node", "part"), "id").select("text", "node", "part").mapInArrow(
+        take_first, "shingle bigint, node binary, part binary, n bigint").distinct().join(parts, "part").select(
+        "shingle", "node", "n", F.struct("held", "part").alias("part")).write.parquet(f"{folder}/first_shingles")
+    entries = rows.sparkSession.read.parquet(f"{folder}/first_shingles")
+    mixed = entries.groupBy("shingle").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least != most").select("shingle", "most")
+    entries = entries.join(mixed, "shingle")
+    a = entries.where("part < most").select("shingle", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("part").alias("part_a"))
+    b = entries.select("shingle", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("part").alias("part_b"))
+    sizes = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
+    behind = f"floor(({percent} * greatest(n_a, n_b) + 99) / 100) - 1"
+    pairs = a.join(b, "shingle").where(f"part_a < part_b and {sizes}").groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("shared"))
+    pairs = pairs.where(f"{100 + percent} * (shared + {behind}) >= {percent} * (n_a + n_b)").select("a", "b").checkpoint()
+
+    def take_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            out = {node: s.tobytes() for text, node in zip(*(c.to_pylist() for c in b.columns)) if set_key(s := text_shingles(text)) == node}
+            yield pa.RecordBatch.from_arrays([pa.array(out.keys(), pa.binary()), pa.array(out.values(), pa.binary())], ["node", "shingles"])
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            near = []
+            for x, y in zip(b.column(2).to_pylist(), b.column(3).to_pylist()):
+                shared = len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
+                near.append(100 * shared >= percent * ((len(x) + len(y)) // 8 - shared))
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1)], ["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    asked = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct().join(members.select("id", "node"), "node")
+    sets = rows.join(asked, "id").select("text", "node").mapInArrow(take_sets, "node binary, shingles binary").dropDuplicates(["node"])
+    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
+    return both.select("a", "b", "x", "y").mapInArrow(confirm, "a binary, b binary")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(node, root) of all nodes of the links (a, b) but the roots themselves; a
     root is the least node of its component.
@@ -178,6 +259,11 @@ def group_near_duplicates(docs: DataFrame, folder: str, least: float = 0.85, id_
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), near.count() // 2_000)
     links = sets.groupBy(F.pmod("group", F.lit(parts)).alias("part")).applyInPandas(confirm, "a binary, b binary")
     roots = connected(links)
+    crowded = members.where(F.col("size") > GROUP_DOCUMENTS).select("node", "id", "size").join(roots, "node", "left").select(
+        "node", "id", "size", F.coalesce("root", "node").alias("part")).checkpoint()
+    if not crowded.isEmpty():
+        more = links_between(rows, crowded, least, folder)
+        roots = connected(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionAll(more))
     own = classes.select("node", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = own.join(own.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("node", "component_id")
     return signed.select("id", "n", "node").join(named, "node", "left").select(
