@@ -30,6 +30,13 @@ def test_personal_data_spans(spark):
     assert found.count() == 5
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Well-known sample numbers, put together for the test.
+    text = "DE89370400440532013000 BIC COBADEFFXXX, GB29 NWBK 6016 1331 9268 19 2024 DE89 3704 0044 0532 0130 00 NO9386011117947 X DE893704004405320130001"
+    assert [text[a:b] for kind, a, b, _ in personal_data.find_spans(text) if kind == "iban"] == [
+        "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "DE89 3704 0044 0532 0130 00", "NO9386011117947"]
+
+
 def test_archives_round_trip(spark, scratch):
     pages = spark.createDataFrame([(3, "http://a/\r\nb", "é" * 99), (1, None, "é" * 99), (2, "u", None), (None, "u", "é" * 99), (7, "u", "x" * 3_000_000), (8, "u", "")], "page_id bigint, url string, html string")
     chunks = web_archive.read_archives(web_archive.write_archives(web_archive.plan_records(pages), scratch + "/a"), scratch + "/a").collect()
