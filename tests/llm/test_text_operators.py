@@ -88,6 +88,17 @@ def test_line_dedup_equals_brute_force(spark, scratch):
     assert texts == _kept_lines(rows)
 
 
+def test_line_dedup_tells_orders_apart(spark, scratch):
+    """A line that holds the same words in another order does not hide a near copy."""
+    words, lines = "c d e f g h i j k", []
+    for x, first, second in (("1", "P", "Q"), ("2", "P", "P more"), ("3", "P more", "P")):
+        lines += [f"b{x} a{x} {words} {first}", f"a{x} b{x} {words} {first}", f"a{x} b{x} {words} {second}"]
+    rows = list(enumerate(lines))
+    got = line_dedup.drop_repeated_lines(docs(spark, rows), scratch + "/orders").collect()
+    assert {r["doc_id"]: r["text"] for r in got} == _kept_lines(rows)
+    assert sum(not r["text"] for r in got) == 3
+
+
 def test_near_duplicates_equal_brute_force(spark, scratch):
     rng, rows = random.Random(3), []
     for _ in range(12):

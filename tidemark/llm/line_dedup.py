@@ -50,28 +50,43 @@ def _without(words: Column, at: Column) -> Column:
     return F.concat(F.slice(words, F.lit(1), at), F.slice(words, at + 2, F.size(words)))
 
 
+def _sums(seed: int, ordered: bool) -> tuple[Column, Column]:
+    """A sum over hashes of a line's words, and the part of the word ``word`` at
+    ``at`` in it; ``ordered`` hashes a word together with its place."""
+    part = lambda w, at: F.shiftrightunsigned(F.xxhash64(F.lit(seed), w, *[at] * ordered), 22)  # 42 bits: sums of two million words fit
+    return F.aggregate(F.transform("words", part), F.lit(0).cast("bigint"), lambda s, x: s + x), part(F.col("word"), F.col("at"))
+
+
 def _variants(lines: DataFrame) -> DataFrame:
-    """One row per line and word that it could lose: ``rest`` stands for the other words."""
-    part = lambda seed: lambda w: F.shiftrightunsigned(F.xxhash64(F.lit(seed), w), 22)  # 42 bits: sums of two million words fit
-    total = lambda seed: F.aggregate("words", F.lit(0).cast("bigint"), lambda s, w: s + part(seed)(w))
-    each = lines.select("place", "words", total(1).alias("s1"), total(2).alias("s2")).select("place", "s1", "s2", F.posexplode("words").alias("at", "word"))
-    return each.select("place", "at", F.xxhash64(F.col("s1") - part(1)(F.col("word")), F.col("s2") - part(2)(F.col("word"))).alias("rest"))
+    """One row per line and word that it could lose: ``rest`` stands for the other
+    words in any order, ``fixed`` for the other words each at its place."""
+    sums = [_sums(seed, seed > 2) for seed in (1, 2, 3, 4)]
+    each = lines.select("place", "words", *[total.alias(f"s{i}") for i, (total, _) in enumerate(sums)]).select(
+        "place", *[f"s{i}" for i in range(4)], F.posexplode("words").alias("at", "word"))
+    less = [F.col(f"s{i}") - part for i, (_, part) in enumerate(sums)]
+    return each.select("place", "at", F.xxhash64(*less[:2]).alias("rest"), F.xxhash64("at", *less[2:]).alias("fixed"))
 
 
 def _near_copies(lines: DataFrame) -> DataFrame:
     """Places of the lines that an earlier line equals but for one word."""
-    variants, whole = _variants(lines), lines.select("place", F.aggregate("words", F.lit(0).cast("bigint"), lambda s, w: s + F.shiftrightunsigned(F.xxhash64(F.lit(1), w), 22)).alias("s1"),
-                                                     F.aggregate("words", F.lit(0).cast("bigint"), lambda s, w: s + F.shiftrightunsigned(F.xxhash64(F.lit(2), w), 22)).alias("s2"))
-    changed = variants.withColumn("rest", F.xxhash64("rest", "at"))
-    shared = small(changed.groupBy("rest").count().where("count > 1").select("rest").checkpoint())
-    changed = changed.join(shared, "rest").checkpoint()
-    first = changed.groupBy("rest").agg(F.min("place").alias("earliest"))
-    swapped = changed.join(first, "rest").where("earliest < place").select("place", F.col("earliest").alias("other"), "at", F.col("at").alias("other_at"))
-
-    shorter = whole.groupBy(F.xxhash64("s1", "s2").alias("rest")).agg(F.min("place").alias("short")).checkpoint()
-    longer = variants.join(small(shorter), "rest").groupBy("rest", "short").agg(F.min_by(F.struct("place", "at"), "place").alias("long"))
-    every = variants.join(small(shorter), "rest").where("short < place").select("place", F.col("short").alias("other"), "at", F.lit(None).cast("int").alias("other_at"))
-    added = longer.where("long.place < short").select(F.col("short").alias("place"), F.col("long.place").alias("other"), F.lit(None).cast("int").alias("at"), F.col("long.at").alias("other_at"))
+    variants = _variants(lines)
+    changed = variants.select("place", "at", "fixed")
+    shared = small(changed.groupBy("fixed").count().where("count > 1").select("fixed").checkpoint())
+    changed = changed.join(shared, "fixed").checkpoint()
+    first = changed.groupBy("fixed").agg(F.min("place").alias("earliest"))
+    swapped = changed.join(first, "fixed").where("earliest < place").select("place", F.col("earliest").alias("other"), "at", F.col("at").alias("other_at"))
+
+    # Sums find the lines that may be another one less a word; only the order of the words tells which are.
+    whole = lines.select("place", F.xxhash64(*[_sums(seed, False)[0] for seed in (1, 2)]).alias("rest"), F.xxhash64("words").alias("line"))
+    sums = small(whole.select("rest").distinct().checkpoint())
+    less = variants.select("place", "at", "rest").join(sums, "rest").join(lines.select("place", "words"), "place").select(
+        "place", "at", F.xxhash64(_without(F.col("words"), F.col("at"))).alias("line")).checkpoint()
+    shorter = whole.groupBy("line").agg(F.min("place").alias("short"))
+    met = less.join(shorter, "line").checkpoint()
+    longer = met.groupBy("line", "short").agg(F.min_by(F.struct("place", "at"), "place").alias("long"))
+    every = met.where("short < place").select("place", F.col("short").alias("other"), "at", F.lit(None).cast("int").alias("other_at"))
+    after = whole.join(longer, "line").where("long.place < place")
+    added = after.select("place", F.col("long.place").alias("other"), F.lit(None).cast("int").alias("at"), F.col("long.at").alias("other_at"))
 
     pairs = swapped.unionAll(every).unionAll(added).distinct()
     texts = lines.select("place", "words")
