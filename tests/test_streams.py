@@ -136,3 +136,14 @@ def test_sessions_ignore_copies(spark, scratch):
     _stored(spark, [("c", 1, None, _row(1)), ("c", 1, None, _row(1)), ("c", 2, None, late)]).coalesce(1).write.parquet(f"{scratch}/feed")
     aggregates.sessions_stream(replicate.read_feed_stream(spark, f"{scratch}/feed", ACTIVITY, 1), f"{scratch}/out", f"{scratch}/ckpt")
     assert [(r["user_id"], r["n_events"]) for r in aggregates.read_sink(spark, f"{scratch}/out").collect()] == [(101, 1)]
+
+
+def test_late_and_open_sessions_are_kept(spark, scratch):
+    """Over several micro-batches, rows behind the watermark count and are listed."""
+    days = lambda i, n: dict(_row(i), timestamp=T0 + dt.timedelta(days=n))
+    for change in (("c", 1, None, days(1, 9)), ("c", 2, None, days(2, 10)), ("c", 3, None, days(3, 0)), ("c", 3, None, days(3, 0))):
+        _stored(spark, [change]).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        aggregates.sessions_stream(replicate.read_feed_stream(spark, f"{scratch}/feed", ACTIVITY, 1), f"{scratch}/out", f"{scratch}/ckpt")
+    got = aggregates.read_sessions(spark, f"{scratch}/out").collect()
+    assert sorted((r["session_start"], r["n_events"]) for r in got) == [(T0 + dt.timedelta(days=n), 1) for n in (0, 9, 10)]
+    assert {r["id"] for r in aggregates.read_late_inserts(spark, f"{scratch}/out").collect()} == {3}

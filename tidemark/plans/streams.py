@@ -74,10 +74,10 @@ def streaming_changes_per_window(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_sessionization(spark: SparkSession, root: str) -> DataFrame:
-    """Sessions of inserted activity that ended a day or more before the newest row."""
+    """Sessions of inserted activity, those still open when the feed ends included."""
     work = run_dir(spark, "sessions_stream")
     aggregates.sessions_stream(_feed(spark, root), f"{work}/out", f"{work}/checkpoint")
-    return aggregates.read_sink(spark, f"{work}/out")
+    return aggregates.read_sessions(spark, f"{work}/out")
 
 
 def streaming_drop_redelivered(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import to_epoch_ms
 from tidemark.operators.changes import identity_columns, with_key
+from tidemark.operators.sessions import sessionize
 from tidemark.session import read_if_written
 from tidemark.sources.commits import CommittedFolders
 from tidemark.spec import ACTIVITY
@@ -137,7 +138,11 @@ def sessions_stream(changes: DataFrame, out_dir: str, checkpoint: str, gap_minut
     inactivity gap, by row time read as UTC.  Each session is emitted once,
     when the watermark has passed its end.  A change delivered again is no
     activity: a copy has its original's row time, so the keys of copies to drop
-    are forgotten when the watermark has passed them."""
+    are forgotten when the watermark has passed them.
+
+    A second query keeps every insert, those too late for their emitted session
+    included: ``read_sessions`` gives all sessions so far, ``read_late_inserts``
+    what came after the watermark."""
     inserts = changes.where(F.col("op") == "c").select(
         "db", "table", "seq", F.col("after_id").alias("id"),
         F.col("after_user_id").alias("user_id"),
@@ -145,6 +150,7 @@ def sessions_stream(changes: DataFrame, out_dir: str, checkpoint: str, gap_minut
         F.col("after_timestamp").alias("ts"),
         (F.col("after_event_type") == "purchase").alias("_p"),
     )
+    _start(inserts, f"{out_dir}/inserts", f"{checkpoint}/inserts", "append", available_now)
     distinct = inserts.withWatermark("t", delay).dropDuplicates(["db", "table", "id", "seq", "t"])
     sess = distinct.groupBy(
         "user_id", F.session_window("t", f"{gap_minutes} minutes").alias("s")
@@ -155,6 +161,23 @@ def sessions_stream(changes: DataFrame, out_dir: str, checkpoint: str, gap_minut
     _start(sess.drop("s"), out_dir, checkpoint, "append", available_now)
 
 
+def read_sessions(spark: SparkSession, out_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """All sessions so far: those still open and the rows that came late count too."""
+    rows = read_sink(spark, f"{out_dir}/inserts").where("t is not null").dropDuplicates(["db", "table", "id", "seq", "t"])
+    return sessionize(rows, "user_id", "ts", gap_minutes * 60, measures={"n_purchases": F.count_if("_p")}).select(
+        "user_id", "session_start", "session_end", "n_events", "n_purchases")
+
+
+def read_late_inserts(spark: SparkSession, out_dir: str, delay: timedelta = timedelta(days=1)) -> DataFrame:
+    """Inserts whose row time lies more than ``delay`` before the newest of earlier
+    micro-batches; the emitted sessions lack them."""
+    folders, schema = CommittedFolders(f"{out_dir}/inserts"), _sink_schema(spark, f"{out_dir}/inserts")
+    rows = folders.read(spark, schema, with_batch=True)
+    newest = rows.groupBy("batch").agg(F.max("t").alias("_newest"))  # one row per micro-batch
+    before = rows.select("batch").distinct().join(newest.withColumnRenamed("batch", "_earlier"), F.col("_earlier") < F.col("batch")).groupBy("batch").agg(F.max("_newest").alias("_newest"))
+    return rows.join(before, "batch").where(F.col("t") < F.col("_newest") - F.lit(delay)).select(schema.names)
+
+
 def drop_redelivered_stream(changes: DataFrame, out_dir: str, checkpoint: str, copies_within: timedelta = timedelta(days=1),
                             available_now: bool = True) -> None:
     """Drop repeated changes while the feed streams in, and no others.
