@@ -168,6 +168,12 @@ def test_vector_search_recall_and_odd_rows(spark):
     assert len(got) == 41 - 1 and hits >= 0.9 * 10 * len(got)
 
 
+def test_vector_search_fills_its_ranks_on_small_tables(spark):
+    x = np.random.default_rng(1).normal(size=(24, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    assert {r["count"] for r in vector_search.search(table, table, k=20).groupBy("query_id").count().collect()} == {20}
+
+
 def test_language_model_prefers_what_it_has_seen(spark, scratch):
     rng = random.Random(2)
     texts = [(i, prose(rng, 80)) for i in range(60)] + [(60, None), (61, "qqq www"), (None, "ka lo")]

@@ -98,11 +98,12 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "v
         return rows.where(finite & F.exists("vector", lambda x: x != 0))
 
     x, q = usable(vectors), usable(queries)
-    sizes = x.groupBy(F.size("vector").alias("d")).count().orderBy(F.desc("count"), "d").limit(1).collect()
+    sizes = x.groupBy(F.size("vector").alias("d")).agg(F.count("*").alias("count"), F.count_distinct("id").alias("ids")).orderBy(F.desc("count"), "d").limit(1).collect()
     empty = vectors.sparkSession.createDataFrame([], f"query_id bigint, rank int, {id_col} bigint, score double")
     if not sizes:
         return empty
     d, total = sizes[0]["d"], sizes[0]["count"]
+    enough = max(visited * total, k + 1 + total - sizes[0]["ids"])  # k others at least, even if all repeated rows are among them
     x, q = x.where(F.size("vector") == d), q.where(F.size("vector") == d)
     n_queries = q.count()
     share = int(1_000_000 * min(1.0, sample / total)) + 1
@@ -131,7 +132,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "v
             out = []
             for i, v in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
                 a = np.array(v)
-                for u, vs in visited_cells(left @ a[:half], right @ a[half:], held, visited * total).items():
+                for u, vs in visited_cells(left @ a[:half], right @ a[half:], held, enough).items():
                     out.extend((i, v, vs, u, block, i % parts) for block in range(blocks[u]))
             kinds = [pa.int64(), pa.list_(pa.float64()), pa.list_(pa.int32()), pa.int32(), pa.int32(), pa.int32()]
             for at in range(0, len(out), 10_000):
