@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
@@ -12,6 +13,11 @@ TABLES = ["activity_log", "activity_log_prev", "change_events", "topic_records",
           "products", "schema_history", "binlog_events", "shop_exports"]
 
 
+def data_dir(scale: str) -> str:
+    """The folder of the test tables at one scale."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -3,8 +3,7 @@ at sf0.01, with the Spark session in a zone that has a daylight-saving gap."""
 
 import pytest
 
-from conftest import data_dir
-from oracle import compare, duck
+from oracle import compare, data_dir, duck
 from tidemark.plans import activity, capture, feeds, replicas, runs, streams, topics, writes
 from tidemark.plans.oracles import oracle_queries
 

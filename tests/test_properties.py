@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from oracle import data_dir
 from tidemark.operators.changes import drop_redelivered
 from tidemark.operators.codec import decode_records, encode_records
 from tidemark.operators.replay import apply_changes, merge_into
