@@ -2,7 +2,6 @@
 
 Identical texts of a language are collapsed first, with the number of copies in
 each source, so every text is split into words once and its counts are weighted.
-Texts without a copy, most of a corpus, are not moved for that.
 Sources are then compared in pairs, only by the words that both hold; what words
 of one source alone and of neither add follows from counts of counts.
 """
@@ -91,15 +90,13 @@ def audit_sources(docs: DataFrame, folder: str, least_documents: int = LEAST_DOC
     rows = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(a) for c, a in ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))])
     rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
-    copies = rows.groupBy("lang", "digest", "source").agg(F.count("*").alias("copies")).groupBy("lang", "digest").agg(
-        F.collect_list(F.struct("source", "copies")).alias("copies"), F.sum("copies").alias("times"))
-    copies.where("times > 1").drop("times").write.parquet(f"{folder}/copies")
-    found = rows.join(spark.read.parquet(f"{folder}/copies"), ["lang", "digest"], "left")
-    single = found.where("copies is null").select("lang", "text", F.array(F.struct("source", F.lit(1).cast("bigint").alias("copies"))).alias("copies"))
-    once = found.where("copies is not null").groupBy("lang", "digest").agg(F.any_value("text").alias("text"), F.any_value("copies").alias("copies")).select(single.columns)
-    counted = single.unionAll(once).withColumn("text", F.col("text").cast("binary")).mapInArrow(
+    copies = rows.groupBy("lang", "digest", "source").agg(F.count("*").alias("copies"))
+    copies = copies.groupBy("lang", "digest").agg(F.collect_list(F.struct("source", "copies")).alias("copies"))
+    once = rows.groupBy("lang", "digest").agg(F.any_value("text").cast("binary").alias("text"))
+    counted = once.join(copies, ["lang", "digest"]).select("lang", "text", "copies").mapInArrow(
         count_terms, "lang string, source string, term binary, n bigint, docs bigint")
-    each = counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # Counts are summed already as far as they can be; dealt by term alone, they need no second shuffle for the sums over sources.
+    each = counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     of_term = Window.partitionBy("lang", "term")  # one row per source
     each = each.select("lang", "source", F.col("term").cast("string").alias("term"), "n", F.sum("n").over(of_term).alias("n_lang"), F.sum("docs").over(of_term).alias("docs"),
                        (F.min("source").over(of_term) == F.col("source")).alias("first"))
