@@ -24,7 +24,8 @@ from tidemark.operators.replay import apply_changes
 from tidemark.operators.tables import assign_ids, attach_product, diff_snapshots, key_conflicts, split_violations
 from tidemark.operators.versions import schema_as_of
 from tidemark.plans.writes import CHECKED, validate_requests
-from tidemark.sources.replica import ReplicaStore
+from tidemark.sources.batches import append_batch, read_batches
+from tidemark.sources.replica import add_changes, replica_position, replica_table, stored_changes
 from tidemark.spec import ACTIVITY, INCOMING_SCHEMA, PRODUCTS_SCHEMA, SCHEMA_HISTORY_SCHEMA
 
 T0 = dt.datetime(2024, 1, 1, 0, 0, 7)
@@ -279,31 +280,6 @@ def test_snapshot_rows_sharing_a_position_are_kept(spark):
     assert sorted(r.key_id for r in drop_redelivered(f, ACTIVITY).collect()) == [1, 2]
 
 
-def test_replica_remembers_deletes_across_restarts(spark, scratch):
-    store = ReplicaStore(f"{scratch}/replica", ACTIVITY, buckets=4)
-    store.initialize(table(spark, []), 0)
-    store.merge(feed(spark, [("c", 1, None, row(1)), ("d", 2, row(1), None)]), version=1)
-    again = ReplicaStore(f"{scratch}/replica", ACTIVITY, buckets=4)
-    again.merge(feed(spark, [("c", 1, None, row(1))]), version=2)
-    assert again.table(spark).count() == 0
-    again.merge(feed(spark, [("c", 1, None, row(1))]), version=2)
-    assert again.table(spark).count() == 0
-    assert again.state(spark).where("op = 'd'").count() == 1
-
-
-def test_replica_retry_and_untouched_buckets(spark, scratch):
-    store = ReplicaStore(f"{scratch}/replica", ACTIVITY, buckets=8)
-    store.initialize(table(spark, [row(i) for i in range(1, 41)]), 100)
-    batch = feed(spark, [("u", 200, row(3), row(3, et="purchase")), ("d", 201, row(4), None)])
-    written = store.merge(batch, version=1)
-    assert len(written) <= 2
-    first = sorted(map(tuple, store.table(spark).collect()))
-    store.merge(batch, version=1)
-    assert sorted(map(tuple, store.table(spark).collect())) == first
-    assert len(first) == 39
-    assert store.position(spark) == 201
-
-
 def test_schema_as_of(spark):
     hist = spark.createDataFrame([
         ("shop", "t", 10, 1, ["a"], ["INT"], "create"), ("shop", "t", 20, 2, ["a", "b"], ["INT", "INT"], "alter"),
@@ -337,45 +313,6 @@ def test_resume_after_stored_offsets(spark, scratch):
     assert [(x.op, x.seq) for x in changes_after(later, stored).collect()] == [("u", 3)]
 
 
-def test_replica_started_with_changes_equals_merge(spark, scratch):
-    export = table(spark, [row(i) for i in range(1, 11)])
-    changes = feed(spark, [("d", 20, row(1), None), ("u", 21, row(2), row(2, et="purchase")),
-                           ("c", 22, None, row(11)), ("c", 5, None, row(99))])
-    a = ReplicaStore(f"{scratch}/a", ACTIVITY, buckets=4)
-    a.initialize(export, 10, changes=changes)
-    b = ReplicaStore(f"{scratch}/b", ACTIVITY, buckets=4)
-    b.initialize(export, 10)
-    b.merge(changes.where("seq > 10"), version=1)
-    assert sorted(map(tuple, a.state(spark).collect())) == sorted(map(tuple, b.state(spark).collect()))
-    assert a.position(spark) == b.position(spark) == 22
-
-
-def test_schema_as_of_salted_path_equals_broadcast(spark):
-    hist = spark.createDataFrame([
-        ("shop", "t", 10, 1, ["a"], ["INT"], "create"), ("shop", "t", 20, 2, ["a", "b"], ["INT", "INT"], "alter"),
-        ("shop", "u", 15, 1, ["x"], ["INT"], "create"),
-    ], SCHEMA_HISTORY_SCHEMA)
-    ch = spark.createDataFrame([("shop", t, s) for t in ("t", "u", "v") for s in range(0, 40)],
-                               "db string, table string, seq bigint")
-    a = sorted(map(tuple, schema_as_of(ch, hist).collect()), key=str)
-    b = sorted(map(tuple, schema_as_of(ch, hist, max_broadcast_rows=1, salts=5).collect()), key=str)
-    assert a == b and len(a) == 120
-
-
-def test_committed_folders_write_each_batch_once(spark, scratch):
-    from tidemark.sources.commits import CommittedFolders
-
-    folders = CommittedFolders(f"{scratch}/sink")
-    rows_a = spark.createDataFrame([(1,), (2,)], "x bigint")
-    folders.write_data(spark.createDataFrame([(99,)], "x bigint"), 0)
-    assert folders.committed(spark) == {}
-    assert folders.write_once(rows_a, 0)
-    assert not folders.write_once(spark.createDataFrame([(7,)], "x bigint"), 0)
-    folders.write_once(spark.createDataFrame([(3,)], "x bigint"), 1)
-    got = sorted((r.x, r.batch) for r in folders.read(spark, with_batch=True).collect())
-    assert got == [(1, 0), (2, 0), (3, 1)]
-
-
 def test_key_change_chains_follow_to_the_end(spark):
     from tidemark.plans.feeds import follow_chains
 
@@ -501,27 +438,6 @@ def test_text_behind_an_envelope_is_malformed(spark):
     assert sorted(r["offset"] for r in rejected.collect()) == list(range(2, len(values)))
 
 
-def test_a_repeated_capture_run_publishes_nothing_twice(spark, scratch):
-    from datetime import date
-
-    from tidemark.plans.runs import CaptureRuns
-    from tidemark.sources.tables import as_feed
-    from tidemark.spec import ACTIVITY, stored_feed_schema
-
-    day = 86_400_000
-    rows = [dict(op="c", seq=seq, ts_ms=ts, after_id=i, source_db="s", source_table="t") for i, seq, ts in
-            [(1, 10, 0), (1, 10, 5), (2, 30, 9), (3, 20, day), (2, 30, day + 1)]]  # a late change and a copy on the second day
-    schema = stored_feed_schema(ACTIVITY)
-    feed = as_feed(spark.createDataFrame([{f.name: r.get(f.name) for f in schema} for r in rows], schema))
-    for d in (1, 1, 2, 2):
-        runs = CaptureRuns(spark, scratch + "/runs")
-        runs.run(feed, date(1970, 1, d))
-    ledger = [tuple(r)[1:-1] for r in runs.ledger().orderBy("run_date").collect()]
-    assert ledger == [(None, 30, 3, 2, 0), (30, 30, 2, 1, 1)]
-    kept = runs.published(feed.withColumn("key_id", feed["after_id"]).schema).select("after_id").collect()
-    assert sorted(r["after_id"] for r in kept) == [1, 2, 3]
-
-
 def test_capture_by_id_starts_where_the_last_run_stopped(spark, scratch):
     from tidemark.plans.capture import capture_since_last_run
 
@@ -531,3 +447,100 @@ def test_capture_by_id_starts_where_the_last_run_stopped(spark, scratch):
     assert run(table(1, 2, 3, 4), 20) == [4]
     assert run(table(1, 2, 3, 4), 20) == [4]  # repeated: the same stored mark gives the same rows
     assert run(table(1, 2, 3), 10) == [2, 3]
+
+
+def test_replica_remembers_deletes(spark, scratch):
+    export, path = table(spark, [row(9)]), f"{scratch}/replica"
+    add_changes(feed(spark, [("c", 1, None, row(1)), ("d", 2, row(1), None), ("d", 0, row(9), None)]), path, 0, after_seq=0)
+    for _ in range(2):  # an older insert again, and that batch repeated
+        add_changes(feed(spark, [("c", 1, None, row(1))]), path, 1, after_seq=0)
+        assert [r.id for r in replica_table(export, path, 0).collect()] == [9]
+        assert stored_changes(spark, path).count() == 2
+
+
+def test_replica_merge_writes_its_batch_alone(spark, scratch):
+    export, path = table(spark, [row(i) for i in range(1, 41)]), f"{scratch}/replica"
+    assert replica_position(spark, path, 100) == 100
+    batch = feed(spark, [("u", 200, row(3), row(3, et="purchase")), ("d", 201, row(4), None), ("c", 50, None, row(99))])
+    add_changes(batch, path, 7, after_seq=100)
+    assert {(r.key_id, r.op, r.batch) for r in stored_changes(spark, path).collect()} == {(3, "u", 7), (4, "d", 7)}
+    now = {r.id: r.event_type for r in replica_table(export, path, 100).collect()}
+    assert len(now) == 39 and now[3] == "purchase" and replica_position(spark, path, 100) == 201
+
+
+def test_interrupted_batch_is_completed_not_repeated(spark, scratch):
+    rows = lambda *x: spark.createDataFrame([(v,) for v in x], "x bigint")
+    assert read_batches(spark, f"{scratch}/sink", "x bigint").count() == 0
+    append_batch(rows(1, 1, 2, None), f"{scratch}/sink", 0)
+    rows(5, 6).write.parquet(f"{scratch}/sink/batch=1")  # what an interrupted attempt left
+    for _ in range(2):
+        append_batch(rows(5, 5, 6, 7), f"{scratch}/sink", 1)
+        got = [(r.x, r.batch) for r in read_batches(spark, f"{scratch}/sink", "x bigint").collect()]
+        assert sorted(got, key=str) == sorted([(1, 0), (1, 0), (2, 0), (None, 0), (5, 1), (5, 1), (6, 1), (7, 1)], key=str)
+
+
+def test_schema_as_of_is_the_same_by_broadcast_and_shuffle(spark):
+    hist = spark.createDataFrame([
+        ("shop", "t", 10, 1, ["a"], ["INT"], "create"), ("shop", "t", 20, 2, ["a", "b"], ["INT", "INT"], "alter"),
+        ("shop", "u", 15, 1, ["x"], ["INT"], "create"),
+    ], SCHEMA_HISTORY_SCHEMA)
+    ch = spark.createDataFrame([("shop", t, s) for t in ("t", "u", "v") for s in range(0, 40)],
+                               "db string, table string, seq bigint")
+    a = sorted(map(tuple, schema_as_of(ch, hist).collect()), key=str)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    b = sorted(map(tuple, schema_as_of(ch, hist).collect()), key=str)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert a == b and len(a) == 120
+
+
+def test_key_check_reads_only_files_that_can_hold_the_keys(spark, scratch):
+    table(spark, [row(i) for i in range(1, 101)]).repartitionByRange(4, "id").write.parquet(f"{scratch}/table")
+    stored = spark.read.schema(ACTIVITY.schema).parquet(f"{scratch}/table")
+    batch = spark.createDataFrame([(30,), (31,), (31,), (200,), (210,)], "id bigint")
+    assert {tuple(r) for r in key_conflicts(batch, ACTIVITY, stored).collect()} == {(30, 1, True), (31, 2, True)}
+    plan = key_conflicts(batch.where("id >= 200"), ACTIVITY, stored)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(id,200)" in plan and "LessThanOrEqual(id,210)" in plan
+    assert key_conflicts(batch.where("id > 500"), ACTIVITY, stored).count() == 0
+
+
+def test_mistyped_fields_become_null(spark):
+    """Values made up for this test: fields with another type than the table declares."""
+    source = '"source": {"db": "s", "table": "t", "file": "f.000001", "pos": 1, "row": 0}'
+    values = [f'{{"op": "c", "ts_ms": "soon", {source}, "after": {{"id": 1, "user_id": "nobody", "event_type": "view"}}}}',
+              f'{{"payload": {{"op": "c", {source}, "after": {{"id": "2", "product_price": [1]}}}}}}', f'{{"op": "c", {source}, "after": 7}}', '{"op": "c", "source": "s"}']
+    records = spark.createDataFrame([("t", 0, i, v) for i, v in enumerate(values)], "topic string, partition int, offset bigint, value string")
+    changes, rejected = decode_records(records, ACTIVITY)
+    got = {r["offset"]: (r["seq"], r["ts_ms"], r["after_id"], r["after_user_id"], r["after_product_price"], r["after_event_type"]) for r in changes.collect()}
+    assert got == {0: (10**13 + 10, None, 1, None, None, "view"), 1: (10**13 + 10, None, 2, None, None, None), 2: (10**13 + 10, None, None, None, None, None)}
+    assert [(r["offset"], r["reason"]) for r in rejected.collect()] == [(3, "no_source")]
+
+
+def test_a_repeated_capture_run_publishes_nothing_twice(spark, scratch):
+    from datetime import date
+
+    from tidemark.plans.runs import read_ledger, run_capture
+    from tidemark.sources.tables import as_feed
+    from tidemark.spec import stored_feed_schema
+
+    day = 86_400_000
+    rows = [dict(op="c", seq=seq, ts_ms=ts, after_id=i, source_db="s", source_table="t") for i, seq, ts in
+            [(1, 10, 0), (1, 10, 5), (2, 30, 9), (3, 20, day), (2, 30, day + 1), (4, 40, 3 * day)]]  # a late change and a copy on the second day
+    schema = stored_feed_schema(ACTIVITY)
+    captured = as_feed(spark.createDataFrame([{f.name: r.get(f.name) for f in schema} for r in rows], schema))
+    expected = [(None, 30, 3, 2, 0), (30, 30, 2, 1, 1), (30, 40, 1, 1, 0)]
+    for name, days in (("daily", (1, 1, 2, 2, 3, 4)), ("backlog", (4, 4))):
+        for d in days:
+            run_capture(captured, f"{scratch}/{name}", date(1970, 1, d))
+        assert [tuple(r)[1:] for r in read_ledger(spark, f"{scratch}/{name}").orderBy("run_date").collect()] == expected
+        assert sorted(r["after_id"] for r in spark.read.parquet(f"{scratch}/{name}/published").collect()) == [1, 2, 3, 4]
+
+
+def test_interrupted_capture_run_is_completed(spark, scratch):
+    from tidemark.plans.runs import read_ledger, run_capture
+
+    captured = feed(spark, [("c", 1, None, row(1)), ("c", 2, None, row(2))]).withColumn("ts_ms", F.lit(5).cast("bigint"))
+    run_capture(captured.where("seq = 1"), f"{scratch}/a")
+    spark.read.parquet(f"{scratch}/a/published").write.partitionBy("topic", "run_date").parquet(f"{scratch}/b/published")  # published, but no ledger row
+    run_capture(captured, f"{scratch}/b")
+    assert [tuple(r)[1:] for r in read_ledger(spark, f"{scratch}/b").collect()] == [(None, 2, 2, 2, 0)]
+    assert spark.read.parquet(f"{scratch}/b/published").count() == 2

@@ -47,6 +47,8 @@ JOBS = {
     "late_incoming_events": writes.late_incoming_events,
     "validate_catalog": writes.validate_catalog,
     "key_conflicts": writes.key_conflicts_job,
+    "activity_write_batch": writes.activity_write_batch,
+    "append_activity_rows": writes.append_activity_rows,
     "diff_capture_exports": capture.diff_capture_exports,
     "capture_new_rows_since": capture.capture_new_rows_since,
     "to_change_events": capture.to_change_events_job,

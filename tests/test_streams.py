@@ -1,18 +1,24 @@
-"""Stream jobs on small built feeds split into files, with restarts."""
+"""Stream jobs on small built feeds split into files, with stops and restarts."""
 
 import datetime as dt
+import glob
+import json
+import os
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators.changes import snapshot_then_changes
 from tidemark.operators.replay import apply_changes
+from tidemark.operators.sessions import sessionize
 from tidemark.plans.feeds import capture_gaps
-from tidemark.sources.commits import CommittedFolders
-from tidemark.sources.replica import ReplicaStore
+from tidemark.sources.batches import read_batches
+from tidemark.sources.replica import replica_table
 from tidemark.sources.tables import as_feed
-from tidemark.spec import ACTIVITY, stored_feed_schema
-from tidemark.streaming import aggregates, replicate, sales
+from tidemark.spec import ACTIVITY, INCOMING_SCHEMA, PRODUCTS_SCHEMA, TOPIC_RECORD_SCHEMA, stored_feed_schema
+from tidemark.streaming import aggregates, replicate, sales, writes
 
 T0 = dt.datetime(2024, 2, 20, 0, 0, 0)
 
@@ -43,41 +49,65 @@ BATCHES = [
 ]
 
 
+def _arrive(spark, scratch, changes):
+    _stored(spark, changes).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+
+
+def _stream(spark, scratch):
+    return replicate.read_feed_stream(spark, f"{scratch}/feed", ACTIVITY, 1)
+
+
+def _forget_last_batch(checkpoint):
+    """Leave a checkpoint as a stop right before the last batch was recorded does."""
+    for folder in {os.path.dirname(p) for p in glob.glob(f"{checkpoint}/**/commits/*", recursive=True)}:
+        last = max((f for f in os.listdir(folder) if f.isdigit()), key=int)
+        os.remove(f"{folder}/{last}")
+        os.remove(f"{folder}/.{last}.crc")
+
+
 def test_replica_stream_survives_restart_and_redelivery(spark, scratch):
-    src = f"{scratch}/feed"
     export = spark.createDataFrame([_row(9)], ACTIVITY.schema)
-    for i, b in enumerate(BATCHES):
-        _stored(spark, b).coalesce(1).write.mode("append").parquet(src)
-        store = replicate.replicate_activity_stream(spark, src, export, 0, f"{scratch}/replica",
-                                                    f"{scratch}/ckpt", buckets=4, max_files_per_trigger=1)
-    got = Counter(tuple(r) for r in store.table(spark).collect())
-    everything = as_feed(spark.read.parquet(src))
-    snap = export.select(*[F.col(c).alias(f"after_{c}") for c in ACTIVITY.names], F.lit("r").alias("op"),
-                         F.lit(0).cast("bigint").alias("seq"), F.lit("shop").alias("db"),
-                         F.lit("user_activity_log").alias("table"))
-    for c in ACTIVITY.names:
-        snap = snap.withColumn(f"before_{c}", F.lit(None).cast(ACTIVITY.column(c).dtype))
-    expect = Counter(tuple(r) for r in apply_changes(everything.unionByName(snap, allowMissingColumns=True),
-                                                      ACTIVITY).collect())
-    assert got == expect
-    assert {r.id for r in store.table(spark).collect()} == {2, 3, 9}
+    table = lambda: Counter(tuple(r) for r in replica_table(export, f"{scratch}/replica", 0).collect())
+    for batch in BATCHES:
+        _arrive(spark, scratch, batch)
+        replicate.replicate_feed(_stream(spark, scratch), f"{scratch}/replica", f"{scratch}/ckpt", 0)
+    everything = as_feed(spark.read.parquet(f"{scratch}/feed"))
+    expect = Counter(tuple(r) for r in apply_changes(snapshot_then_changes(export, everything, ACTIVITY, 0), ACTIVITY).collect())
+    assert table() == expect and {r[0] for r in expect} == {2, 3, 9}
+    _forget_last_batch(f"{scratch}/ckpt")
+    replicate.replicate_feed(_stream(spark, scratch), f"{scratch}/replica", f"{scratch}/ckpt", 0)
+    assert table() == expect
+
+
+def test_topics_stream_survives_a_repeated_batch(spark, scratch):
+    """Records made up for this test: a row created, changed and deleted, and broken values."""
+    value = lambda op, i, pos: json.dumps({"op": op, "source": {"db": "s", "table": "t", "file": "f.000001", "pos": pos, "row": 0}, ("before" if op == "d" else "after"): {"id": i}})
+    batches = [[value("c", 1, 1), value("c", 2, 2), "{"], [value("d", 1, 3), None, value("c", 1, 1)], ["{}", value("c", 3, 4)]]
+    for n, batch in enumerate(batches):
+        rows = [("s.s.t", 0, 10 * n + k, None, None, v) for k, v in enumerate(batch)] + [("s.s.other", 0, n, None, None, value("c", 8, 1))]
+        spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/topics")
+        for again in (False, True):
+            if again:
+                _forget_last_batch(f"{scratch}/ckpt")
+            records = replicate.read_records_stream(spark, f"{scratch}/topics", 1)
+            replicate.replicate_topics(records, "s", r"s\.t", f"{scratch}/out", f"{scratch}/ckpt")
+    assert sorted(r["id"] for r in replicate.read_replicas(spark, f"{scratch}/out").collect()) == [2, 3]
+    decoded = replicate.read_decoded(spark, f"{scratch}/out")
+    assert decoded.count() == 7
+    assert sorted((r["offset"], r["value"], r["reason"]) for r in decoded.where("status = 'quarantined'").collect()) == [(2, "{", "malformed"), (20, "{}", "no_op")]
 
 
 def test_offsets_stream_equals_batch(spark, scratch):
-    src = f"{scratch}/feed"
-    for b in BATCHES:
-        _stored(spark, b).coalesce(1).write.mode("append").parquet(src)
-        aggregates.capture_offsets_stream(replicate.read_feed_stream(spark, src, ACTIVITY, 1),
-                                          f"{scratch}/out", f"{scratch}/ckpt")
+    for batch in BATCHES:
+        _arrive(spark, scratch, batch)
+        aggregates.capture_offsets_stream(_stream(spark, scratch), f"{scratch}/out", f"{scratch}/ckpt")
     r = aggregates.read_capture_offsets(spark, f"{scratch}/out").first()
     assert (r.max_seq, r.n_c, r.n_u, r.n_d, r.n_delivered) == (6, 3, 2, 1, 8)
 
 
 def test_empty_stream_reads_back_with_its_schema(spark, scratch):
-    src = f"{scratch}/feed"
-    _stored(spark, []).coalesce(1).write.mode("errorifexists").parquet(src)
-    aggregates.changes_per_window_stream(replicate.read_feed_stream(spark, src, ACTIVITY, 1),
-                                         f"{scratch}/out", f"{scratch}/ckpt")
+    _arrive(spark, scratch, [])
+    aggregates.changes_per_window_stream(_stream(spark, scratch), f"{scratch}/out", f"{scratch}/ckpt")
     out = aggregates.read_window_counts(spark, f"{scratch}/out")
     assert out.count() == 0 and out.columns == ["window_start", "op", "n"]
 
@@ -85,20 +115,20 @@ def test_empty_stream_reads_back_with_its_schema(spark, scratch):
 def test_new_change_captured_weeks_late_is_kept(spark, scratch):
     early = [("c", 1, None, _row(1)), ("c", 2_000_000, None, _row(2))]
     late = [("c", 3, None, _row(3)), ("c", 2_000_000, None, _row(2)), ("c", 3, None, _row(3))]  # 23 days behind; the others are copies
+    kept = lambda: sorted(r["after_id"] for r in aggregates.read_distinct(spark, f"{scratch}/out", _stream(spark, scratch)).collect())
     for batch in (early, late):
-        _stored(spark, batch).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
-        aggregates.drop_redelivered_stream(replicate.read_feed_stream(spark, f"{scratch}/feed", ACTIVITY, 1), f"{scratch}/out", f"{scratch}/ckpt")
-    assert sorted(r["after_id"] for r in aggregates.read_sink(spark, f"{scratch}/out").select("after_id").collect()) == [1, 2, 3]
+        _arrive(spark, scratch, batch)
+        aggregates.drop_redelivered_stream(_stream(spark, scratch), f"{scratch}/out", f"{scratch}/ckpt")
+    assert kept() == [1, 2, 3]
+    _forget_last_batch(f"{scratch}/ckpt")
+    aggregates.drop_redelivered_stream(_stream(spark, scratch), f"{scratch}/out", f"{scratch}/ckpt")
+    assert kept() == [1, 2, 3]
 
 
-def test_failed_listing_is_not_an_empty_folder(spark, scratch):
-    missing = CommittedFolders(f"{scratch}/none")
-    assert missing.committed(spark) == {}
-    unreadable = CommittedFolders("nosuchstore://somewhere")
-    with pytest.raises(Exception, match="(?i)scheme"):
-        unreadable.committed(spark)
+def test_failed_listing_is_not_an_empty_folder(spark):
+    assert read_batches(spark, "/no/such/folder", "x int").count() == 0
     with pytest.raises(Exception, match="(?i)scheme"):
-        ReplicaStore("nosuchstore://somewhere", ACTIVITY).current_versions(spark)
+        read_batches(spark, "nosuchstore://somewhere", "x int")
 
 
 def test_capture_gaps(spark):
@@ -112,11 +142,14 @@ def test_capture_gaps(spark):
 def test_late_rows_correct_their_window(spark, scratch):
     days = 86_400  # _stored captures a change ``seq`` seconds after the first
     for batch in ([1, 2, 3 * days], [3, 3 * days], [3 * days + 1]):
-        _stored(spark, [("c", seq, None, _row(seq)) for seq in batch]).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
-        aggregates.changes_per_window_stream(replicate.read_feed_stream(spark, f"{scratch}/feed", ACTIVITY, 1), f"{scratch}/out", f"{scratch}/ckpt")
+        _arrive(spark, scratch, [("c", seq, None, _row(seq)) for seq in batch])
+        for again in (False, True):
+            if again:
+                _forget_last_batch(f"{scratch}/ckpt")
+            aggregates.changes_per_window_stream(_stream(spark, scratch), f"{scratch}/out", f"{scratch}/ckpt")
     assert sorted(r["n"] for r in aggregates.read_window_counts(spark, f"{scratch}/out").collect()) == [3, 3]
-    assert [r["seq"] for r in CommittedFolders(f"{scratch}/out/late").read(spark).select("seq").collect()] == [3]
-    emitted = CommittedFolders(f"{scratch}/out/emitted").read(spark, with_batch=True)
+    assert [r["seq"] for r in spark.read.parquet(f"{scratch}/out/late").select("seq").collect()] == [3]
+    emitted = read_batches(spark, f"{scratch}/out/emitted", aggregates.WINDOW_TOTALS)
     assert sorted((r["batch"], r["n"]) for r in emitted.collect()) == [(0, 2), (1, 3)]
 
 
@@ -125,25 +158,43 @@ def test_daily_sales_follow_changed_and_deleted_purchases(spark, scratch):
     batches = [[("c", 1, None, _row(1, "purchase")), ("d", 5, _row(9), None)], [("u", 7, _row(1), _row(1)), ("c", 1, None, _row(1, "purchase"))],
                [("u", 2, _row(9), _row(9, "purchase")), ("c", 8, None, _row(2, "purchase"))]]
     for batch, expected in zip(batches, (2, 1, 2)):
-        _stored(spark, batch).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
-        stream = replicate.read_feed_stream(spark, f"{scratch}/feed", ACTIVITY, 1)
-        sales.daily_sales_stream(stream, export, 0, f"{scratch}/out", f"{scratch}/ckpt", buckets=2)
-        assert [tuple(r)[1:] for r in sales.read_daily_sales(spark, f"{scratch}/out").collect()] == [(1001, expected, 950 * expected)]
-
-
-def test_sessions_ignore_copies(spark, scratch):
-    late = dict(_row(3), timestamp=T0 + dt.timedelta(days=3))
-    _stored(spark, [("c", 1, None, _row(1)), ("c", 1, None, _row(1)), ("c", 2, None, late)]).coalesce(1).write.parquet(f"{scratch}/feed")
-    aggregates.sessions_stream(replicate.read_feed_stream(spark, f"{scratch}/feed", ACTIVITY, 1), f"{scratch}/out", f"{scratch}/ckpt")
-    assert [(r["user_id"], r["n_events"]) for r in aggregates.read_sink(spark, f"{scratch}/out").collect()] == [(101, 1)]
-
-
-def test_late_and_open_sessions_are_kept(spark, scratch):
-    """Over several micro-batches, rows behind the watermark count and are listed."""
-    days = lambda i, n: dict(_row(i), timestamp=T0 + dt.timedelta(days=n))
-    for change in (("c", 1, None, days(1, 9)), ("c", 2, None, days(2, 10)), ("c", 3, None, days(3, 0)), ("c", 3, None, days(3, 0))):
-        _stored(spark, [change]).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
-        aggregates.sessions_stream(replicate.read_feed_stream(spark, f"{scratch}/feed", ACTIVITY, 1), f"{scratch}/out", f"{scratch}/ckpt")
-    got = aggregates.read_sessions(spark, f"{scratch}/out").collect()
-    assert sorted((r["session_start"], r["n_events"]) for r in got) == [(T0 + dt.timedelta(days=n), 1) for n in (0, 9, 10)]
-    assert {r["id"] for r in aggregates.read_late_inserts(spark, f"{scratch}/out").collect()} == {3}
+        _arrive(spark, scratch, batch)
+        for again in (False, True):
+            if again:
+                _forget_last_batch(f"{scratch}/ckpt")
+            sales.daily_sales_stream(_stream(spark, scratch), export, 0, f"{scratch}/out", f"{scratch}/ckpt")
+            assert [tuple(r)[1:] for r in sales.read_daily_sales(spark, f"{scratch}/out").collect()] == [(1001, expected, 950 * expected)]
+
+
+def test_streamed_sessions_equal_batch_sessions(spark, scratch):
+    """Inserts in random order over several micro-batches, with copies and days late."""
+    rng, seq = random.Random(4), 0
+    minutes = [0, 10, 30, 50, 81, 82, 200, 1_430, 1_450, 1_470, 9_000]
+    inserts = []
+    for user in (1, 2, 3):
+        for m in rng.sample(minutes, 9):
+            seq += 1
+            inserts.append(("c", seq, None, dict(_row(seq, rng.choice(["view", "purchase"])), user_id=user, timestamp=T0 + dt.timedelta(minutes=m))))
+    rng.shuffle(inserts)
+    for at in range(0, len(inserts), 9):
+        _arrive(spark, scratch, inserts[at : at + 9] + inserts[max(0, at - 2) : at])
+        aggregates.sessions_stream(_stream(spark, scratch), f"{scratch}/out", f"{scratch}/ckpt")
+    _forget_last_batch(f"{scratch}/ckpt/sessions")
+    aggregates.sessions_stream(_stream(spark, scratch), f"{scratch}/out", f"{scratch}/ckpt")
+    rows = spark.createDataFrame([(r["user_id"], r["timestamp"], r["event_type"] == "purchase") for *_, r in inserts], "user_id bigint, ts timestamp_ntz, bought boolean")
+    expected = sessionize(rows, "user_id", "ts", 1800, measures={"n_purchases": F.count_if("bought")})
+    got = aggregates.read_sessions(spark, f"{scratch}/out")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.select(*got.columns).collect()))
+
+
+def test_write_stream_numbers_every_row_once(spark, scratch):
+    catalog = spark.createDataFrame([(1, "blue bolt", 9.5, "c")], PRODUCTS_SCHEMA)
+    request = lambda i, user="7": (i, T0 + dt.timedelta(seconds=i), user, "1", "view", T0)
+    for batch in ([request(2), request(1), request(1)], [request(5, "x"), request(4)], [request(3)]):
+        spark.createDataFrame(batch, INCOMING_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/requests")
+        for again in (False, True):
+            if again:
+                _forget_last_batch(f"{scratch}/ckpt")
+            writes.write_stream(spark, f"{scratch}/requests", catalog, 100, f"{scratch}/table", f"{scratch}/rejected", f"{scratch}/ckpt", 1)
+    assert sorted((r["id"], r["batch"]) for r in writes.read_appended(spark, f"{scratch}/table").collect()) == [(101, 0), (102, 0), (103, 0), (104, 1), (105, 2)]
+    assert [(r["request_id"], r["column"]) for r in spark.read.parquet(f"{scratch}/rejected").collect()] == [(5, "user_id")]

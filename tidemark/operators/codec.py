@@ -77,11 +77,9 @@ def envelope_schema(spec: TableSpec) -> T.StructType:
 
 
 def record_schema(spec: TableSpec) -> T.StructType:
-    """Reading schema of ``{"v": [<value>]}``: the value is a bare envelope or one
-    wrapped under ``payload``; unparseable text is captured in ``_corrupt``."""
+    """Reading schema of a record's value: a bare envelope or one wrapped under ``payload``."""
     env = envelope_schema(spec)
-    value = T.StructType([T.StructField("payload", env), *env.fields])
-    return T.StructType([T.StructField("v", T.ArrayType(value)), T.StructField("_corrupt", T.StringType())])
+    return T.StructType([T.StructField("payload", env), *env.fields])
 
 
 def _connect_field(name: str, dtype: T.DataType, optional: bool) -> dict:
@@ -190,16 +188,17 @@ def parse_envelopes(records: DataFrame, spec: TableSpec, value: str = "value") -
     and classify it in ``_status``: ``tombstone`` (null value), ``ok``, or a
     rejection reason (``malformed``, ``no_op``, ``bad_op``, ``no_source``).
 
-    The parser stops at the end of the first object and would accept any text
-    behind it, so each value is parsed inside a list, which must hold it alone."""
-    held = F.concat(F.lit('{"v":['), F.col(value), F.lit("]}"))
-    parsed = F.from_json(held, record_schema(spec), {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    j = parse_once(records, parsed, "_j")
-    one = F.get("_j.v", F.lit(0))
-    bare = F.struct(*[one[f].alias(f) for f in ("before", "after", "source", "op", "ts_ms")])
-    env = F.coalesce(one["payload"], bare)
-    broken = F.col("_j._corrupt").isNotNull() | ~F.coalesce(F.size("_j.v") == 1, F.lit(False))
-    j = parse_once(j.select(*records.columns, broken.alias("_broken"), "_j"), env, "_env").drop("_j")
+    Values are read as variants, so a field of another type than declared becomes
+    null (or is converted, as text that holds a number is) and the rest stays.  The
+    parser stops at the end of the first value and would accept any text behind it,
+    so each is parsed inside a list, which must hold it alone."""
+    held = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
+    j = parse_once(records, held, "_v")
+    j = j.withColumn("_more", F.try_variant_get("_v", "$[1]", "variant").isNotNull())
+    j = parse_once(j, F.try_variant_get("_v", "$[0]", record_schema(spec).simpleString()), "_j")
+    bare = F.struct(*[F.col(f"_j.{f}").alias(f) for f in ("before", "after", "source", "op", "ts_ms")])
+    broken = F.col("_j").isNull() | F.col("_more")
+    j = parse_once(j.select(*records.columns, broken.alias("_broken"), "_j"), F.coalesce(F.col("_j.payload"), bare), "_env").drop("_j")
     status = (
         F.when(F.col(value).isNull(), F.lit("tombstone"))
         .when(F.col("_broken"), F.lit("malformed"))

@@ -66,6 +66,17 @@ def sessionize(rows: DataFrame, user: str, ts: str, gap_seconds: int, bucket_sec
     return assigned.groupBy(user, "_session_ms").agg(*aggs).drop("_session_ms")
 
 
+def merge_sessions(parts: DataFrame, user: str, gap_seconds: int, sums: list[str]) -> DataFrame:
+    """Join sessions found in separate parts of the data: those of one user that
+    overlap or lie within ``gap_seconds`` become one, and its ``sums`` add up."""
+    by_start = Window.partitionBy(user).orderBy("session_start", "session_end")
+    ended = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    starts = ended.isNull() | (to_epoch_ms(F.col("session_start")) - to_epoch_ms(ended) > gap_seconds * 1000)
+    numbered = parts.withColumn("_starts", starts.cast("int")).withColumn("_n", F.sum("_starts").over(by_start))
+    return numbered.groupBy(user, "_n").agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                                            *[F.sum(c).alias(c) for c in sums]).drop("_n")
+
+
 def max_in_window(rows: DataFrame, user: str, ts: str, width_seconds: int, bucket_seconds: int = 3600) -> DataFrame:
     """For each user, the largest number of its rows in any window
     ``[t, t + width_seconds]`` that starts at one of its row times ``t``, and

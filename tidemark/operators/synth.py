@@ -13,9 +13,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tidemark.functions import from_epoch_ms, is_finite_float
+from tidemark.operators.tables import assign_ids
 
 # Event types the writer draws from.
 EVENT_TYPES = ("view", "add_to_cart", "purchase")
@@ -39,11 +39,11 @@ def synthesize_activity(spark: SparkSession, rows: int, catalog: DataFrame, seed
                         users: tuple[int, int] = (101, 200), event_types: tuple[str, ...] = EVENT_TYPES,
                         start: dt.datetime = dt.datetime(2024, 1, 1), partitions: int | None = None) -> DataFrame:
     """``rows`` activity rows with ids 1..rows, one second apart from
-    ``start``.  The catalog is numbered by product id and broadcast after a
-    size check; each row picks one catalog row by index."""
+    ``start``.  The catalog is numbered by product id, in parallel, and each row
+    picks one catalog row by its number."""
     cat = storable_catalog(catalog).select("product_id", "product_name",
                                            F.col("product_price").cast("float").alias("product_price"))
-    numbered = cat.withColumn("_idx", (F.row_number().over(Window.orderBy("product_id")) - 1).cast("bigint"))
+    numbered = assign_ids(cat, ["product_id", "product_name", "product_price"], -1, "_idx")
     n_cat = numbered.count()
     if n_cat == 0:
         raise ValueError("no storable product in the catalog")

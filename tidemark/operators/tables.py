@@ -96,6 +96,15 @@ def attach_product(events: DataFrame, catalog: DataFrame, product_id: str = "pro
     return j.drop("_cat_id").withColumnRenamed("_cat_name", name).withColumnRenamed("_cat_price", price)
 
 
+def within_keys(table: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows of ``table`` whose leading key lies between the lowest and highest
+    of ``batch``.  The range reaches the scan, so files and row groups beyond it are
+    not read: for new ids after the table's highest, none are."""
+    key = spec.key[0]
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    return table.where(F.lit(False) if low is None else F.col(key).between(F.lit(low), F.lit(high)))
+
+
 def key_conflicts(batch: DataFrame, spec: TableSpec, existing: DataFrame | None = None) -> DataFrame:
     """Keys of ``batch`` that repeat within it or already exist in
     ``existing``: one row per such key with ``n_batch`` and ``in_table``."""
@@ -103,7 +112,7 @@ def key_conflicts(batch: DataFrame, spec: TableSpec, existing: DataFrame | None
     counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_batch"))
     if existing is None:
         return counts.where(F.col("n_batch") > 1).withColumn("in_table", F.lit(False))
-    present = existing.select(*keys).withColumn("_present", F.lit(True))
+    present = within_keys(existing.select(*keys), batch, spec).withColumn("_present", F.lit(True))
     flagged = counts.join(present, keys, "left").select(
         *keys, "n_batch", F.coalesce(F.col("_present"), F.lit(False)).alias("in_table")
     )

@@ -4,9 +4,9 @@ The schema history lists each table definition with the position from which
 it holds.  Tagging a change with the version in force is an as-of join:
 versions become validity ranges ``[seq, next seq)`` per table, and each
 change falls in exactly one range.  The history holds one row per DDL
-statement, so it is tiny next to the feed; it is broadcast after a size
-check, and the feed is never shuffled for the join.  Past the bound the join
-shuffles on (db, table, salt) so no table's changes land in one task.
+statement, so it is tiny next to the feed.  Spark chooses the join by its size in
+bytes: a usual history is broadcast and the feed stays where it is; for a very
+large one both sides are shuffled by table, and a hot table's changes are split.
 """
 
 from __future__ import annotations
@@ -15,9 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-HISTORY_BROADCAST_MAX_ROWS = 1_000_000
-
-
 def version_ranges(history: DataFrame) -> DataFrame:
     """One row per (db, table, version) with ``from_seq`` and ``to_seq``
     (null for the version still in force).  Copies are dropped."""
@@ -30,25 +27,9 @@ def version_ranges(history: DataFrame) -> DataFrame:
     )
 
 
-def schema_as_of(changes: DataFrame, history: DataFrame, max_broadcast_rows: int = HISTORY_BROADCAST_MAX_ROWS,
-                 salts: int = 64) -> DataFrame:
+def schema_as_of(changes: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``version``, ``columns`` and ``column_types`` of the schema in
-    force at each change's ``seq`` (null when no version precedes it).
-
-    A history within ``max_broadcast_rows`` is broadcast.  A larger one
-    (very many tables) is joined by shuffle on (db, table, salt): each change
-    gets a salt from its position and every version row is copied once per
-    salt, so one hot table's changes still spread over ``salts`` tasks."""
-    ranges = version_ranges(history)
-    n = ranges.limit(max_broadcast_rows + 1).count()
+    force at each change's ``seq`` (null when no version precedes it)."""
     in_range = (F.col("seq") >= F.col("from_seq")) & (F.col("to_seq").isNull() | (F.col("seq") < F.col("to_seq")))
-    if n <= max_broadcast_rows:
-        cond = (F.col("db") == F.col("_h_db")) & (F.col("table") == F.col("_h_table")) & in_range
-        j = changes.join(F.broadcast(ranges), cond, "left")
-        return j.drop("_h_db", "_h_table", "from_seq", "to_seq")
-    salted = changes.withColumn("_salt", F.pmod(F.xxhash64(F.col("seq")), F.lit(salts)))
-    copies = ranges.withColumn("_h_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
-    cond = ((F.col("db") == F.col("_h_db")) & (F.col("table") == F.col("_h_table"))
-            & (F.col("_salt") == F.col("_h_salt")) & in_range)
-    j = salted.join(copies, cond, "left")
-    return j.drop("_h_db", "_h_table", "_h_salt", "_salt", "from_seq", "to_seq")
+    same = (F.col("db") == F.col("_h_db")) & (F.col("table") == F.col("_h_table"))
+    return changes.join(version_ranges(history), same & in_range, "left").drop("_h_db", "_h_table", "from_seq", "to_seq")

@@ -26,9 +26,9 @@ from tidemark.operators.changes import (
 )
 from tidemark.operators.codec import encode_records
 from tidemark.operators.tables import diff_snapshots
-from tidemark.plans.replicas import EXPORT_CUT
+from tidemark.plans.replicas import EXPORT_CUT, bootstrap_replica
 from tidemark.session import read_if_written, run_dir, state_dir
-from tidemark.sources.replica import ReplicaStore
+from tidemark.sources.replica import add_changes, replica_table
 from tidemark.sources.tables import read_change_feed, read_snapshot, table_path
 from tidemark.sources.topics import write_topics
 from tidemark.spec import ACTIVITY, FILE_STRIDE, TableSpec, position
@@ -224,24 +224,20 @@ def publish_change_topics(spark: SparkSession, root: str, cut: int = EXPORT_CUT)
     return out.select("topic", F.col("key_id").alias("id"), "seq", "op", "tombstone", "position", "key", "value")
 
 
-def bootstrap_activity_replica(spark: SparkSession, root: str, cut: int = EXPORT_CUT,
-                               buckets: int = 16) -> DataFrame:
-    """The current activity table from the export and the later feed,
-    written as a bucketed replica and read back."""
-    store = ReplicaStore(run_dir(spark, "activity_replica"), ACTIVITY, buckets)
-    store.initialize(_activity(spark, root), cut, version=0, changes=_feed(spark, root))
-    return store.table(spark)
-
-
-def upsert_changes_into_table(spark: SparkSession, root: str, cut: int = EXPORT_CUT,
-                              day_file: int = 61, buckets: int = 16) -> DataFrame:
-    """Merge one binlog file's changes into a replica current to the cut.
-    Only the buckets the batch touches are rewritten; merging the same batch
-    again leaves the table unchanged; the manifest records the new
-    position."""
-    store = ReplicaStore(run_dir(spark, "upsert_replica"), ACTIVITY, buckets)
-    store.initialize(_activity(spark, root), cut, version=0)
-    batch = _feed(spark, root).where(
-        (F.col("seq") >= F.lit(position(day_file))) & (F.col("seq") < F.lit(position(day_file + 1))))
-    store.merge(batch, version=1, position=position(day_file + 1))
-    return store.table(spark)
+def bootstrap_activity_replica(spark: SparkSession, root: str, cut: int = EXPORT_CUT) -> DataFrame:
+    """The current activity table from the export and the later feed, written
+    and read back."""
+    path = run_dir(spark, "activity_replica")
+    bootstrap_replica(_activity(spark, root), _feed(spark, root), cut).write.parquet(path)
+    return read_snapshot(spark, path, ACTIVITY)
+
+
+def upsert_changes_into_table(spark: SparkSession, root: str, cut: int = EXPORT_CUT, day_file: int = 61) -> DataFrame:
+    """One binlog file's changes merged into a replica current to the cut.  Only
+    the batch is written, as the partition of its file number, which also records
+    how far the table has come."""
+    path = run_dir(spark, "upsert_replica")
+    day = _feed(spark, root).where((F.col("seq") >= F.lit(position(day_file))) & (F.col("seq") < F.lit(position(day_file + 1))))
+    # The file begins at the cut itself, so its changes outrank the export from there on.
+    add_changes(day, path, day_file, cut - 1)
+    return replica_table(_activity(spark, root), path, cut - 1)

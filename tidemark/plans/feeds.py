@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import from_epoch_ms, to_epoch_ms
 from tidemark.operators.changes import drop_redelivered, key_names, rows_as_changes, with_key
+from tidemark.operators.ordered import max_before_in_group
 from tidemark.operators.replay import apply_changes, latest_changes, net_changes, version_history
 from tidemark.plans.replicas import EXPORT_CUT
 from tidemark.session import read_if_written, run_dir, state_dir
@@ -240,13 +241,13 @@ def capture_gaps(feed: DataFrame, log: DataFrame) -> DataFrame:
     seen = feed.select(F.col("source_db").alias("db"), F.col("source_table").alias("table"), F.col("source_file").alias("log_name"), F.col("source_pos").alias("pos")).distinct()
     events = log.join(seen.select("db", "table").distinct(), ["db", "table"], "left_semi").select("db", "table", "log_name", "pos")
     marked = events.join(seen.withColumn("_there", F.lit(True)), ["db", "table", "log_name", "pos"], "left")
-    file = Window.partitionBy("db", "table", "log_name").orderBy("pos")
-    there = F.when(F.col("_there"), F.col("pos"))
-    around = marked.withColumns({"stop_pos": F.last(there, ignorenulls=True).over(file.rowsBetween(Window.unboundedPreceding, -1)),
-                                 "resume_pos": F.first(there, ignorenulls=True).over(file.rowsBetween(1, Window.unboundedFollowing))})
-    return around.where(F.col("_there").isNull()).groupBy("db", "table", "log_name", "stop_pos", "resume_pos").agg(
-        F.min("pos").alias("first_lost_pos"), F.max("pos").alias("last_lost_pos"), F.count("*").alias("n_lost")).select(
-        "db", "table", "log_name", "first_lost_pos", "last_lost_pos", "n_lost", "stop_pos", "resume_pos")
+    # Every event learns the last delivered position before it: the lost events that share one are a gap, and the delivered event that shares it ends the gap.
+    file, lost = ["db", "table", "log_name"], F.col("_there").isNull()
+    placed = max_before_in_group(marked.withColumn("_at", F.when(~lost, F.col("pos"))), file, ["pos"], "_at", "stop_pos")
+    return placed.groupBy(*file, "stop_pos").agg(
+        F.min(F.when(lost, F.col("pos"))).alias("first_lost_pos"), F.max(F.when(lost, F.col("pos"))).alias("last_lost_pos"),
+        F.count_if(lost).alias("n_lost"), F.max("_at").alias("resume_pos")).where("n_lost > 0").select(
+        *file, "first_lost_pos", "last_lost_pos", "n_lost", "stop_pos", "resume_pos")
 
 
 def capture_gap_report(spark: SparkSession, root: str) -> DataFrame:

@@ -8,10 +8,11 @@ Here every call takes new folders below the session's shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.plans.replicas import EXPORT_CUT
+from tidemark.plans.writes import table_max_id
 from tidemark.session import run_dir
+from tidemark.sources.replica import replica_table
 from tidemark.sources.tables import read_products, read_snapshot, table_path
 from tidemark.spec import ACTIVITY
 from tidemark.streaming import aggregates, replicate, sales, writes
@@ -38,25 +39,26 @@ def _export(spark: SparkSession, root: str) -> DataFrame:
 def replicate_activity_stream(spark: SparkSession, root: str) -> DataFrame:
     """The activity table kept current from its change feed."""
     work = run_dir(spark, "replicate_activity_stream")
-    return replicate.replicate_activity_stream(
-        spark, _source(root, "change_events"), _export(spark, root), EXPORT_CUT, f"{work}/replica", f"{work}/checkpoint",
-        max_files_per_trigger=FILES_AT_ONCE).table(spark)
+    replicate.replicate_feed(_feed(spark, root), f"{work}/replica", f"{work}/checkpoint", EXPORT_CUT)
+    return replica_table(_export(spark, root), f"{work}/replica", EXPORT_CUT)
+
+
+def _records(spark: SparkSession, root: str) -> DataFrame:
+    return replicate.read_records_stream(spark, _source(root, "topic_records"), FILES_AT_ONCE)
 
 
 def replicate_topics_stream(spark: SparkSession, root: str) -> DataFrame:
     """The shop tables kept current from their topics."""
     work = run_dir(spark, "replicate_topics_stream")
-    store = replicate.replicate_topics_stream(
-        spark, _source(root, "topic_records"), "shop_.*", r".*\.user_activity_log", f"{work}/out", f"{work}/checkpoint",
-        max_files_per_trigger=FILES_AT_ONCE)
-    return store.table(spark).select("db", "table", *ACTIVITY.names, "session_id")
+    replicate.replicate_topics(_records(spark, root), "shop_.*", r".*\.user_activity_log", f"{work}/out", f"{work}/checkpoint")
+    return replicate.read_replicas(spark, f"{work}/out").select("db", "table", *ACTIVITY.names, "session_id")
 
 
 def streaming_decode_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Topic records decoded or set aside as they arrive."""
     work = run_dir(spark, "decode_quarantine")
-    replicate.decode_quarantine_stream(spark, _source(root, "topic_records"), f"{work}/out", f"{work}/checkpoint", max_files_per_trigger=FILES_AT_ONCE)
-    return replicate.read_decoded(spark, f"{work}/out")
+    replicate.decode_stream(_records(spark, root), f"{work}/out", f"{work}/checkpoint")
+    return replicate.read_decoded(spark, f"{work}/out").select("topic", "partition", "offset", "status", "op", "seq")
 
 
 def streaming_capture_offsets(spark: SparkSession, root: str) -> DataFrame:
@@ -82,9 +84,9 @@ def streaming_sessionization(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_drop_redelivered(spark: SparkSession, root: str) -> DataFrame:
     """The feed without the copies that redelivery left."""
-    work = run_dir(spark, "drop_redelivered_stream")
-    aggregates.drop_redelivered_stream(_feed(spark, root), f"{work}/out", f"{work}/checkpoint")
-    return aggregates.read_sink(spark, f"{work}/out")
+    work, feed = run_dir(spark, "drop_redelivered_stream"), _feed(spark, root)
+    aggregates.drop_redelivered_stream(feed, f"{work}/out", f"{work}/checkpoint")
+    return aggregates.read_distinct(spark, f"{work}/out", feed).drop("day")
 
 
 def daily_sales_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +99,6 @@ def daily_sales_stream(spark: SparkSession, root: str) -> DataFrame:
 def activity_write_stream(spark: SparkSession, root: str) -> DataFrame:
     """The rows that the write job appends to the activity table."""
     work = run_dir(spark, "activity_write_stream")
-    writes.start_after(spark, _export(spark, root).agg(F.max("id")).first()[0] or 0, f"{work}/activity")
-    writes.write_stream(spark, _source(root, "incoming_activity"), read_products(spark, table_path(root, "products")), f"{work}/activity",
-                        f"{work}/quarantine", f"{work}/checkpoint", max_files_per_trigger=FILES_AT_ONCE)
-    return writes.read_activity_table(spark, f"{work}/activity")
+    writes.write_stream(spark, _source(root, "incoming_activity"), read_products(spark, table_path(root, "products")), table_max_id(_export(spark, root)),
+                        f"{work}/activity", f"{work}/quarantine", f"{work}/checkpoint", max_files_per_trigger=FILES_AT_ONCE)
+    return writes.read_appended(spark, f"{work}/activity").drop("batch")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import is_finite_float, seconds_between, strict_bigint, to_second, trim_ascii
 from tidemark.operators.tables import assign_ids, attach_product, conform, key_conflicts, split_violations
+from tidemark.session import run_dir
 from tidemark.sources.tables import read_incoming, read_products, read_snapshot, read_table, table_path
 from tidemark.spec import ACTIVITY, TableSpec
 
@@ -62,35 +63,23 @@ def accepted_rows(incoming: DataFrame, products: DataFrame, table: DataFrame) ->
     return number_accepted(valid, table_max_id(table))
 
 
-def append_rows(rows: DataFrame, table_dir: str, spec: TableSpec = ACTIVITY,
-                existing: DataFrame | None = None) -> None:
-    """Append rows to the table at ``table_dir``, leaving its rows untouched.
-    Refuses the whole append when a key repeats within ``rows`` or already
-    exists in the table."""
-    spark = rows.sparkSession
-    current = existing if existing is not None else read_table(spark, table_dir, spec.schema)
-    clash = key_conflicts(rows.select(*spec.key), spec, current.select(*spec.key))
-    bad = clash.limit(1).count()
-    if bad:
+def append_rows(rows: DataFrame, table_dir: str, table: DataFrame, spec: TableSpec = ACTIVITY) -> None:
+    """Append rows to the folder ``table_dir`` of a table whose rows so far are
+    ``table``; those stay untouched.  Refuses the whole append when a key repeats
+    within ``rows`` or already exists."""
+    if not key_conflicts(rows.select(*spec.key), spec, table.select(*spec.key)).isEmpty():
         raise ValueError(f"append to {table_dir} refused: keys already present or repeated")
     rows.select(*spec.names).write.mode("append").parquet(table_dir)
 
 
-def write_requests(spark: SparkSession, incoming: DataFrame, products: DataFrame, table_dir: str,
-                   quarantine_dir: str) -> DataFrame:
-    """The batch write job.  Validates, enriches and numbers ``incoming``
-    after the highest id of the table at ``table_dir``, writes rejected
-    requests to ``quarantine_dir``, appends the accepted rows, and returns
-    them as written."""
-    table = read_table(spark, table_dir, ACTIVITY.schema)
+def write_requests(incoming: DataFrame, products: DataFrame, table: DataFrame, table_dir: str, quarantine_dir: str) -> None:
+    """The batch write job.  Validates, enriches and numbers ``incoming`` after the
+    highest id of ``table``, writes rejected requests to ``quarantine_dir`` and
+    appends the accepted rows to ``table_dir``."""
     valid, rejected = validate_requests(incoming, products)
     accepted = number_accepted(valid, table_max_id(table))
-    staged = f"{quarantine_dir.rstrip('/')}/_accepted"
-    accepted.write.mode("errorifexists").parquet(staged)
-    rejected.write.mode("errorifexists").parquet(quarantine_dir.rstrip("/") + "/rejected")
-    out = read_table(spark, staged, ACTIVITY.schema)
-    append_rows(out, table_dir, ACTIVITY, table)
-    return out
+    rejected.write.mode("errorifexists").parquet(quarantine_dir)
+    append_rows(accepted, table_dir, table)
 
 
 def _incoming(spark: SparkSession, root: str) -> DataFrame:
@@ -101,6 +90,26 @@ def _products(spark: SparkSession, root: str) -> DataFrame:
     return read_products(spark, table_path(root, "products"))
 
 
+def _write_beside_export(spark: SparkSession, root: str, job: str) -> str:
+    """Run the write job on the exported table; the new rows' folder lies apart,
+    so the export is neither copied nor changed."""
+    work = run_dir(spark, job)
+    table = read_snapshot(spark, table_path(root, "activity_log"), ACTIVITY)
+    write_requests(_incoming(spark, root), _products(spark, root), table, f"{work}/appended", f"{work}/rejected")
+    return f"{work}/appended"
+
+
+def activity_write_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The rows that the write job appends to the activity table."""
+    return read_table(spark, _write_beside_export(spark, root, "activity_write_batch"), ACTIVITY.schema)
+
+
+def append_activity_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The activity table after the append: the export's files and the new ones."""
+    appended = _write_beside_export(spark, root, "append_activity_rows")
+    return spark.read.schema(ACTIVITY.schema).parquet(table_path(root, "activity_log"), appended)
+
+
 def conform_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw requests conformed to the table's columns and types; values that
     do not cast become null."""

@@ -1,203 +1,58 @@
-"""A replica table kept as Parquet, split into key-hash buckets and
-versioned per write.
-
-Parquet has no MERGE, so each write produces new files: a merge reads only
-the buckets its changes touch, replays them with the changes and writes
-those buckets again under a new version folder.  A small manifest (one row
-per bucket and version) says which version of each bucket is current.
-Untouched buckets are never rewritten.
-
-Retries are harmless and nothing is deleted: every attempt at a version
-writes a new folder, and the manifest rows written after the data are what
-make it count.  A write for version ``v`` reads only versions below ``v``; a
-version already in the manifest is not written again; and the replay rule
-is idempotent, so running the same batch again leaves the table as it was.
-The state keeps deleted keys with their position, so a late or repeated
-older change can never bring a deleted row back.
-
-Layout under ``root``::
-
-    data/version=<v>/attempt=<a>/bucket=<b>/*.parquet  state rows of bucket b
-    manifest/version=<v>/attempt=<a>/*.parquet         (bucket, version, position, attempt)
+"""Replicas of a table: an export of it, and the changes since as plain Parquet.
+
+Each micro-batch adds the last change of every key it touches, as a partition of
+its own, so a merge costs what its batch holds, however large the table is.  The
+table is read by taking the newest change per key over the export.  Deletes are
+kept like other changes, so an older insert that arrives late revives nothing, and
+repeated changes do no harm.
+
+When the changes have grown, a newer export of the table (or the replica itself,
+written once) with its log position takes the place of the old one.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.changes import key_names, op_rank, with_key
-from tidemark.session import read_if_written
-from tidemark.spec import TableSpec
-
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("bucket", T.IntegerType()),
-    T.StructField("version", T.LongType()),
-    T.StructField("position", T.LongType()),
-    T.StructField("attempt", T.StringType()),
-])
-
-
-class ReplicaStore:
-    def __init__(self, root: str, spec: TableSpec, buckets: int = 16, scope: tuple[str, ...] = ()):
-        self.root = root.rstrip("/")
-        self.spec = spec
-        self.buckets = buckets
-        self.scope = tuple(scope)
-
-    # Layout ---------------------------------------------------------------
-    @property
-    def keys(self) -> list[str]:
-        return [*self.scope, *key_names(self.spec)]
-
-    def state_schema(self) -> T.StructType:
-        fields = [T.StructField(s, T.StringType()) for s in self.scope]
-        fields += [T.StructField(k, self.spec.column(k.removeprefix("key_")).dtype) for k in key_names(self.spec)]
-        fields += [T.StructField("op", T.StringType()), T.StructField("seq", T.LongType())]
-        fields += [T.StructField(f"after_{c.name}", c.dtype) for c in self.spec.columns]
-        return T.StructType(fields)
-
-    def bucket_of(self):
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def _data(self, version: int, attempt: str) -> str:
-        return f"{self.root}/data/version={version}/attempt={attempt}"
-
-    def _manifest(self, version: int | None = None, attempt: str | None = None) -> str:
-        base = f"{self.root}/manifest"
-        return base if version is None else f"{base}/version={version}/attempt={attempt}"
-
-    # Reading --------------------------------------------------------------
-    def _manifest_summary(self, spark: SparkSession, before: int | None = None
-                          ) -> tuple[dict[int, tuple[int, str]], int | None, bool]:
-        """From one read of the manifest: the current (version, attempt) of
-        each bucket, from versions below ``before`` only; the highest
-        position recorded; and whether version ``before`` itself is already
-        recorded.  At most one row per bucket reaches the driver."""
-        m = read_if_written(lambda: spark.read.schema(MANIFEST_SCHEMA).parquet(self._manifest()))
-        if m is None:
-            return {}, None, False
-        m = m.select(*MANIFEST_SCHEMA.names)
-        usable = F.lit(True) if before is None else F.col("version") < F.lit(before)
-        exact = F.lit(False) if before is None else F.col("version") == F.lit(before)
-        per_version = m.groupBy("bucket", "version").agg(
-            F.min("attempt").alias("attempt"), F.max("position").alias("p"))
-        rows = per_version.groupBy("bucket").agg(
-            F.max_by(F.when(usable, F.struct("version", "attempt")), F.when(usable, F.col("version"))).alias("cur"),
-            F.max("p").alias("p"),
-            F.max(exact.cast("int")).alias("has"),
-        ).collect()
-        versions = {int(r["bucket"]): (int(r["cur"]["version"]), r["cur"]["attempt"]) for r in rows
-                    if r["cur"] is not None}
-        positions = [r["p"] for r in rows if r["p"] is not None]
-        written = any(r["has"] for r in rows)
-        return versions, (max(positions) if positions else None), written
-
-    def has_version(self, spark: SparkSession, version: int) -> bool:
-        return self._manifest_summary(spark, before=version)[2]
-
-    def current_versions(self, spark: SparkSession, before: int | None = None) -> dict[int, tuple[int, str]]:
-        """Current (version, attempt) of each bucket, considering versions
-        below ``before`` only."""
-        return self._manifest_summary(spark, before)[0]
-
-    def position(self, spark: SparkSession) -> int | None:
-        """Log position the table is current to."""
-        return self._manifest_summary(spark)[1]
-
-    def state(self, spark: SparkSession, before: int | None = None, only: set[int] | None = None,
-              versions: dict[int, tuple[int, str]] | None = None) -> DataFrame:
-        """State rows (live and deleted keys) of the chosen buckets."""
-        if versions is None:
-            versions = self.current_versions(spark, before)
-        paths = [f"{self._data(v, a)}/bucket={b}" for b, (v, a) in sorted(versions.items())
-                 if only is None or b in only]
-        if not paths:
-            return spark.createDataFrame([], self.state_schema())
-        return spark.read.schema(self.state_schema()).parquet(*paths)
-
-    def table(self, spark: SparkSession) -> DataFrame:
-        """The replica: one row per live key."""
-        s = self.state(spark)
-        return s.where(F.col("op") != "d").select(
-            *self.scope, *[F.col(f"after_{c.name}").alias(c.name) for c in self.spec.columns]
-        )
-
-    # Writing --------------------------------------------------------------
-    def _as_state(self, changes: DataFrame) -> DataFrame:
-        keyed = changes if all(k in changes.columns for k in key_names(self.spec)) else with_key(changes, self.spec)
-        return keyed.select(*self.keys, "op", "seq", *[f"after_{c.name}" for c in self.spec.columns])
-
-    def _write(self, state: DataFrame, version: int, position: int, buckets: list[int] | None = None) -> list[int]:
-        """Write the state rows as a new attempt at ``version``, then record,
-        in the manifest, the buckets that received rows.  When the caller
-        does not know them, they are read from the written file names (a
-        listing, not a scan)."""
-        spark = state.sparkSession
-        attempt = uuid.uuid4().hex
-        data = self._data(version, attempt)
-        (state.withColumn("bucket", self.bucket_of()).repartition("bucket")
-         .write.mode("errorifexists").partitionBy("bucket").parquet(data))
-        if buckets is None:
-            files = spark.read.schema(self.state_schema()).parquet(data).inputFiles()
-            buckets = sorted({int(m.group(1)) for f in files if (m := re.search(r"/bucket=(\d+)/", f))})
-        manifest = spark.createDataFrame([(b, version, position, attempt) for b in buckets], MANIFEST_SCHEMA)
-        manifest.coalesce(1).write.mode("errorifexists").parquet(self._manifest(version, attempt))
-        return buckets
-
-    def initialize(self, rows: DataFrame, position: int, version: int = 0,
-                   changes: DataFrame | None = None) -> None:
-        """Start the replica from a table export taken at ``position``; every
-        row counts as a snapshot read there.
-
-        With ``changes`` (all logged after ``position``) the first version
-        already includes them: every later change outranks the export's row
-        of its key, so the state is the export without the touched keys plus
-        the changes' winners, deletes included.  The export is only joined
-        against the touched keys (broadcast by adaptive execution when they
-        are few) and shuffled once, to place it in its buckets."""
-        state = rows.select(
-            *[F.col(s) for s in self.scope],
-            *[F.col(k).alias(f"key_{k}") for k in self.spec.key],
-            F.lit("r").alias("op"), F.lit(position).cast("bigint").alias("seq"),
-            *[F.col(c.name).alias(f"after_{c.name}") for c in self.spec.columns],
-        )
-        top = position
-        if changes is not None:
-            incoming = self._as_state(changes.where(F.col("seq") > F.lit(position)))
-            top = max(position, incoming.agg(F.max("seq")).first()[0] or position)
-            winners = self._winners(incoming)
-            touched = winners.select(*self.keys)
-            state = state.join(touched, self.keys, "left_anti").unionByName(winners)
-        self._write(state, version, top)
-
-    def _winners(self, state: DataFrame) -> DataFrame:
-        order = F.struct(F.col("seq"), op_rank().alias("rank"))
-        payload = F.struct("op", "seq", *[f"after_{c.name}" for c in self.spec.columns])
-        return state.groupBy(*self.keys).agg(F.max_by(payload, order).alias("w")).select(*self.keys, "w.*")
-
-    def merge(self, changes: DataFrame, version: int, position: int | None = None) -> list[int]:
-        """Replay ``changes`` onto the buckets they touch and write those
-        buckets as ``version``.  A version already recorded is not written
-        again.  Returns the buckets written."""
-        spark = changes.sparkSession
-        versions, prior, written = self._manifest_summary(spark, before=version)
-        if written:
-            return []
-        incoming = self._as_state(changes).withColumn("bucket", self.bucket_of()).persist()
-        touched_rows = incoming.groupBy("bucket").agg(F.max("seq").alias("top")).collect()
-        if not touched_rows:
-            incoming.unpersist()
-            return []
-        touched = sorted(int(r["bucket"]) for r in touched_rows)
-        top = max(int(r["top"]) for r in touched_rows)
-        base = self.state(spark, only=set(touched), versions=versions)
-        winners = self._winners(base.unionByName(incoming.drop("bucket")))
-        pos = max(int(position if position is not None else top), int(prior or 0))
-        self._write(winners, version, pos, touched)
-        incoming.unpersist()
-        return touched
+from tidemark.operators.changes import key_names
+from tidemark.operators.replay import apply_changes, latest_changes, merge_into
+from tidemark.sources.batches import append_batch, read_batches
+from tidemark.spec import ACTIVITY, TableSpec
+
+
+def change_schema(spec: TableSpec) -> T.StructType:
+    """Layout of a replica's stored changes."""
+    keys = [T.StructField(k, spec.column(k.removeprefix("key_")).dtype) for k in key_names(spec)]
+    images = [T.StructField(f"after_{c.name}", c.dtype) for c in spec.columns]
+    return T.StructType([*keys, T.StructField("op", T.StringType()), T.StructField("seq", T.LongType()), *images])
+
+
+def add_changes(changes: DataFrame, path: str, batch_id: int, after_seq: int, spec: TableSpec = ACTIVITY) -> None:
+    """Merge a batch into the replica at ``path``.  Changes at or below
+    ``after_seq`` are in the export already."""
+    newest = latest_changes(changes.where(F.col("seq") > F.lit(after_seq)), spec, scope=())
+    append_batch(newest.select(*change_schema(spec).names), path, batch_id)
+
+
+def stored_changes(spark: SparkSession, path: str, spec: TableSpec = ACTIVITY) -> DataFrame:
+    """The changes merged so far, with the ``batch`` that brought them."""
+    return read_batches(spark, path, change_schema(spec))
+
+
+def replica_table(export: DataFrame, path: str, after_seq: int, spec: TableSpec = ACTIVITY) -> DataFrame:
+    """The table as it stands: the export, taken at ``after_seq``, with all merged changes."""
+    later = stored_changes(export.sparkSession, path, spec).where(F.col("seq") > F.lit(after_seq))
+    return merge_into(export, later, spec)
+
+
+def replica_position(spark: SparkSession, path: str, after_seq: int, spec: TableSpec = ACTIVITY) -> int:
+    """The log position that the replica has reached."""
+    newest = stored_changes(spark, path, spec).agg(F.max("seq")).first()[0]
+    return max(after_seq, newest if newest is not None else after_seq)
+
+
+def replicas_by_scope(changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """One table per database and table name, from changes alone."""
+    return apply_changes(changes, spec, keep_scope=True)

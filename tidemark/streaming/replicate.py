@@ -1,25 +1,22 @@
-"""Replicas kept current from a change stream.
-
-Each micro-batch is merged into a bucketed replica store as version
-``batch_id + 1`` (version 0 is the starting export).  The store remembers
-deleted keys with their position, reads only versions below the batch's own,
-and rewrites only the buckets the batch touches, so a retried or replayed
-batch leaves the replica as it was, and an old insert delivered again after
-its delete never revives the row.  Progress lives in the query checkpoint;
-restarting with the same checkpoint resumes after the last committed batch.
+"""Replicas kept current from a change stream, and topics decoded as they arrive.
+
+Progress lives in each query's checkpoint: restarted with the same folders, a
+stream goes on after the last batch it finished, and a batch that runs again
+leaves the output as it was.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.changes import filter_captured, topic_parts
-from tidemark.operators.codec import parse_envelopes, split_parsed
+from tidemark.operators.codec import envelope_columns, parse_envelopes
 from tidemark.plans.topics import ROW
-from tidemark.sources.commits import CommittedFolders
-from tidemark.sources.replica import ReplicaStore
+from tidemark.session import read_if_written
+from tidemark.sources.replica import add_changes, replicas_by_scope
 from tidemark.sources.tables import as_feed
 from tidemark.spec import ACTIVITY, TOPIC_RECORD_SCHEMA, TableSpec, stored_feed_schema
 
@@ -41,89 +38,50 @@ def read_records_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return r.parquet(source)
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def run_stream(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start a stream; with ``available_now`` work through what is there and stop."""
+    writer = writer.option("checkpointLocation", checkpoint)
     q = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         q.awaitTermination()
     return q
 
 
-def replicate_feed(changes: DataFrame, store: ReplicaStore, checkpoint: str, after_seq: int | None = None,
+def replicate_feed(changes: DataFrame, path: str, checkpoint: str, after_seq: int, spec: TableSpec = ACTIVITY,
                    available_now: bool = True) -> StreamingQuery:
-    """Keep ``store`` current from a typed change stream; changes at or below
-    ``after_seq`` (already in the starting export) are ignored."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        b = batch if after_seq is None else batch.where(F.col("seq") > F.lit(after_seq))
-        store.merge(b, version=batch_id + 1)
-
-    w = changes.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return _run(w, available_now)
-
-
-def replicate_activity_stream(spark: SparkSession, source: str, export: DataFrame, cut: int, out_dir: str,
-                              checkpoint: str, buckets: int = 16, max_files_per_trigger: int | None = None,
-                              available_now: bool = True) -> ReplicaStore:
-    """Start a replica from ``export`` (taken at ``cut``) unless it exists,
-    then follow the stored feed at ``source``."""
-    store = ReplicaStore(out_dir, ACTIVITY, buckets)
-    if not store.current_versions(spark):
-        store.initialize(export, cut, version=0)
-    stream = read_feed_stream(spark, source, ACTIVITY, max_files_per_trigger)
-    replicate_feed(stream, store, checkpoint, after_seq=cut, available_now=available_now)
-    return store
-
-
-def replicate_topics_stream(spark: SparkSession, source: str, databases: str, tables: str, out_dir: str,
-                            checkpoint: str, buckets: int = 16, max_files_per_trigger: int | None = None,
-                            available_now: bool = True) -> ReplicaStore:
-    """Replicas of the captured tables from topic records read as a stream.
-    Each batch decodes its records once, commits the rejected ones to
-    ``out_dir/quarantine`` and merges the changes per (db, table, key)."""
-    store = ReplicaStore(f"{out_dir}/replica", ROW, buckets, scope=("db", "table"))
-    quarantine = CommittedFolders(f"{out_dir}/quarantine")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        _, db, table = topic_parts("topic")
-        parsed = parse_envelopes(filter_captured(batch, databases, tables, db=db, table=table), ROW).persist()
-        changes, rejected = split_parsed(parsed, ROW)
-        quarantine.write_once(rejected, batch_id)
-        store.merge(changes, version=batch_id + 1)
-        parsed.unpersist()
-
-    stream = read_records_stream(spark, source, max_files_per_trigger)
-    w = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    _run(w, available_now)
-    return store
-
-
-def decode_quarantine_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                             max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Decode topic records continuously: typed changes to
-    ``out_dir/changes`` and undecodable records, with their raw value and
-    reason, to ``out_dir/quarantine``; tombstones go to neither.  Each batch
-    is written once and committed, so a retried batch adds nothing."""
-
-    decoded = CommittedFolders(f"{out_dir}/changes")
-    quarantine = CommittedFolders(f"{out_dir}/quarantine")
-
-    def split(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_envelopes(batch, ROW).persist()
-        changes, rejected = split_parsed(parsed, ROW)
-        decoded.write_once(changes, batch_id)
-        quarantine.write_once(rejected, batch_id)
-        parsed.unpersist()
-
-    stream = read_records_stream(spark, source, max_files_per_trigger)
-    w = stream.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint)
-    return _run(w, available_now)
+    """Merge a change stream into the replica at ``path``, whose export was taken
+    at ``after_seq``; ``replica_table`` reads it."""
+    return run_stream(changes.writeStream.foreachBatch(lambda batch, n: add_changes(batch, path, n, after_seq, spec)), checkpoint, available_now)
+
+
+def decode_stream(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Decode topic records once, as they arrive, into ``out_dir``: typed changes
+    under ``status=ok``, undecodable records with their raw value and the reason
+    under ``status=quarantined``; tombstones go to neither."""
+    parsed = parse_envelopes(records, ROW).where("_status != 'tombstone'")
+    ok = F.col("_status") == "ok"
+    parsed = parsed.withColumns({"_env": F.when(ok, F.col("_env")), "value": F.when(~ok, F.col("value")), "reason": F.when(~ok, F.col("_status")),
+                                 "status": F.when(ok, "ok").otherwise("quarantined")})
+    rows = parsed.select("topic", "partition", "offset", "value", "reason", *envelope_columns(ROW), "status")
+    return run_stream(rows.writeStream.format("parquet").option("path", out_dir).partitionBy("status"), checkpoint, available_now)
 
 
 def read_decoded(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Status per record from the two sinks of ``decode_quarantine_stream``."""
-    ok = CommittedFolders(f"{out_dir}/changes").read(spark).select(
-        "topic", "partition", "offset", F.lit("ok").alias("status"), "op", "seq")
-    bad = CommittedFolders(f"{out_dir}/quarantine").read(spark).select(
-        "topic", "partition", "offset", F.lit("quarantined").alias("status"),
-        F.lit(None).cast("string").alias("op"), F.lit(None).cast("bigint").alias("seq"))
-    return ok.unionByName(bad)
+    """What ``decode_stream`` wrote, one row per record."""
+    none = spark.createDataFrame([], TOPIC_RECORD_SCHEMA)
+    first = ["topic", "partition", "offset", "value", "reason"]
+    schema = parse_envelopes(none, ROW).withColumn("reason", F.col("_status")).select(*first, *envelope_columns(ROW), F.col("_status").alias("status")).schema
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in schema])
+    rows = read_if_written(lambda: spark.read.schema(schema).parquet(out_dir))
+    return spark.createDataFrame([], schema) if rows is None else rows
+
+
+def replicate_topics(records: DataFrame, databases: str, tables: str, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the changes of the captured tables, decoded, for ``read_replicas``."""
+    _, db, table = topic_parts("topic")
+    return decode_stream(filter_captured(records, databases, tables, db=db, table=table), out_dir, checkpoint, available_now)
+
+
+def read_replicas(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current rows of every captured table."""
+    return replicas_by_scope(read_decoded(spark, out_dir).where("status = 'ok'"), ROW)

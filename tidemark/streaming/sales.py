@@ -1,8 +1,8 @@
 """Daily sales kept current from the change stream.
 
-A replica remembers the newest change of each row.  A micro-batch is merged into
-it, and the rows it touches are counted as they were before and as they are after:
-the difference corrects the totals, whatever order changes arrive in.
+A replica remembers the newest change of each row.  The rows that a micro-batch
+touches are counted as they were before and as they are after: the difference
+corrects the totals, whatever order changes arrive in.
 """
 
 from __future__ import annotations
@@ -12,53 +12,46 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import to_cents
 from tidemark.operators.changes import with_key
-from tidemark.sources.commits import CommittedFolders
-from tidemark.sources.replica import ReplicaStore
+from tidemark.operators.replay import latest_changes, merge_into
+from tidemark.operators.tables import within_keys
+from tidemark.sources.batches import append_batch, read_batches
+from tidemark.sources.replica import add_changes, stored_changes
 from tidemark.spec import ACTIVITY
+from tidemark.streaming.replicate import run_stream
 
 CORRECTIONS = "day date, product_id bigint, n_purchases bigint, revenue_cents bigint"
 
 
-def _sales(state: DataFrame, sign: int) -> DataFrame:
-    """Purchases and revenue per day and product of live rows, times ``sign``."""
-    bought = state.where((F.col("op") != "d") & (F.col("after_event_type") == "purchase"))
-    return bought.groupBy(F.col("after_timestamp").cast("date").alias("day"), F.col("after_product_id").alias("product_id")).agg(
-        (F.count(F.lit(1)) * sign).alias("n_purchases"), (F.sum(to_cents("after_product_price")) * sign).alias("revenue_cents"))
+def _sales(rows: DataFrame, sign: int) -> DataFrame:
+    """Purchases and revenue per day and product, times ``sign``."""
+    return rows.where(F.col("event_type") == "purchase").groupBy(F.col("timestamp").cast("date").alias("day"), "product_id").agg(
+        (F.count(F.lit(1)) * sign).alias("n_purchases"), (F.sum(to_cents("product_price")) * sign).alias("revenue_cents"))
 
 
 def _summed(corrections: DataFrame) -> DataFrame:
     return corrections.groupBy("day", "product_id").agg(F.sum("n_purchases").alias("n_purchases"), F.sum("revenue_cents").alias("revenue_cents"))
 
 
-def daily_sales_stream(changes: DataFrame, export: DataFrame, cut: int, out_dir: str, checkpoint: str, buckets: int = 16,
-                       available_now: bool = True):
-    """Start the totals from ``export`` (taken at ``cut``) unless they exist, then
-    follow the change stream.  Each micro-batch stores its corrections once, so a
-    retried one leaves the totals as they are."""
-    spark = changes.sparkSession
-    store, totals = ReplicaStore(f"{out_dir}/replica", ACTIVITY, buckets), CommittedFolders(f"{out_dir}/totals")
-    if not store.current_versions(spark):
-        store.initialize(export, cut, version=0)
-    totals.write_once(_sales(store.state(spark, before=1), 1), 0)
+def daily_sales_stream(changes: DataFrame, export: DataFrame, cut: int, out_dir: str, checkpoint: str, available_now: bool = True):
+    """Start the totals from ``export`` (taken at ``cut``), then follow the change
+    stream.  Each micro-batch stores its corrections once."""
+    spark, totals, replica = changes.sparkSession, f"{out_dir}/totals", f"{out_dir}/changes"
+    if read_batches(spark, totals, CORRECTIONS).where("batch >= 0").isEmpty():
+        append_batch(_sales(export, 1), totals, -1)
 
     def correct(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if totals.is_committed(spark, version):
-            return
-        later = with_key(batch.where(F.col("seq") > F.lit(cut)), ACTIVITY)
-        touched = set(store.merge(later, version)) or None  # a retried merge names none, so all are read
-        keys = later.select("key_id").distinct()
-        was, now = (store.state(spark, before=v, only=touched).join(keys, "key_id", "left_semi") for v in (version, version + 1))
-        totals.write_once(_summed(_sales(was, -1).unionByName(_sales(now, 1))), version)
+        later = latest_changes(with_key(batch.where(F.col("seq") > F.lit(cut)), ACTIVITY), ACTIVITY, scope=()).persist()
+        keys = later.select("key_id")
+        before = stored_changes(spark, replica).where(F.col("batch") < batch_id).drop("batch").join(keys, "key_id", "left_semi")
+        exported = within_keys(export, keys.withColumnRenamed("key_id", "id"), ACTIVITY).join(keys, export["id"] == keys["key_id"], "left_semi")
+        was, now = merge_into(exported, before, ACTIVITY), merge_into(exported, before.unionByName(later), ACTIVITY)
+        append_batch(_summed(_sales(was, -1).unionByName(_sales(now, 1))), totals, batch_id)
+        add_changes(later, replica, batch_id, cut)
+        later.unpersist()
 
-    w = changes.writeStream.foreachBatch(correct).option("checkpointLocation", checkpoint)
-    q = (w.trigger(availableNow=True) if available_now else w).start()
-    if available_now:
-        q.awaitTermination()
-    return q
+    return run_stream(changes.writeStream.foreachBatch(correct), checkpoint, available_now)
 
 
 def read_daily_sales(spark: SparkSession, out_dir: str) -> DataFrame:
     """The corrected totals: days and products with a purchase left."""
-    schema = spark.createDataFrame([], CORRECTIONS).schema
-    return _summed(CommittedFolders(f"{out_dir}/totals").read(spark, schema)).where("n_purchases > 0")
+    return _summed(read_batches(spark, f"{out_dir}/totals", CORRECTIONS)).where("n_purchases > 0")

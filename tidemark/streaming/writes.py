@@ -1,110 +1,44 @@
 """The write job run continuously.
 
-Raw requests stream in (in arrival order); each micro-batch is validated,
-enriched from the static catalog, numbered after the highest id written so
-far and appended to the activity table.  The table is a set of loads: the
-starting export is load 0 and micro-batch ``b`` is load ``b + 1``.  Each load
-is written once and committed (see ``sources/commits.py``), so a retried
-batch never appends twice and nothing is deleted.  A one-row progress ledger
-per load records the highest id it wrote; numbering a batch reads only the
-ledger rows of earlier loads, never the table.  Rejected requests are
-committed per load to the quarantine with column and reason.
+Raw requests stream in; each micro-batch is validated, enriched from the catalog,
+numbered after the highest id so far and appended beside the exported table.
+Rejected requests go to the quarantine with column and reason.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.plans.writes import number_accepted, validate_requests
-from tidemark.sources.commits import CommittedFolders
+from tidemark.sources.batches import append_batch, read_batches
 from tidemark.spec import ACTIVITY, INCOMING_SCHEMA
+from tidemark.streaming.replicate import run_stream
 
-LEDGER_SCHEMA = T.StructType([T.StructField("load_id", T.LongType()), T.StructField("max_id", T.LongType())])
 
+def read_appended(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The rows appended so far, with the ``batch`` that brought them."""
+    return read_batches(spark, table_dir, ACTIVITY.schema)
 
-def _loads(table_dir: str) -> CommittedFolders:
-    return CommittedFolders(f"{table_dir}/loads")
 
-
-def _ledger(table_dir: str) -> CommittedFolders:
-    return CommittedFolders(f"{table_dir}/progress")
-
-
-def _record_progress(spark: SparkSession, table_dir: str, load_id: int, floor: int,
-                     known: int | None = None, ledger: CommittedFolders | None = None) -> int:
-    """Commit the highest id of a committed load to the ledger (once) and
-    return it.  ``known`` is that id when the caller has just written the
-    load; otherwise it is read from the committed load."""
-    ledger = ledger or _ledger(table_dir)
-    if ledger.is_committed(spark, load_id):
-        return highest_id_before(spark, table_dir, load_id + 1)
-    top = known
-    if top is None:
-        attempt = _loads(table_dir).committed(spark)[load_id]
-        load = _loads(table_dir).read(spark, ACTIVITY.schema, batches={load_id: attempt})
-        top = load.agg(F.max("id")).first()[0]
-    top = int(top if top is not None else floor)
-    ledger.write(spark.createDataFrame([(load_id, top)], LEDGER_SCHEMA), load_id)
-    return top
-
-
-def start_table(spark: SparkSession, export: DataFrame, table_dir: str) -> None:
-    """Load the export as load 0 of the activity table."""
-    _loads(table_dir).write_once(export.select(*ACTIVITY.names), 0)
-    _record_progress(spark, table_dir, 0, 0)
-
-
-def start_after(spark: SparkSession, highest_id: int, table_dir: str) -> None:
-    """Begin the appended loads of a table that is kept elsewhere and whose
-    highest id is ``highest_id``."""
-    _record_progress(spark, table_dir, 0, highest_id, highest_id)
-
-
-def highest_id_before(spark: SparkSession, table_dir: str, load_id: int) -> int:
-    led = _ledger(table_dir).read(spark, LEDGER_SCHEMA)
-    r = led.where(F.col("load_id") < load_id).agg(F.max("max_id")).first()[0]
-    return int(r or 0)
-
-
-def read_activity_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The activity table: every committed load."""
-    return _loads(table_dir).read(spark, ACTIVITY.schema).select(*ACTIVITY.names)
-
-
-def write_stream(spark: SparkSession, source: str, products: DataFrame, table_dir: str, quarantine_dir: str,
+def write_stream(spark: SparkSession, source: str, products: DataFrame, after_id: int, table_dir: str, quarantine_dir: str,
                  checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Run the write job over request files at ``source``."""
+    """Run the write job over request files at ``source``.  Ids follow
+    ``after_id``, the highest of the table when the stream first started."""
     reader = spark.readStream.schema(INCOMING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    requests = reader.parquet(source)
-    catalog = products.persist()
-    loads = _loads(table_dir)
-    ledger = _ledger(table_dir)
-    quarantine = CommittedFolders(quarantine_dir)
-    last = {}  # highest id after each load this run wrote or read
+    last = {}  # highest id after each batch of this run; a restart reads it once from the table
+
+    def highest(rows: DataFrame, otherwise: int) -> int:
+        top = rows.agg(F.max("id")).first()[0]
+        return otherwise if top is None else top
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        load_id = batch_id + 1
-        top = last[load_id - 1] if load_id - 1 in last else highest_id_before(spark, table_dir, load_id)
-        valid, rejected = validate_requests(batch, catalog)
-        known = None
-        if not loads.is_committed(spark, load_id):
-            accepted = number_accepted(valid, top)
-            attempt = loads.write_data(accepted, load_id)
-            written = spark.read.schema(ACTIVITY.schema).parquet(loads.path(load_id, attempt))
-            stats = written.agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-            if stats["n"] and (stats["lo"] != top + 1 or stats["hi"] != top + stats["n"]):
-                raise ValueError(f"load {load_id}: ids {stats['lo']}..{stats['hi']} do not follow {top}")
-            loads.commit(spark, load_id, attempt)
-            known = stats["hi"] if stats["n"] else top
-        quarantine.write_once(rejected, load_id)
-        last[load_id] = _record_progress(spark, table_dir, load_id, top, known, ledger)
+        top = last[batch_id - 1] if batch_id - 1 in last else highest(read_appended(spark, table_dir).where(F.col("batch") < batch_id), after_id)
+        valid, rejected = validate_requests(batch, products)
+        append_batch(number_accepted(valid, top), table_dir, batch_id)
+        append_batch(rejected, quarantine_dir, batch_id)
+        last[batch_id] = highest(read_appended(spark, table_dir).where(F.col("batch") == batch_id), top)
 
-    w = requests.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
-    q = (w.trigger(availableNow=True) if available_now else w).start()
-    if available_now:
-        q.awaitTermination()
-    return q
+    return run_stream(reader.parquet(source).writeStream.foreachBatch(load), checkpoint, available_now)
