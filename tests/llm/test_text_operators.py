@@ -218,6 +218,62 @@ def test_leaks_are_found_in_any_order(spark):
     assert decontamination.find_leaks(docs(spark, texts), bench.limit(0)).count() == 0
 
 
+def _plain_tiles(item, text, least):
+    """The longest match of unmarked words, the first of equals, again and again."""
+    used_i, used_t, out = set(), set(), []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(text)):
+                n = 0
+                while i + n < len(item) and j + n < len(text) and item[i + n] == text[j + n] and i + n not in used_i and j + n not in used_t:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < least:
+            return out
+        used_i.update(range(i, i + n)), used_t.update(range(j, j + n))
+        out.append((i, j, n))
+
+
+def test_tiles_equal_brute_force():
+    rng = random.Random(9)
+    for _ in range(60):
+        item, text = (np.array([rng.randrange(rng.choice([1, 2, 6])) for _ in range(rng.randrange(22))], np.uint64) for _ in range(2))
+        assert decontamination.tiles(item, text, 3) == _plain_tiles(item.tolist(), text.tolist(), 3)
+    same = np.ones(30_000, np.uint64)
+    assert decontamination.tiles(same[:2_000], same) == [(0, 0, 2_000)]
+
+
+def test_short_items_leave_longer_texts_alone(spark):
+    bench = spark.createDataFrame([(1, "yes"), (2, "in the morning")], "item_id bigint, text string")
+    texts = [(1, "Yes"), (2, "she said yes in the morning and left the house"), (3, "in the morning .")]
+    assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs(spark, texts), bench).collect()} == {(1, 1), (3, 2)}
+
+
+def test_line_dedup_takes_any_column_name_and_very_long_lines(spark, scratch):
+    long = "same " * 50_000
+    rows = [(1, f"{long}end", 1, 2, 3), (2, f"{long}same end", 4, 5, 6), (3, "a b c d e f", 7, 8, 9), (4, "a b c d e f", 1, 1, 1)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, marks int, _of int, id int").withColumnRenamed("_of", "a.b")
+    got = line_dedup.drop_repeated_lines(table, scratch + "/n")
+    assert got.columns == ["doc_id", "text", "marks", "a.b", "id", "n_dropped_lines"]
+    assert sorted((r[0], len(r[1]), *r[2:]) for r in got.collect()) == [(1, 250_003, 1, 2, 3, 0), (2, 0, 4, 5, 6, 1), (3, 11, 7, 8, 9, 0), (4, 0, 1, 1, 1, 1)]
+
+
+def test_long_near_copies_are_compared_in_small_blocks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP_SHINGLES", 20_000)
+    rng = random.Random(2)
+    base = [str(rng.randrange(10**6)) for _ in range(4_000)]
+    rows = []
+    for i in range(30):
+        v = list(base)
+        for k in rng.sample(range(4_000), 20):
+            v[k] = "z"
+        rows.append((i, " ".join(v)))
+    got = near_duplicates.group_near_duplicates(docs(spark, rows + [(90, "alone here")]), scratch + "/long").collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {**{i: 0 for i, _ in rows}, 90: 90}
+
+
 def test_empty_tables(spark, scratch):
     none = docs(spark, [])
     assert personal_data.find_personal_data(none).count() == 0

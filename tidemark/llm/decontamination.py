@@ -2,8 +2,8 @@
 
 Greedy string tiling: runs of words that a document shares with a benchmark item
 are marked longest first, never twice; the share of the item they cover decides.
-Seeds (short runs of words) pick the pairs to compare; longer matches are found
-by Karp-Rabin hashes over ever shorter lengths.
+Seeds (short runs of words) pick the pairs to compare; the longest match that is
+left is found each time by Karp-Rabin hashes of all runs of a length.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from tidemark.sources.tables import table_path
 
 #: Words of the shortest tile; shorter items must occur whole.
 LEAST_TILE = 5
+#: Items of fewer words ("yes", "in the morning") may stand in any text by chance:
+#: they also have to make up the same share of the document.
+LEAST_ITEM = 8
 #: Share of an item's words that a document must hold.
 LEAST_COVER = 0.6
 #: Benchmark words that one pass over the documents compares; more take more passes.
@@ -29,40 +32,57 @@ WORDS_AT_ONCE = 2_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+_UNBASE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+
+
+class Runs:
+    """Karp-Rabin hashes of a text's runs of words, of any length, each from two sums."""
+
+    def __init__(self, ids: np.ndarray):
+        self.ids, n = ids, len(ids)
+        power = lambda base: np.cumprod(np.full(n, base, np.uint64)) if n else np.zeros(0, np.uint64)
+        self.sums, self.shift = np.append(np.uint64(0), np.cumsum(ids * power(_BASE), dtype=np.uint64)), power(_UNBASE)
+        self.free = np.ones(n, bool)
+
+    def hashes(self, width: int) -> np.ndarray:
+        """The hash of each run of ``width`` words."""
+        return mix((self.sums[width:] - self.sums[:-width]) * self.shift[: len(self.ids) - width + 1]) if 0 < width <= len(self.ids) else self.ids[:0]
+
+    def left(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and hashes of the runs that no tile touches yet."""
+        used = np.append(0, np.cumsum(~self.free))
+        places = np.flatnonzero(used[width:] == used[:-width]) if width <= len(self.ids) else np.zeros(0, np.int64)
+        return places, self.hashes(width)[places]
+
+
 def run_hashes(ids: np.ndarray, width: int) -> np.ndarray:
-    """The Karp-Rabin hash of each run of ``width`` words."""
-    if len(ids) < width:
-        return ids[:0]
-    h = np.zeros(len(ids) - width + 1, np.uint64)
-    for k in range(width):
-        h = h * _BASE + ids[k : k + len(h)]
-    return mix(h)
+    """The hash of each run of ``width`` words."""
+    return Runs(ids).hashes(width)
 
 
 def tiles(item: np.ndarray, text: np.ndarray, least: int = LEAST_TILE) -> list[tuple[int, int, int]]:
     """(place in item, place in text, length) of greedy, non-overlapping matches
-    of at least ``least`` words, longest first."""
-    places = defaultdict(list)
-    for j, h in enumerate(run_hashes(text, least).tolist()):
-        places[h].append(j)
-    seeds = [(i, j) for i, h in enumerate(run_hashes(item, least).tolist()) for j in places.get(h, ())]
-    free_item, free_text, found = np.ones(len(item), bool), np.ones(len(text), bool), []
-    length = len(item)
-    while seeds and length >= least:
-        best, kept = 0, []
-        for i, j in seeds:
-            if not (free_item[i] and free_text[j]):
-                continue
-            n = 0
-            while i + n < len(item) and j + n < len(text) and free_item[i + n] and free_text[j + n] and item[i + n] == text[j + n]:
-                n += 1
-            if n >= length:
-                free_item[i : i + n] = free_text[j : j + n] = False
-                found.append((i, j, n))
-            elif n >= least:
-                best = max(best, n)
-                kept.append((i, j))
-        seeds, length = kept, best
+    of at least ``least`` words, longest first, then by place."""
+    a, b, found, most = Runs(item), Runs(text), [], min(len(item), len(text))
+    shared = lambda n: len(np.intersect1d(a.left(n)[1], b.left(n)[1])) > 0
+    while most >= least and shared(least):
+        low, high = least, most  # a shared run of some length holds one of every shorter length
+        while low < high:
+            middle = (low + high + 1) // 2
+            low, high = (middle, high) if shared(middle) else (low, middle - 1)
+        most = low
+        places, (at, hashes) = defaultdict(list), b.left(most)
+        for j in np.flatnonzero(np.isin(hashes, a.left(most)[1]))[::-1].tolist():
+            places[int(hashes[j])].append(int(at[j]))
+        marked = len(found)
+        for i, h in zip(*(x.tolist() for x in a.left(most))):
+            while (there := places.get(h)) and a.free[i : i + most].all():
+                j = there.pop()  # places in use stay in use, so each is looked at once
+                if b.free[j : j + most].all() and (item[i : i + most] == text[j : j + most]).all():
+                    a.free[i : i + most] = b.free[j : j + most] = False
+                    found.append((i, j, most))
+        if len(found) == marked:  # only hashes were equal
+            most -= 1
     return found
 
 
@@ -94,6 +114,8 @@ class Items:
         found = []
         for k in sorted(near):
             name, item = self.items[k]
+            if len(item) < LEAST_ITEM and len(item) < cover * len(ids):
+                continue
             matches = tiles(item, ids, min(least, len(item)))
             if (share := sum(n for *_, n in matches) / len(item)) >= cover:
                 found.append((name, share, len(matches)))
@@ -117,6 +139,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: int = LEAST_TILE, c
                text_col: str = "text", item_col: str = "item_id", words_at_once: int = WORDS_AT_ONCE) -> DataFrame:
     """One row per document and benchmark item that it holds: ids, ``coverage``, ``n_tiles``.
 
+    Items below ``LEAST_ITEM`` words count only in documents that hold little else.
     Null and empty texts on either side match nothing; repeated rows are compared
     each for itself; without items or documents the result is empty.  A large
     benchmark is compared block by block, one pass over the documents each.

@@ -59,12 +59,14 @@ def _sums(seed: int, ordered: bool) -> tuple[Column, Column]:
 
 def _variants(lines: DataFrame) -> DataFrame:
     """One row per line and word that it could lose: ``rest`` stands for the other
-    words in any order, ``fixed`` for the other words each at its place."""
+    words in any order, ``fixed`` for the other words each at its place.  Of equal
+    words in a row, losing any leaves the same line; only the first has a ``rest``."""
     sums = [_sums(seed, seed > 2) for seed in (1, 2, 3, 4)]
-    each = lines.select("place", "words", *[total.alias(f"s{i}") for i, (total, _) in enumerate(sums)]).select(
-        "place", *[f"s{i}" for i in range(4)], F.posexplode("words").alias("at", "word"))
+    marked = F.transform("words", lambda w, at: F.struct(w.alias("word"), F.get("words", at - 1).eqNullSafe(w).alias("again")))
+    each = lines.select("place", marked.alias("words"), *[total.alias(f"s{i}") for i, (total, _) in enumerate(sums)]).select(
+        "place", *[f"s{i}" for i in range(4)], F.posexplode("words").alias("at", "w")).select("*", "w.*")
     less = [F.col(f"s{i}") - part for i, (_, part) in enumerate(sums)]
-    return each.select("place", "at", F.xxhash64(*less[:2]).alias("rest"), F.xxhash64("at", *less[2:]).alias("fixed"))
+    return each.select("place", "at", F.when(~F.col("again"), F.xxhash64(*less[:2])).alias("rest"), F.xxhash64("at", *less[2:]).alias("fixed"))
 
 
 def _near_copies(lines: DataFrame) -> DataFrame:
@@ -99,7 +101,7 @@ def drop_repeated_lines(docs: DataFrame, folder: str, id_col: str = "doc_id", te
     """The documents with all their columns, less each line that an earlier line
     repeats; ``n_dropped_lines`` counts them.
 
-    Earlier means a smaller id, then a place further up; ids are whole numbers and
+    A column of that name is replaced.  Earlier means a smaller id, then a place further up; ids are whole numbers and
     a null id comes first.  Rows that share an id count as one document, so their
     equal lines at equal places all stay.  A line is also dropped if the earlier
     one is itself dropped for a third.  Null and empty texts stay as they are.
@@ -121,13 +123,15 @@ def drop_repeated_lines(docs: DataFrame, folder: str, id_col: str = "doc_id", te
     found = distinct.select("key", "n", F.col("place").alias("first")).join(copies.withColumnRenamed("place", "first"), "first", "left").where("n > 1 or is_copy")
     found = small(found.select("key", "first", F.coalesce("is_copy", F.lit(False)).alias("is_copy")).checkpoint())
     dropped = lines.select("id", "mark", "key", "place").join(found, "key").where("is_copy or place > first").groupBy("id").agg(F.collect_set("mark").alias("marks"))
-    marks = dropped.select(F.col("id").alias("_of"), F.col("marks").alias("_marks"))
-    every = F.split(text_col, "\n")
-    kept = F.filter(F.transform(every, lambda line, at: F.struct(line.alias("line"), F.array_contains("_marks", F.xxhash64(at, line)).alias("drop"))), lambda x: ~x["drop"])
-    joined = docs.join(marks, docs[id_col].cast("bigint").eqNullSafe(marks["_of"]), "left")
-    text = F.when(F.col("_marks").isNull(), F.col(text_col)).otherwise(F.array_join(F.transform(kept, lambda x: x["line"]), "\n"))
-    n = F.when(F.col("_marks").isNull(), 0).otherwise(F.size(every) - F.size(kept)).cast("bigint")
-    return joined.withColumns({"n_dropped_lines": n, text_col: text}).drop("_of", "_marks")
+    # The documents' columns travel in one struct, so none of their names can clash with those used here.
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).cast("bigint").alias("of"), F.col(text_col).alias("text"))
+    joined = packed.join(dropped, packed["of"].eqNullSafe(dropped["id"]), "left")
+    every, whole = F.split("text", "\n"), F.col("marks").isNull()
+    kept = F.filter(F.transform(every, lambda line, at: F.struct(line.alias("line"), F.array_contains("marks", F.xxhash64(at, line)).alias("drop"))), lambda x: ~x["drop"])
+    text = F.when(whole, F.col("text")).otherwise(F.array_join(F.transform(kept, lambda x: x["line"]), "\n"))
+    n = F.when(whole, 0).otherwise(F.size(every) - F.size(kept)).cast("bigint")
+    left = joined.select("row", text.alias("left"), n.alias("n"))
+    return left.select(*[F.col("left" if c == text_col else f"row.`{c}`").alias(c) for c in docs.columns if c != "n_dropped_lines"], F.col("n").alias("n_dropped_lines"))
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

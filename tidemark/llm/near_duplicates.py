@@ -27,9 +27,10 @@ from tidemark.sources.tables import table_path
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 24, 6
 SLOTS = BANDS * BAND_ROWS
-#: Documents that are compared with each other at once; larger groups are dealt
-#: into blocks that share HUBS of their documents, ROUNDS times anew.
-GROUP_DOCUMENTS, HUBS, ROUNDS = 1_000, 64, 2
+#: Documents, and shingles of theirs, that are compared with each other at once;
+#: larger groups are dealt into blocks that share up to HUBS of their documents,
+#: ROUNDS times anew.
+GROUP_DOCUMENTS, GROUP_SHINGLES, HUBS, ROUNDS = 1_000, 1_000_000, 64, 2
 #: Documents of a large group, about, in which shingles are counted, and the most
 #: frequent shingles whose counts are kept.  They only set the order of shingles.
 COUNTED_DOCUMENTS, COMMON_SHINGLES = 4_000, 200_000
@@ -226,16 +227,18 @@ def group_near_duplicates(docs: DataFrame, folder: str, least: float = 0.85, id_
 
     rows.mapInArrow(sign, f"id {kind}, n bigint, node binary, bands array<bigint>").write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
-    classes = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.any_value("bands").alias("bands"))
+    classes = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.any_value("n").alias("n"), F.any_value("bands").alias("bands"))
     entries = classes.select("node", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub != other").select("band", "hub")
     near = connected(entries.join(buckets, "band").select(F.col("node").alias("a"), F.col("hub").alias("b")))
 
-    roots = near.groupBy("root").agg((F.count("*") + 1).alias("size"))
-    members = near.unionAll(roots.select(F.col("root").alias("node"), "root")).join(roots, "root").join(classes.select("node", "id"), "node")
-    hubs = F.lit(float(HUBS)) / F.col("size")
+    members = near.unionAll(near.select(F.col("root").alias("node"), "root").distinct()).join(classes.select("node", "id", "n"), "node")
+    sizes = members.groupBy("root").agg(F.count("*").alias("size"), F.sum("n").alias("shingles"))
+    blocks = F.ceil(F.greatest(F.col("size") / GROUP_DOCUMENTS, F.col("shingles") / GROUP_SHINGLES)).cast("int")
+    members = members.join(sizes.withColumn("blocks", blocks), "root").checkpoint()
+    blocks = F.col("blocks")
+    hubs = F.least(F.lit(float(HUBS)), F.col("size") / blocks / 4) / F.col("size")  # at most a quarter as many again in each block
     chance = lambda *c: F.pmod(F.xxhash64(*c), F.lit(1_000_000)) / 1_000_000
-    blocks = F.ceil(F.col("size") / GROUP_DOCUMENTS).cast("int")
     dealt = members.withColumn("round", F.explode(F.when(blocks > 1, F.sequence(F.lit(1), F.lit(ROUNDS))).otherwise(F.array(F.lit(0))))).withColumn(
         "block", F.explode(F.when((blocks > 1) & (chance("round", "node") < hubs), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("node", "round"), blocks).cast("int")))))
     dealt = dealt.groupBy("node", "id").agg(F.collect_list(F.xxhash64("root", "round", "block")).alias("groups"))
@@ -256,10 +259,10 @@ def group_near_duplicates(docs: DataFrame, folder: str, least: float = 0.85, id_
         return pd.DataFrame(found, columns=["a", "b"])
 
     sets = rows.join(dealt, "id").select("text", "node", "groups").mapInArrow(take_sets, "group bigint, node binary, shingles binary")
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), near.count() // 2_000)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (members.agg(F.sum("n")).first()[0] or 0) // GROUP_SHINGLES)
     links = sets.groupBy(F.pmod("group", F.lit(parts)).alias("part")).applyInPandas(confirm, "a binary, b binary")
     roots = connected(links)
-    crowded = members.where(F.col("size") > GROUP_DOCUMENTS).select("node", "id", "size").join(roots, "node", "left").select(
+    crowded = members.where("blocks > 1").select("node", "id", "size").join(roots, "node", "left").select(
         "node", "id", "size", F.coalesce("root", "node").alias("part")).checkpoint()
     if not crowded.isEmpty():
         more = links_between(rows, crowded, least, folder)

@@ -9,8 +9,8 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-#: Entries a worker keeps per cache; later words are computed again each time.
-CACHE_LIMIT = 1_000_000
+#: Entries a worker keeps per cache (some 15 MB); later words are computed again each time.
+CACHE_LIMIT = 100_000
 
 
 def words(text: str | None) -> list[bytes]:
