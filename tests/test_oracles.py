@@ -4,7 +4,7 @@ at sf0.01, with the Spark session in a zone that has a daylight-saving gap."""
 import pytest
 
 from oracle import compare, data_dir, duck
-from tidemark.plans import activity, capture, feeds, replicas, runs, streams, topics, writes
+from tidemark.plans import activity, capture, feeds, repairs, replicas, runs, streams, topics, writes
 from tidemark.plans.oracles import oracle_queries
 
 JOBS = {
@@ -73,6 +73,10 @@ JOBS = {
     "schema_conformance_check": topics.schema_conformance_check,
     "replica_vs_export_drift": topics.replica_vs_export_drift,
     "doubtful_replica_rows": topics.doubtful_replica_rows,
+    "repair_replicas_from_export": repairs.repair_replicas_from_export,
+    "erase_users_from_topics": repairs.erase_users_from_topics,
+    "roll_back_changes_between": repairs.roll_back_changes_between,
+    "restated_daily_sales": repairs.restated_daily_sales,
     "daily_capture_runs": runs.daily_capture_runs,
     "capture_gap_report": feeds.capture_gap_report,
     "replicate_activity_stream": streams.replicate_activity_stream,
@@ -107,7 +111,8 @@ def test_every_statement_has_a_job():
 @pytest.mark.parametrize("name", ["flagship_event_type_summary", "split_violations", "decode_records",
                                   "replicate_topics_batch", "user_sessions", "incoming_duplicate_requests",
                                   "streaming_changes_per_window", "daily_sales_stream",
-                                  "replica_vs_export_drift", "doubtful_replica_rows", "capture_gap_report", "open_cart_items", "weekly_retention_cohorts"])
+                                  "replica_vs_export_drift", "doubtful_replica_rows", "capture_gap_report", "open_cart_items", "weekly_retention_cohorts",
+                                  "repair_replicas_from_export", "erase_users_from_topics", "roll_back_changes_between", "restated_daily_sales"])
 def test_odd_rows(spark, name):
     """The copy of the tables with nulls, repeated rows and repeated keys."""
     ok, msg = compare(JOBS[name](spark, data_dir("odd")), duck(data_dir("odd")), SQL[name])
