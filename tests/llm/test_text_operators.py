@@ -2,8 +2,11 @@
 round trips and known answers.  Names, numbers and insults are invented."""
 
 import hashlib
+import math
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -185,6 +188,62 @@ def test_language_model_prefers_what_it_has_seen(spark, scratch):
     assert {r["train_tokens"] for r in got.values()} == {sum(len((t or "").split()) + 1 for i, t in texts if i is None or i % 5 != 1)}
 
 
+def test_language_model_scores_equal_texts_equal(spark, scratch, monkeypatch):
+    rng = random.Random(6)
+    texts = [(i, prose(rng, 300)) for i in range(30)]
+    texts += [(100 + i, texts[i % 3][1]) for i in range(12)] + [(200, None), (201, "")]
+    trains = F.col("doc_id") % 5 != 1
+    table, runs = docs(spark, texts), []
+    for n, block in ((1, 4_000_000), (4, 700)):
+        monkeypatch.setattr(language_model, "BLOCK_WORDS", block)
+        runs.append({r["doc_id"]: r["score"] for r in language_model.score_texts(table.repartition(n), trains, f"{scratch}/{n}").collect()})
+    assert runs[0] == runs[1] and len(runs[0]) == len(texts)
+    for i, t in texts:
+        assert runs[0][i] == runs[0][next(j for j, other in texts if (other or "") == (t or ""))]
+
+
+def test_language_model_base_equals_brute_force(spark, scratch):
+    rng = random.Random(7)
+    texts = [(i, rng.choice(["", "Ka  lo\tÉ É", "KA ka", "x\x0by"]) + " " + prose(rng, 9)) for i in range(40)] + [(50, None)]
+    tokens = {i: ["".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in w) for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")] + [None] for i, t in texts}
+    count = Counter(w for i, ws in tokens.items() if i % 5 != 1 for w in ws)
+    n, size = sum(count.values()), len(count)
+    for r in language_model.score_texts(docs(spark, texts), F.col("doc_id") % 5 != 1, scratch + "/b").collect():
+        ws = tokens[r["doc_id"]]
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(ws), sum(w in count for w in ws), n)
+        assert math.isclose(r["base_score"], sum(math.log10((count[w] + 0.5) / (n + 0.5 * (size + 1))) for w in ws), rel_tol=1e-12)
+
+
+def _plain_runs(scored, gap):
+    """The best run of a stretch, then those of what is left and right of it."""
+    if not scored:
+        return []
+    runs = []
+    for a in range(len(scored)):
+        total = 0.0
+        for b in range(a, len(scored)):
+            total += scored[b][1] - (gap * (scored[b][0] - scored[b - 1][0] - 1) if b > a else 0)
+            runs.append((total, -(b - a), a, b))
+    total, _, a, b = max(runs)
+    return _plain_runs(scored[:a], gap) + [(scored[a][0], scored[b][0], total)] + _plain_runs(scored[b + 1:], gap)
+
+
+def test_maximal_runs_equal_brute_force():
+    rng = random.Random(3)
+    for _ in range(300):
+        scored = [(p, rng.randint(1, 40) + rng.random()) for p in sorted(rng.sample(range(60), rng.randint(0, 12)))]
+        got, want = toxicity.maximal_runs(scored, 3.7), _plain_runs(scored, 3.7)
+        assert [r[:2] for r in got] == [r[:2] for r in want] and np.allclose([r[2] for r in got], [r[2] for r in want])
+
+
+def test_labels_of_one_kind_find_nothing_toxic(spark):
+    table = docs(spark, [(1, "grobnik you fleezer"), (2, None), (3, "")])
+    for labels in ([], [("grobnik", 1)] * 9, [("fine", 0)] * 9):
+        model = toxicity.fit_toxicity(spark.createDataFrame(labels, "text string, label int"))
+        assert {(r["score"], len(r["passages"])) for r in toxicity.score_toxicity(table, model).collect()} == {(0.0, 0)}
+    assert toxicity.score_toxicity(docs(spark, []), model).count() == 0
+
+
 def test_toxic_runs_and_scores(spark):
     assert toxicity.maximal_runs([(0, 3.0), (2, 3.0), (90, 2.0)]) == [(0, 2, 5.5), (90, 90, 2.0)]
     rng = random.Random(4)
@@ -194,6 +253,10 @@ def test_toxic_runs_and_scores(spark):
     table = docs(spark, [(1, prose(rng, 300) + " Grobnik, " + prose(rng, 30)), (2, prose(rng, 300)), (3, None), (4, "")])
     score = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(table, model).collect()}
     assert score[1] > 0.5 > max(score[2], score[3], score[4])
+    text = "Öde: " + prose(rng, 50) + " (GROBNIK fleezer!) " + prose(rng, 50) + " snorkwit grobnik"
+    found = toxicity.score_toxicity(docs(spark, [(1, text)]), model).first()["passages"]
+    assert [text[p["start"]:p["end"]] for p in found] == ["GROBNIK fleezer", "snorkwit grobnik"]
+    assert all(0 < p["by_chance"] <= toxicity.MOST_BY_CHANCE for p in found)
     assert toxicity.fit_toxicity(spark.createDataFrame([], "text string, label int")).weights == {}
 
 

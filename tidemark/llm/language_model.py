@@ -19,12 +19,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.labels import in_fold
-from tidemark.llm.words import word_ids, words
+from tidemark.llm.words import mix, word_ids, words
 from tidemark.session import run_dir
 from tidemark.sources.tables import table_path
 
@@ -54,7 +55,8 @@ def _to_blocks(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Re
             if trained:
                 tokens[w] += times
                 documents[w] += 1
-            out.append((n, -1, i, trained, np.diff(w, prepend=0).astype("<u4").tobytes(), times.astype("<u4").tobytes(), None))
+            seed = xxhash.xxh3_64_digest(np.stack([vocabulary[w], times.astype(np.uint64)]))  # the same for equal texts
+            out.append((n, -1, i, trained, np.diff(w, prepend=0).astype("<u4").tobytes(), times.astype("<u4").tobytes(), seed))
         cuts = [0, *np.searchsorted(vocabulary, edges).tolist(), len(vocabulary)]
         out.extend((n, s, None, None, *(x[a:b].tobytes() for x in (vocabulary, tokens, documents))) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a)
         for k in range(0, len(out), 5_000):
@@ -89,13 +91,14 @@ def _sum_words(rows: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def seat(times: np.ndarray, parent: np.ndarray, before: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+def seat(times: np.ndarray, parent: np.ndarray, before: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Seat each word's customers one after the other: tables opened, and the
     natural logarithm of their predictive weights (without the common divisor).
 
     ``parent`` is the parent's probability of each word, ``before`` the tables that
-    the document's other words hold so far.  From the 64th customer of a word on,
-    a sixteenth more are seated at once, at the same odds.
+    the document's other words hold so far, and ``seeds`` decide each word's draws.
+    From the 64th customer of a word on, a sixteenth more are seated at once, at the
+    same odds.
     """
     tables = np.ones(len(times), np.int64)
     score = np.log((STRENGTH + DISCOUNT * before) * parent)
@@ -105,13 +108,13 @@ def seat(times: np.ndarray, parent: np.ndarray, before: np.ndarray, rng: np.rand
         all_ = new + r - DISCOUNT * tables[live]
         n = np.minimum(1 if r < 64 else r // 16, times[live] - r)
         score[live] += n * np.log(all_)
-        tables[live] += rng.binomial(n, new / all_)
+        tables[live] += np.floor(n * new / all_ + (mix(seeds[live] + np.uint64(r)) >> np.uint64(11)) * 2.0**-53).astype(np.int64)
         r += 1 if r < 64 else r // 16
         live = live[times[live] > r]
     return tables, score
 
 
-def _score_block(docs: pd.DataFrame, counts: pd.DataFrame, totals: dict, seed: int) -> pd.DataFrame:
+def _score_block(docs: pd.DataFrame, counts: pd.DataFrame, totals: dict) -> pd.DataFrame:
     """Scores of a block's documents, given the corpus counts of its words."""
     counts = counts.sort_values("shard")
     tokens, tables = (np.frombuffer(b"".join(counts[c]), "<i8") for c in ("tokens", "tables"))
@@ -127,17 +130,17 @@ def _score_block(docs: pd.DataFrame, counts: pd.DataFrame, totals: dict, seed: i
     n = per_doc(times)
     longest = int(n.max())
     divisor = np.concatenate([[0], np.cumsum(np.log(STRENGTH + np.arange(longest)))])[n]
-    rng, opened, samples = np.random.default_rng(seed), np.ones(len(w), np.int64), []
-    lengths = np.diff([*first, len(w)])
+    opened, samples, lengths = np.ones(len(w), np.int64), [], np.diff([*first, len(w)])
+    seeds = np.repeat(np.frombuffer(b"".join(docs["c"]), np.uint64), lengths) + (np.arange(len(w)) - np.repeat(first, lengths)).astype(np.uint64)
     for sweep in range(SEATINGS + 1):
         before = np.cumsum(opened) - opened
         before -= np.repeat(before[first], lengths)
-        opened, score = seat(times, parent, before, rng)
+        opened, score = seat(times, parent, before, mix(mix(seeds) + np.uint64(sweep)))
         if sweep:
             samples.append(per_doc(score) - divisor)
     score = np.logaddexp.reduce(samples) - math.log(len(samples))
     return pd.DataFrame({"id": docs["id"].to_numpy(), "trains": docs["trains"].to_numpy(), "n_tokens": n, "n_known": per_doc(np.where(c > 0, times, 0)),
-                         "train_tokens": total, "base_score": per_doc(times * base), "score": score / math.log(10)})
+                         "train_tokens": total, "base_score": per_doc(times * base), "score": np.round(score / math.log(10), 9)})
 
 
 def score_texts(docs: DataFrame, trains, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -147,7 +150,7 @@ def score_texts(docs: DataFrame, trains, folder: str, id_col: str = "doc_id", te
 
     ``trains`` is a condition that marks the documents to learn from.  Every text
     ends with one more token, which is all that a null or empty one has.  Repeated
-    rows count each for itself.  Without training documents every word is as
+    rows count each for itself, and equal texts score equal, however the rows are dealt.  Without training documents every word is as
     likely as any other; an empty table gives no rows.  Blocks are kept in ``folder``.
     """
     spark = docs.sparkSession
@@ -163,9 +166,9 @@ def score_texts(docs: DataFrame, trains, folder: str, id_col: str = "doc_id", te
     totals = {n: int(v or 0) for n, v in counts.agg(*[F.sum(n).alias(n) for n in names]).first().asDict().items()}
 
     def score(key: tuple, docs: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-        return _score_block(docs, counts, totals, int(key[0]))
+        return _score_block(docs, counts, totals)
 
-    return blocks.where("shard < 0").select("block", "id", "trains", "a", "b").groupBy("block").cogroup(counts.select("block", "shard", "tokens", "tables").groupBy("block")).applyInPandas(
+    return blocks.where("shard < 0").select("block", "id", "trains", "a", "b", "c").groupBy("block").cogroup(counts.select("block", "shard", "tokens", "tables").groupBy("block")).applyInPandas(
         score, f"id {kind}, trains boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double").withColumnRenamed("id", id_col)
 
 

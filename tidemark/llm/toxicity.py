@@ -8,6 +8,7 @@ documents tell how often chance alone brings such a score (an extreme-value law)
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,12 +35,19 @@ PRIOR_DOCUMENTS = 20.0
 #: What each unweighted word between two weighted ones takes from a run.
 GAP_COST = 0.5
 
+#: Runs as good that chance brings to a text of the same length, at most, for a run
+#: to be a toxic passage.
+MOST_BY_CHANCE = 0.01
+
 #: Bytes of a word's beginning that also count, for forms not seen before.
 STEM_BYTES = 4
 
 _SPLIT = bytes(c if chr(c).isalnum() or c >= 128 else 32 for c in range(256))
 
 
+_TERM = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+
+
 def terms(text: str | None) -> list[bytes]:
     """Lower-cased runs of letters and digits."""
     return text.encode("utf-8", "replace").lower().translate(_SPLIT).split() if text else []
@@ -95,11 +103,21 @@ class ToxicityModel:
         of its expected number; 0 without a run."""
         return self.decay * (best - LEAST_WEIGHT) - math.log(self.rate * max(1, n)) if best else 0.0
 
-    def score(self, text: str | None) -> tuple[float, int]:
-        """Probability that the text is toxic, by its best run, and the number of runs."""
+    def score(self, text: str | None) -> tuple[float, list[tuple[int, int, float, float]]]:
+        """Probability that the text is toxic, by its best run, and all significant
+        passages: (start, end) in code points, their score, and how many as good
+        chance brings.  A model without weights finds nothing toxic."""
+        if not self.weights:
+            return 0.0, []
         n, runs = self.runs(text)
         z = self.slope * self.surprise(n, max((s for *_, s in runs), default=0.0)) + self.base
-        return 1 / (1 + math.exp(-max(-500.0, min(500.0, z)))), len(runs)
+        found = [(first, last, s, chance) for first, last, s in runs if (chance := math.exp(-self.surprise(n, s))) <= MOST_BY_CHANCE]
+        if found:
+            data = text.encode("utf-8", "replace")
+            places = [m.span() for m in _TERM.finditer(data)]
+            chars = lambda end: len(data[:end].decode("utf-8"))
+            found = [(chars(places[first][0]), chars(places[last][1]), s, chance) for first, last, s, chance in found]
+        return 1 / (1 + math.exp(-max(-500.0, min(500.0, z)))), found
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> tuple[float, float]:
@@ -116,7 +134,9 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> tuple[float,
 
 def fit_toxicity(sample: DataFrame, most_terms: int = MOST_TERMS) -> ToxicityModel:
     """Fit on (text, label) rows, a quarter of which only calibrates the scores.
-    The sample must be bounded; without both labels no word has a weight."""
+    The sample must be bounded.  Without rows of both labels nothing tells them
+    apart: no word has a weight, and no text is found toxic.  Repeated rows count
+    once for the weights and each for itself when scores are calibrated."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter(), Counter()
@@ -159,29 +179,36 @@ def fit_toxicity(sample: DataFrame, most_terms: int = MOST_TERMS) -> ToxicityMod
             scores = [[s for *_, s in r] for r in runs]
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(n, pa.int64()), pa.array(scores, pa.list_(pa.float64()))], ["label", "n", "scores"])
 
-    rest = sample.where("calibrates").select("label", "text").mapInArrow(best_runs, "label int, n bigint, scores array<double>").collect()
+    read = lambda rows: rows.select("label", "text").mapInArrow(best_runs, "label int, n bigint, scores array<double>").collect()
+    rest = read(sample.where("calibrates"))
+    if len({r["label"] for r in rest}) < 2:  # a very small sample
+        rest = read(sample)
     sample.unpersist()
     chance = [s for r in rest if not r["label"] for s in r["scores"]]
     decay = (len(chance) + 1) / (sum(s - LEAST_WEIGHT for s in chance) + 1)  # exponential tail, with one excess of 1 assumed
     rate = (len(chance) + 1) / (1 + sum(r["n"] for r in rest if not r["label"]))
     model = ToxicityModel(model.weights, rate, decay)
-    if len({r["label"] for r in rest}) < 2:
-        return model
     x = np.array([model.surprise(r["n"], max(r["scores"], default=0.0)) for r in rest])
     return ToxicityModel(model.weights, rate, decay, *_logistic(x, np.array([r["label"] for r in rest], float)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: id, ``score`` from 0 to 1, and ``n_passages``.
-    Null and empty texts score as low as others without a weighted word."""
+    """One row per document: id, ``score`` from 0 to 1, and ``passages``, all
+    significant toxic ones with their place in code points, their score and
+    ``by_chance``, the number of passages as good that a clean text of that length
+    holds.  Null and empty texts score as low as others without a weighted word;
+    an empty table gives no rows."""
+    passage = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64()), ("by_chance", pa.float64())]))
+    names = [passage.value_type.field(i).name for i in range(4)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            scores, runs = zip(*map(model.score, b.column(1).to_pylist())) if b.num_rows else ((), ())
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(scores, pa.float64()), pa.array(runs, pa.int64())], ["id", "score", "n_passages"])
+            scores, found = zip(*map(model.score, b.column(1).to_pylist())) if b.num_rows else ((), ())
+            found = [[dict(zip(names, p)) for p in each] for each in found]
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(scores, pa.float64()), pa.array(found, passage)], ["id", "score", "passages"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, score double, n_passages bigint").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, score double, passages array<struct<start: bigint, end: bigint, score: double, by_chance: double>>").withColumnRenamed("id", id_col)
 
 
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -189,4 +216,4 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     ones; ``held_out`` marks the quarter that the model has not seen."""
     docs, labels = (spark.read.parquet(table_path(sf_dir, t)) for t in ("documents", "labels"))
     model = fit_toxicity(labelled_sample(docs, labels.where(~in_fold("doc_id", 4, 2)), "toxic"))
-    return score_toxicity(docs, model).select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "n_passages")
+    return score_toxicity(docs, model).select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "passages")
