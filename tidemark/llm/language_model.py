@@ -156,7 +156,7 @@ def score_texts(docs: DataFrame, trains, folder: str, id_col: str = "doc_id", te
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), trains.alias("trains"))
     kind = rows.schema["id"].dataType.simpleString()
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows.rdd.getNumPartitions())  # more ranges for a larger corpus
     rows.mapInArrow(lambda b: _to_blocks(b, shards), f"block bigint, shard int, id {kind}, trains boolean, a binary, b binary, c binary").write.option("compression", "zstd").parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
     names = ["n_tokens", "n_words", "n_tables", "once", "twice"]
