@@ -298,4 +298,4 @@ def test_position_and_id_filters_reach_the_scan(spark, small):
 def test_each_value_is_parsed_once(spark, small):
     for df in (topics.decode_records_job(spark, small), topics.topic_partition_offsets(spark, small)):
         plan = df._jdf.queryExecution().executedPlan().toString()
-        assert plan.count("from_json(") == 1, plan
+        assert plan.count("parseJson(") == 1 and "from_json(" not in plan, plan
