@@ -175,7 +175,11 @@ def links_between(rows: DataFrame, members: DataFrame, least: float, folder: str
 
     asked = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct().join(members.select("id", "node"), "node")
     sets = rows.join(asked, "id").select("text", "node").mapInArrow(take_sets, "node binary, shingles binary").dropDuplicates(["node"])
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
+    sets.write.parquet(f"{folder}/sets")
+    sets = rows.sparkSession.read.parquet(f"{folder}/sets")
+    # ``a`` lies in the smaller part.  Usually these are few texts: stored apart, their size lets Spark send them to the pairs instead of the reverse.
+    sets.join(pairs.select(F.col("a").alias("node")).distinct(), "node", "left_semi").select(F.col("node").alias("a"), F.col("shingles").alias("x")).write.parquet(f"{folder}/smaller_sets")
+    both = pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b").join(rows.sparkSession.read.parquet(f"{folder}/smaller_sets"), "a")
     return both.select("a", "b", "x", "y").mapInArrow(confirm, "a binary, b binary")
 
 
