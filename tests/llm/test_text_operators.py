@@ -188,20 +188,70 @@ def test_language_model_prefers_what_it_has_seen(spark, scratch):
     assert {r["train_tokens"] for r in got.values()} == {sum(len((t or "").split()) + 1 for i, t in texts if i is None or i % 5 != 1)}
 
 
-def test_language_model_scores_equal_texts_equal(spark, scratch, monkeypatch):
+def test_language_model_scores_equal_texts_equal(spark, scratch):
     rng = random.Random(6)
     texts = [(i, prose(rng, 300)) for i in range(30)]
     texts += [(100 + i, texts[i % 3][1]) for i in range(12)] + [(200, None), (201, "")]
     trains = F.col("doc_id") % 5 != 1
-    table, runs = docs(spark, texts), []
-    for n, block in ((1, 4_000_000), (4, 700)):
-        monkeypatch.setattr(language_model, "BLOCK_WORDS", block)
-        runs.append({r["doc_id"]: r["score"] for r in language_model.score_texts(table.repartition(n), trains, f"{scratch}/{n}").collect()})
+    table = docs(spark, texts)
+    runs = [{r["doc_id"]: r["score"] for r in language_model.score_texts(table.repartition(n), trains, f"{scratch}/{n}").collect()} for n in (1, 4)]
     assert runs[0] == runs[1] and len(runs[0]) == len(texts)
     for i, t in texts:
         assert runs[0][i] == runs[0][next(j for j, other in texts if (other or "") == (t or ""))]
 
 
+def test_language_model_prefers_words_in_their_order(spark, scratch):
+    rng = random.Random(8)
+    follows = {w: rng.sample(range(40), 3) for w in range(40)}
+
+    def walk(n):
+        at = [rng.randrange(40)]
+        while len(at) < n:
+            at.append(rng.choice(follows[at[-1]]))
+        return [f"w{w}" for w in at]
+
+    new = [walk(50) for _ in range(20)]
+    texts = [(i, " ".join(walk(50))) for i in range(100)] + [(1000 + i, " ".join(t)) for i, t in enumerate(new)]
+    texts += [(2000 + i, " ".join(rng.sample(t, len(t)))) for i, t in enumerate(new)]
+    score = {r["doc_id"]: r["score"] for r in language_model.score_texts(docs(spark, texts), F.col("doc_id") < 1000, scratch + "/o").collect()}
+    assert all(score[1000 + i] > score[2000 + i] + 10 for i in range(len(new)))
+
+
+def test_language_model_equals_the_formula_where_nothing_is_drawn(spark, scratch):
+    # Every pair and every word is met once, so each has one table and no draw decides anything.
+    train, texts = ["", "a", "b", "c"], {1: "A b c", 2: "a c", 3: "b  x", 4: None, 5: "x x a b"}
+    pairs = set(zip(train, train[1:] + [""]))
+    strength, top, discount = language_model.STRENGTH, language_model.CORPUS_STRENGTH, 5 / 6
+    unseen = (top + discount * 4) / 5 / (top + 4)
+    parent = {w: (1 - discount) / (top + 4) + unseen for w in train}
+    assert math.isclose(sum(parent.values()) + unseen, 1)
+    for r in language_model.score_texts(docs(spark, texts.items()), F.col("doc_id") == 1, scratch + "/f").collect():
+        words, want = ["", *(texts[r["doc_id"]] or "").lower().split(), ""], 0.0
+        for u, w in zip(words, words[1:]):
+            known = u in train
+            own = (1 - discount) * ((u, w) in pairs)
+            want += math.log10((own + (strength + discount * known) * parent.get(w, unseen)) / (strength + known))
+        assert math.isclose(r["score"], want, abs_tol=1e-7), r
+
+
+def test_seating_keeps_to_the_restaurants_odds():
+    n = 4_000
+    seeds = np.arange(n, dtype=np.uint64) * np.uint64(977)
+    tables = language_model.seat(np.full(n, 5), np.full(n, 0.1), np.full(n, 3), 0.5, 2.0, seeds)
+    chance = {1: 1.0}  # of so many tables, customer by customer
+    for seated in range(1, 5):
+        after = Counter()
+        for t, p in chance.items():
+            new = (2.0 + 0.5 * (3 + t)) * 0.1
+            odds = new / (new + seated - 0.5 * t)
+            after[t + 1] += p * odds
+            after[t] += p * (1 - odds)
+        chance = after
+    expected = sum(t * p for t, p in chance.items())
+    assert abs(tables.mean() - expected) < 0.05 and tables.min() == 1 and tables.max() <= 5
+    assert language_model.seat(np.array([0, 10**9]), np.full(2, 0.5), np.zeros(2, np.int64), 0.5, 2.0, seeds[:2])[0] == 0
+
+
 def test_language_model_base_equals_brute_force(spark, scratch):
     rng = random.Random(7)
     texts = [(i, rng.choice(["", "Ka  lo\tÉ É", "KA ka", "x\x0by"]) + " " + prose(rng, 9)) for i in range(40)] + [(50, None)]

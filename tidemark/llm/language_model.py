@@ -1,175 +1,181 @@
-"""Scoring texts with a hierarchical Pitman-Yor model.
+"""Scoring texts with a hierarchical Pitman-Yor model of word pairs.
 
-The context of a word is what its document said before.  Each document is a
-restaurant of the Chinese-restaurant process, and all share one parent, the corpus,
-whose customers are the tables that documents opened; its own parent is uniform
-over the vocabulary.  Gibbs sweeps re-seat the customers; a text's probability is
-averaged over the seatings.
+Every word is a restaurant of the Chinese-restaurant process: its customers are the
+words that follow it in the training texts, and a table serves one word.  All these
+restaurants share one parent, the corpus, whose customers are their tables; its own
+parent is uniform over the vocabulary.  Gibbs sweeps re-seat both levels, and a word's
+probability is averaged over the seatings that the sweeps leave.
 
-Work is dealt in blocks of documents.  A block asks for each of its words once, by
-ranges of word hashes, so the commonest word is one entry per block.  No task ever
-holds the vocabulary or more than a block.
+A pair met once sits at one table whatever happens, so sweeps move only repeated
+pairs.  Counts are summed before they are shuffled and joined to rows of distinct
+pairs, so a very common word costs one row per distinct pair, not one per occurrence.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import xxhash
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.labels import in_fold
-from tidemark.llm.words import mix, word_ids, words
+from tidemark.llm.words import mix
 from tidemark.session import run_dir
 from tidemark.sources.tables import table_path
 
-#: Words of a block, about; a longer document is a block of its own.
-BLOCK_WORDS = 4_000_000
-#: Discount and strength of a document's restaurant.
-DISCOUNT, STRENGTH = 0.6, 300.0
-#: Seatings that a text's probability is averaged over, after one that only starts them.
-SEATINGS = 2
-#: Stands for the end of a document; no word has this hash but by chance.
-END = np.uint64(0)
-
-
-def _to_blocks(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """Rows of two kinds: documents as (word number in the block, times), and the
-    block's words by range of hashes, with the counts of its training documents."""
-    ids, trains, texts, held, n = [], [], [], 0, TaskContext.get().partitionId() << 32
-    edges = np.array([(s << 64) // shards for s in range(1, shards)], np.uint64)
-    names = ["block", "shard", "id", "trains", "a", "b", "c"]
-
-    def rows() -> Iterator[pa.RecordBatch]:
-        vocabulary, number = np.unique(np.concatenate(texts), return_inverse=True)
-        tokens, documents, at, out = np.zeros(len(vocabulary), np.int64), np.zeros(len(vocabulary), np.int64), 0, []
-        for i, trained, text in zip(ids, trains, texts):
-            w, times = np.unique(number[at : at + len(text)], return_counts=True)
-            at += len(text)
-            if trained:
-                tokens[w] += times
-                documents[w] += 1
-            seed = xxhash.xxh3_64_digest(np.stack([vocabulary[w], times.astype(np.uint64)]))  # the same for equal texts
-            out.append((n, -1, i, trained, np.diff(w, prepend=0).astype("<u4").tobytes(), times.astype("<u4").tobytes(), seed))
-        cuts = [0, *np.searchsorted(vocabulary, edges).tolist(), len(vocabulary)]
-        out.extend((n, s, None, None, *(x[a:b].tobytes() for x in (vocabulary, tokens, documents))) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a)
-        for k in range(0, len(out), 5_000):
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out[k : k + 5_000]), kinds)], names)
-
-    kinds = None
-    for b in batches:
-        kinds = [pa.int64(), pa.int32(), b.schema.field(0).type, pa.bool_(), pa.binary(), pa.binary(), pa.binary()]
-        for i, text, trained in zip(*(c.to_pylist() for c in b.columns)):
-            ids.append(i), trains.append(trained)
-            texts.append(np.append(word_ids(words(text)), END))
-            held += len(texts[-1])
-            if held >= BLOCK_WORDS:
-                yield from rows()
-                ids, trains, texts, held, n = [], [], [], 0, n + 1
-    if ids:
-        yield from rows()
-
-
-def _sum_words(rows: pd.DataFrame) -> pd.DataFrame:
-    """Corpus counts for each block's words in one range of hashes, and the
-    range's totals on its first row."""
-    each = [np.frombuffer(b"".join(rows[c]), t) for c, t in (("a", np.uint64), ("b", np.int64), ("c", np.int64))]
-    vocabulary, number = np.unique(each[0], return_inverse=True)
-    tokens, documents = (np.bincount(number, x, len(vocabulary)).astype(np.int64) for x in each[1:])
-    cuts = np.cumsum([0, *(len(a) // 8 for a in rows["a"])])
-    out = pd.DataFrame({"block": rows["block"], "shard": rows["shard"], "tokens": [tokens[number[a:b]].astype("<i8").tobytes() for a, b in zip(cuts, cuts[1:])],
-                        "tables": [documents[number[a:b]].astype("<i8").tobytes() for a, b in zip(cuts, cuts[1:])]})
-    totals = {"n_tokens": tokens.sum(), "n_words": (tokens > 0).sum(), "n_tables": documents.sum(), "once": (documents == 1).sum(), "twice": (documents == 2).sum()}
-    for name, value in totals.items():
-        out[name] = np.where(np.arange(len(out)) == 0, int(value), 0)
-    return out
-
-
-def seat(times: np.ndarray, parent: np.ndarray, before: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Seat each word's customers one after the other: tables opened, and the
-    natural logarithm of their predictive weights (without the common divisor).
-
-    ``parent`` is the parent's probability of each word, ``before`` the tables that
-    the document's other words hold so far, and ``seeds`` decide each word's draws.
-    From the 64th customer of a word on, a sixteenth more are seated at once, at the
-    same odds.
+#: Strength of a word's restaurant and of the corpus: how readily they ask their parent.
+STRENGTH, CORPUS_STRENGTH = 1.0, 1.0
+#: Gibbs sweeps; each leaves a seating that probabilities are averaged over.
+SWEEPS = 2
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def seat(customers: np.ndarray, parent: np.ndarray, others: np.ndarray, discount: float, strength: float, seeds: np.ndarray) -> np.ndarray:
+    """Tables that each word's customers open when they stand up and are seated
+    again one after the other.
+
+    ``parent`` is the parent's probability of each word, ``others`` the tables that
+    other words hold in the same restaurant, and ``seeds`` decide the draws.  From a
+    word's 64th customer on, a sixteenth more are seated at once, at the same odds.
     """
-    tables = np.ones(len(times), np.int64)
-    score = np.log((STRENGTH + DISCOUNT * before) * parent)
-    live, r = np.flatnonzero(times > 1), 1
+    tables, live, r = np.minimum(customers, 1), np.flatnonzero(customers > 1), 1
     while len(live):
-        new = (STRENGTH + DISCOUNT * (before[live] + tables[live])) * parent[live]
-        all_ = new + r - DISCOUNT * tables[live]
-        n = np.minimum(1 if r < 64 else r // 16, times[live] - r)
-        score[live] += n * np.log(all_)
-        tables[live] += np.floor(n * new / all_ + (mix(seeds[live] + np.uint64(r)) >> np.uint64(11)) * 2.0**-53).astype(np.int64)
+        new = (strength + discount * (others[live] + tables[live])) * parent[live]
+        n = np.minimum(1 if r < 64 else r // 16, customers[live] - r)
+        draw = (mix(seeds[live] + np.uint64(r)) >> np.uint64(11)) * 2.0**-53
+        tables[live] += np.floor(n * new / (new + r - discount * tables[live]) + draw).astype(np.int64)
         r += 1 if r < 64 else r // 16
-        live = live[times[live] > r]
-    return tables, score
-
-
-def _score_block(docs: pd.DataFrame, counts: pd.DataFrame, totals: dict) -> pd.DataFrame:
-    """Scores of a block's documents, given the corpus counts of its words."""
-    counts = counts.sort_values("shard")
-    tokens, tables = (np.frombuffer(b"".join(counts[c]), "<i8") for c in ("tokens", "tables"))
-    w = [np.cumsum(np.frombuffer(a, "<u4").astype(np.int64)) for a in docs["a"]]
-    first = np.cumsum([0, *map(len, w)])[:-1]
-    w, times = np.concatenate(w), np.frombuffer(b"".join(docs["b"]), "<u4").astype(np.int64)
-    total, size = totals["n_tokens"], totals["n_words"]
-    c, t = tokens[w], tables[w]
-    base = np.log10((c + 0.5) / (total + 0.5 * (size + 1)))
-    discount = (totals["once"] + 1) / (totals["once"] + 2 * totals["twice"] + 2)
-    parent = (np.maximum(t - discount, 0) + (1 + discount * size) / (size + 1)) / (1 + totals["n_tables"])
-    per_doc = lambda x: np.add.reduceat(x, first)
-    n = per_doc(times)
-    longest = int(n.max())
-    divisor = np.concatenate([[0], np.cumsum(np.log(STRENGTH + np.arange(longest)))])[n]
-    opened, samples, lengths = np.ones(len(w), np.int64), [], np.diff([*first, len(w)])
-    seeds = np.repeat(np.frombuffer(b"".join(docs["c"]), np.uint64), lengths) + (np.arange(len(w)) - np.repeat(first, lengths)).astype(np.uint64)
-    for sweep in range(SEATINGS + 1):
-        before = np.cumsum(opened) - opened
-        before -= np.repeat(before[first], lengths)
-        opened, score = seat(times, parent, before, mix(mix(seeds) + np.uint64(sweep)))
-        if sweep:
-            samples.append(per_doc(score) - divisor)
-    score = np.logaddexp.reduce(samples) - math.log(len(samples))
-    return pd.DataFrame({"id": docs["id"].to_numpy(), "trains": docs["trains"].to_numpy(), "n_tokens": n, "n_known": per_doc(np.where(c > 0, times, 0)),
-                         "train_tokens": total, "base_score": per_doc(times * base), "score": np.round(score / math.log(10), 9)})
-
-
-def score_texts(docs: DataFrame, trains, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        live = live[customers[live] > r]
+    return tables
+
+
+def _seated(customers: Column, parent: Column, others: Column, discount: float, strength: float, seed: Column) -> Column:
+    """``seat`` for columns."""
+    @F.pandas_udf("bigint")
+    def tables(customers: pd.Series, parent: pd.Series, others: pd.Series, seed: pd.Series) -> pd.Series:
+        return pd.Series(seat(customers.to_numpy(np.int64), parent.to_numpy(float), others.to_numpy(np.int64), discount, strength, seed.to_numpy(np.int64).view(np.uint64)))
+
+    return tables(customers, parent, others, seed)
+
+
+def _discount(once: int, twice: int) -> float:
+    """The usual estimate from how many kinds were met once and twice."""
+    return (once + 1) / (once + 2 * twice + 2)
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _texts(docs: DataFrame, trains: Column, id_col: str, text_col: str) -> DataFrame:
+    """(row, id, trains, words): hashes of each text's words; the empty word stands
+    before and after every text."""
+    words = F.split(F.translate(F.coalesce(text_col, F.lit("")), UPPER, LOWER), r"[\x20\x09-\x0D]+")
+    end = F.array(F.lit(""))
+    words = F.concat(end, F.filter(words, lambda w: w != ""), end)
+    return docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.coalesce(trains, F.lit(False)).alias("trains"),
+                       F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
+
+
+def _each_pair(texts: DataFrame, *columns: str) -> DataFrame:
+    """One row per word of each text, with the word before it."""
+    n = F.size("words") - 1
+    return texts.select(*columns, F.inline(F.arrays_zip(F.slice("words", F.lit(1), n), F.slice("words", F.lit(2), n))).alias("before", "word"))
+
+
+def _vocabulary(pairs: DataFrame) -> DataFrame:
+    """Per word of the training texts: how often it occurs (``n``), and how many
+    distinct words come before it (``met``) and after it (``led``)."""
+    seen = pairs.where("n > 0")
+    return seen.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").alias("met")).join(
+        seen.groupBy(F.col("before").alias("word")).agg(F.count("*").alias("led")), "word")
+
+
+class _Corpus:
+    """The parent restaurant: its parameters, and per sweep its customers and tables."""
+
+    def __init__(self, words: DataFrame, pairs: DataFrame):
+        of_words = words.agg(F.count("*").alias("size"), F.sum("n").alias("n"), F.count_if(F.col("met") == 1).alias("once"), F.count_if(F.col("met") == 2).alias("twice")).first()
+        of_pairs = pairs.agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
+        self.size, self.tokens = of_words["size"], of_words["n"] or 0
+        self.discount, self.pair_discount = _discount(of_words["once"], of_words["twice"]), _discount(of_pairs["once"], of_pairs["twice"])
+        self.customers, self.tables = 0, self.size
+
+    def seat(self, words: DataFrame, sweep: int, path: str) -> DataFrame:
+        """Re-seat the corpus's customers, ``met`` for each word."""
+        seated = _seated(F.col("met"), F.lit(1 / (self.size + 1)), F.lit(self.tables), self.discount, CORPUS_STRENGTH, F.xxhash64("word", F.lit(sweep)))
+        words = _stored(words.withColumn("tables", seated), path)
+        total = words.agg(F.sum("met").alias("customers"), F.sum("tables").alias("tables")).first()
+        self.customers, self.tables = total["customers"] or 0, total["tables"] or 0
+        return words.select("word", "n", "met", "led", ((F.col("met") - self.discount * F.col("tables")) / (CORPUS_STRENGTH + self.customers) + self.unseen()).alias("parent"))
+
+    def unseen(self) -> float:
+        """The probability of a word that no training text holds."""
+        return (CORPUS_STRENGTH + self.discount * self.tables) / (self.size + 1) / (CORPUS_STRENGTH + self.customers)
+
+
+def _with_words(pairs: DataFrame, words: DataFrame, of_word: list[str], of_before: list[str]) -> DataFrame:
+    """Pairs with columns of both their words; null for a word not trained on."""
+    return pairs.join(words.select("word", *[F.col(c).alias(f"word_{c}") for c in of_word]), "word", "left").join(
+        words.select(F.col("word").alias("before"), *[F.col(c).alias(f"before_{c}") for c in of_before]), "before", "left")
+
+
+def _pair_scores(pairs: DataFrame, folder: str) -> tuple[DataFrame, int, int]:
+    """(before, word, times, probability) for each pair: how often training texts
+    hold the word, and its averaged probability after the other; then the number of
+    training tokens and of distinct ones."""
+    start = _stored(_vocabulary(pairs), f"{folder}/words")
+    corpus = _Corpus(start, pairs)
+    words = corpus.seat(start, 0, f"{folder}/corpus0")
+    repeated, sampled, unseen = pairs.where("n > 1").withColumn("tables", F.lit(1).cast("bigint")), [], []
+    for sweep in range(1, SWEEPS + 1):
+        seated = _seated(F.col("n"), F.col("word_parent"), F.col("before_led") - F.col("tables"), corpus.pair_discount, STRENGTH, F.xxhash64("before", "word", F.lit(sweep)))
+        known = [f"tables{s}" for s in range(1, sweep)]
+        repeated = _stored(_with_words(repeated, words, ["parent"], ["led"]).select("before", "word", "n", *known, seated.alias("tables")).withColumn(f"tables{sweep}", F.col("tables")), f"{folder}/pairs{sweep}")
+        more = F.col("tables") - 1
+        added = repeated.where("tables > 1").select(F.inline(F.array(F.struct("word", more.alias("met"), F.lit(0).cast("bigint").alias("led")), F.struct(F.col("before").alias("word"), F.lit(0).cast("bigint").alias("met"), more.alias("led")))))
+        added = added.groupBy("word").agg(F.sum("met").alias("more_met"), F.sum("led").alias("more_led"))
+        now = start.join(added, "word", "left").select("word", "n", *[(F.col(c) + F.coalesce(f"more_{c}", F.lit(0))).alias(c) for c in ("met", "led")])
+        words = corpus.seat(now, sweep, f"{folder}/corpus{sweep}")
+        sampled.append(words.select("word", F.col("led").alias(f"led{sweep}"), F.col("parent").alias(f"parent{sweep}")))
+        unseen.append(corpus.unseen())
+
+    words = start.select("word", "n")
+    for sample in sampled:
+        words = words.join(sample, "word")
+    tables = [f"tables{s}" for s in range(1, SWEEPS + 1)]
+    every = repeated.select("before", "word", "n", *tables).unionByName(pairs.where("n < 2").select("before", "word", "n", *[F.col("n").alias(t) for t in tables]))
+    every = _with_words(every, words, ["n", *[f"parent{s}" for s in range(1, SWEEPS + 1)]], ["n", *[f"led{s}" for s in range(1, SWEEPS + 1)]])
+    probability = sum(
+        F.col("n") - corpus.pair_discount * F.col(f"tables{s}")
+        + (STRENGTH + corpus.pair_discount * F.coalesce(f"before_led{s}", F.lit(0))) * F.coalesce(f"word_parent{s}", F.lit(unseen[s - 1]))
+        for s in range(1, SWEEPS + 1)) / SWEEPS / (STRENGTH + F.coalesce("before_n", F.lit(0)))
+    return every.select("before", "word", F.coalesce("word_n", F.lit(0)).alias("times"), probability.alias("probability")), corpus.tokens, corpus.size
+
+
+def score_texts(docs: DataFrame, trains: Column, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``trains``, ``n_tokens``, ``n_known``,
     ``train_tokens``, ``base_score`` (smoothed word frequencies alone) and
     ``score``, both as log10 of the text's probability.
 
-    ``trains`` is a condition that marks the documents to learn from.  Every text
-    ends with one more token, which is all that a null or empty one has.  Repeated
-    rows count each for itself, and equal texts score equal, however the rows are dealt.  Without training documents every word is as
-    likely as any other; an empty table gives no rows.  Blocks are kept in ``folder``.
+    ``trains`` is a condition that marks the documents to learn from; null is no.
+    Every text ends with one more token, which is all that a null or empty one has.
+    Repeated rows count each for itself, and equal texts score equal, however the
+    rows are dealt.  Without training documents every word is as likely as any other;
+    an empty table gives no rows.  Word hashes and counts are kept in ``folder``.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), trains.alias("trains"))
-    kind = rows.schema["id"].dataType.simpleString()
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows.rdd.getNumPartitions())  # more ranges for a larger corpus
-    rows.mapInArrow(lambda b: _to_blocks(b, shards), f"block bigint, shard int, id {kind}, trains boolean, a binary, b binary, c binary").write.option("compression", "zstd").parquet(f"{folder}/blocks")
-    blocks = spark.read.parquet(f"{folder}/blocks")
-    names = ["n_tokens", "n_words", "n_tables", "once", "twice"]
-    blocks.where("shard >= 0").select("block", "shard", "a", "b", "c").groupBy("shard").applyInPandas(
-        _sum_words, "block bigint, shard int, tokens binary, tables binary, " + ", ".join(f"{n} bigint" for n in names)).write.option("compression", "zstd").parquet(f"{folder}/counts")
-    counts = spark.read.parquet(f"{folder}/counts")
-    totals = {n: int(v or 0) for n, v in counts.agg(*[F.sum(n).alias(n) for n in names]).first().asDict().items()}
-
-    def score(key: tuple, docs: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-        return _score_block(docs, counts, totals)
-
-    return blocks.where("shard < 0").select("block", "id", "trains", "a", "b", "c").groupBy("block").cogroup(counts.select("block", "shard", "tokens", "tables").groupBy("block")).applyInPandas(
-        score, f"id {kind}, trains boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double").withColumnRenamed("id", id_col)
+    texts = _stored(_texts(docs, trains, id_col, text_col), f"{folder}/texts")
+    pairs = _stored(_each_pair(texts, "trains").groupBy("before", "word").agg(F.count_if("trains").alias("n")), f"{folder}/pairs")
+    scores, total, size = _pair_scores(pairs, folder)
+    key = F.xxhash64("before", "word").alias("pair")
+    # Whole billionths add up to the same sum in any order.
+    scores = scores.select(key, "times", F.round(F.log10("probability") * 1e9).cast("bigint").alias("log"))
+    base = F.log10((F.col("times") + 0.5) / (total + 0.5 * (size + 1)))
+    sums = _each_pair(texts, "row").select("row", key).join(scores, "pair").groupBy("row").agg(
+        F.count("*").alias("n_tokens"), F.count_if(F.col("times") > 0).alias("n_known"), F.sum(base).alias("base_score"), (F.sum("log") / 1e9).alias("score"))
+    return texts.select("row", "id", "trains").join(sums, "row").select(
+        F.col("id").alias(id_col), "trains", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score")
 
 
 def scored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
