@@ -27,6 +27,8 @@ from tidemark.sources.tables import table_path
 STRENGTH, CORPUS_STRENGTH = 1.0, 1.0
 #: Gibbs sweeps; each leaves a seating that probabilities are averaged over.
 SWEEPS = 2
+#: Spark's setting for deleting a query's shuffle files as soon as it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -64,7 +66,14 @@ def _discount(once: int, twice: int) -> float:
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.option("compression", "zstd").parquet(path)
+    """The table, written and read again; its shuffle files are of no more use."""
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES)
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.parquet(path)
 
 
@@ -116,9 +125,10 @@ class _Corpus:
 
 
 def _with_words(pairs: DataFrame, words: DataFrame, of_word: list[str], of_before: list[str]) -> DataFrame:
-    """Pairs with columns of both their words; null for a word not trained on."""
-    return pairs.join(words.select("word", *[F.col(c).alias(f"word_{c}") for c in of_word]), "word", "left").join(
-        words.select(F.col("word").alias("before"), *[F.col(c).alias(f"before_{c}") for c in of_before]), "before", "left")
+    """Pairs with columns of both their words; null for a word not trained on.
+    The vocabulary is the smaller side by far, so it is hashed and no pair is sorted."""
+    return pairs.join(words.select("word", *[F.col(c).alias(f"word_{c}") for c in of_word]).hint("shuffle_hash"), "word", "left").join(
+        words.select(F.col("word").alias("before"), *[F.col(c).alias(f"before_{c}") for c in of_before]).hint("shuffle_hash"), "before", "left")
 
 
 def _pair_scores(pairs: DataFrame, folder: str) -> tuple[DataFrame, int, int]:
@@ -170,7 +180,7 @@ def score_texts(docs: DataFrame, trains: Column, folder: str, id_col: str = "doc
     scores, total, size = _pair_scores(pairs, folder)
     key = F.xxhash64("before", "word").alias("pair")
     # Whole billionths add up to the same sum in any order.
-    scores = scores.select(key, "times", F.round(F.log10("probability") * 1e9).cast("bigint").alias("log"))
+    scores = _stored(scores.select(key, "times", F.round(F.log10("probability") * 1e9).cast("bigint").alias("log")), f"{folder}/scores")
     base = F.log10((F.col("times") + 0.5) / (total + 0.5 * (size + 1)))
     sums = _each_pair(texts, "row").select("row", key).join(scores, "pair").groupBy("row").agg(
         F.count("*").alias("n_tokens"), F.count_if(F.col("times") > 0).alias("n_known"), F.sum(base).alias("base_score"), (F.sum("log") / 1e9).alias("score"))
