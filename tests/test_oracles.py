@@ -86,6 +86,7 @@ JOBS = {
     "streaming_changes_per_window": streams.streaming_changes_per_window,
     "activity_write_stream": streams.activity_write_stream,
     "daily_sales_stream": streams.daily_sales_stream,
+    "attribute_purchases_stream": streams.attribute_purchases_stream,
     "open_cart_items": activity.open_cart_items,
     "weekly_retention_cohorts": activity.weekly_retention_cohorts,
 }
@@ -110,7 +111,7 @@ def test_every_statement_has_a_job():
 
 @pytest.mark.parametrize("name", ["flagship_event_type_summary", "split_violations", "decode_records",
                                   "replicate_topics_batch", "user_sessions", "incoming_duplicate_requests",
-                                  "streaming_changes_per_window", "daily_sales_stream",
+                                  "streaming_changes_per_window", "daily_sales_stream", "attribute_purchases_stream",
                                   "replica_vs_export_drift", "doubtful_replica_rows", "capture_gap_report", "open_cart_items", "weekly_retention_cohorts",
                                   "repair_replicas_from_export", "erase_users_from_topics", "roll_back_changes_between", "restated_daily_sales"])
 def test_odd_rows(spark, name):

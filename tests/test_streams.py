@@ -18,7 +18,7 @@ from tidemark.sources.batches import read_batches
 from tidemark.sources.replica import replica_table
 from tidemark.sources.tables import as_feed
 from tidemark.spec import ACTIVITY, INCOMING_SCHEMA, PRODUCTS_SCHEMA, TOPIC_RECORD_SCHEMA, stored_feed_schema
-from tidemark.streaming import aggregates, replicate, sales, writes
+from tidemark.streaming import aggregates, attribution, replicate, sales, writes
 
 T0 = dt.datetime(2024, 2, 20, 0, 0, 0)
 
@@ -198,3 +198,28 @@ def test_write_stream_numbers_every_row_once(spark, scratch):
             writes.write_stream(spark, f"{scratch}/requests", catalog, 100, f"{scratch}/table", f"{scratch}/rejected", f"{scratch}/ckpt", 1)
     assert sorted((r["id"], r["batch"]) for r in writes.read_appended(spark, f"{scratch}/table").collect()) == [(101, 0), (102, 0), (103, 0), (104, 1), (105, 2)]
     assert [(r["request_id"], r["column"]) for r in spark.read.parquet(f"{scratch}/rejected").collect()] == [(5, "user_id")]
+
+
+def test_purchases_find_their_views_in_any_order(spark, scratch):
+    def act(i, kind, days, user=7, product=1):
+        return _row(i, kind) | dict(user_id=user, product_id=product, timestamp=T0 + dt.timedelta(days=days))
+
+    def links():
+        work = (f"{scratch}/out", f"{scratch}/checkpoint")
+        attribution.attribute_purchases(_stream(spark, scratch), *work)
+        once = Counter(tuple(r) for r in attribution.read_attributions(spark, work[0]).select("purchase_id", "view_id").collect())
+        _forget_last_batch(work[1])
+        attribution.attribute_purchases(_stream(spark, scratch), *work)
+        assert once == Counter(tuple(r) for r in attribution.read_attributions(spark, work[0]).select("purchase_id", "view_id").collect())
+        assert set(once.values()) <= {1}
+        return dict(once.keys())
+
+    _arrive(spark, scratch, [("c", 1, None, act(1, "purchase", 10)), ("c", 2, None, act(2, "view", 3)), ("c", 3, None, act(3, "view", 2.9)),
+                             ("c", 4, None, act(4, "purchase", 10, user=None)), ("c", 5, None, act(5, "view", 9, product=2))])
+    assert links() == {1: 2, 4: None}  # seven days to the second still count
+    _arrive(spark, scratch, [("c", 6, None, act(6, "view", 8)), ("c", 7, None, act(7, "view", 8)), ("c", 8, None, act(8, "purchase", 20)), ("c", 1, None, act(1, "purchase", 10))])
+    assert links() == {1: 7, 4: None, 8: None}  # late views; of equal times the highest id
+    _arrive(spark, scratch, [("d", 7, act(70, "view", 8), None), ("d", 8, act(80, "purchase", 20), None), ("d", 9, act(9, "view", 10), None), ("u", 10, act(6, "view", 8), act(6, "refund", 8))])
+    assert links() == {1: 6, 4: None}  # 7 and 8 turn out to be renamed rows
+    _arrive(spark, scratch, [("c", 9, None, act(90, "view", 10)), ("c", 11, None, act(11, "view", 14)), ("c", 12, None, act(12, "purchase", 14))])
+    assert links() == {1: 6, 4: None, 12: 11}  # the delete came before its insert

@@ -15,7 +15,7 @@ from tidemark.session import run_dir
 from tidemark.sources.replica import replica_table
 from tidemark.sources.tables import read_products, read_snapshot, table_path
 from tidemark.spec import ACTIVITY
-from tidemark.streaming import aggregates, replicate, sales, writes
+from tidemark.streaming import aggregates, attribution, replicate, sales, writes
 
 #: Files of one micro-batch at most.
 FILES_AT_ONCE = 1_000
@@ -96,6 +96,13 @@ def daily_sales_stream(spark: SparkSession, root: str) -> DataFrame:
     return sales.read_daily_sales(spark, f"{work}/out")
 
 
+def attribute_purchases_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Each purchase with the product view that led to it."""
+    work = run_dir(spark, "attribute_purchases_stream")
+    attribution.attribute_purchases(_feed(spark, root), f"{work}/out", f"{work}/checkpoint")
+    return attribution.read_attributions(spark, f"{work}/out")
+
+
 def activity_write_stream(spark: SparkSession, root: str) -> DataFrame:
     """The rows that the write job appends to the activity table."""
     work = run_dir(spark, "activity_write_stream")
