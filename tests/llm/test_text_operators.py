@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tidemark.llm import decontamination, language_model, line_dedup, near_duplicates, packing, personal_data, quality, toxicity, vector_search, web_archive
+from tidemark.llm.labels import labelled_texts
 
 DOC = "doc_id bigint, text string, spans string, id int"  # the last two clash with names used inside
 
@@ -319,6 +320,25 @@ def test_quality_ranks_prose_above_junk(spark):
     assert all((score[i] >= quality.THRESHOLD) == bool(i % 2) for i in range(40)) and score[100] == score[101]
 
 
+def test_quality_is_learnt_from_all_pairs(spark):
+    rng = random.Random(8)
+    texts = [(" ".join(rng.choice(["|", "stone", "of", "7", "river."]) for _ in range(rng.randint(5, 40))), int(rng.random() < 0.6)) for _ in range(150)]
+    model = quality.fit_quality(spark.createDataFrame(texts, "text string, label int"))
+    x = model.expanded(np.array([quality.features(t) for t, _ in texts]))
+    y = np.array([label for _, label in texts], bool)
+    pairs = (x[y][:, None] - x[~y]).reshape(-1, x.shape[1])
+    slope = (pairs / (1 + np.exp(pairs @ model.weights))[:, None]).mean(0) - 1e-3 * model.weights
+    assert np.abs(slope).max() < 1e-3
+
+
+def test_classifiers_learn_from_every_labelled_document(spark):
+    table = spark.range(25_000).selectExpr("id as doc_id", "repeat('word ', int(id % 50) + 1) as text")
+    labels = table.selectExpr("doc_id", "int(doc_id % 3 > 0) as quality", "int(doc_id % 3 > 0) as toxic")
+    mean = table.where("crc32(string(doc_id)) % 5 != 0").selectExpr("avg(ln(doc_id % 50 + 1))").first()[0]
+    assert abs(quality.quality_model(table, labels).mean[0] - mean) < 1e-8
+    assert labelled_texts(table, labels, "toxic").count() == 25_000
+
+
 def test_leaks_are_found_in_any_order(spark):
     rng = random.Random(7)
     items = [(i, prose(rng, 40)) for i in range(5)] + [(8, None), (9, "")]

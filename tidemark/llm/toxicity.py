@@ -18,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.labels import in_fold, labelled_sample
+from tidemark.llm.labels import in_fold, labelled_texts
 from tidemark.sources.tables import table_path
 
 #: Weighted words at most; bounds the model that every task gets.
 MOST_TERMS = 50_000
+#: Words or word pairs that a task gathers before it hands them on.
+MOST_AT_ONCE = 500_000
 #: Log-odds from which a word counts (8 times likelier in toxic texts), and the
 #: standard deviations by which they must exceed 0.
 LEAST_WEIGHT = math.log(8)
@@ -120,40 +122,49 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, z)))), found
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> tuple[float, float]:
-    """Slope (not below 0) and intercept of a logistic curve, by Newton's method."""
-    mean, scale = x.mean(), x.std() + 1e-9
+def _logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray, ridge: float = 0.01) -> tuple[float, float]:
+    """Slope (not below 0) and intercept of a logistic curve, by Newton's method;
+    ``n`` says how often each point occurs."""
+    mean = np.average(x, weights=n)
+    scale = math.sqrt(np.average((x - mean) ** 2, weights=n)) + 1e-9
     a = np.column_stack([(x - mean) / scale, np.ones(len(x))])
     w = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(a @ w, -30, 30)))
-        w = w + np.clip(np.linalg.solve((a * (p * (1 - p))[:, None]).T @ a + ridge * np.eye(2), a.T @ (y - p) - ridge * w), -1, 1)
+        w = w + np.clip(np.linalg.solve((a * (n * p * (1 - p))[:, None]).T @ a + ridge * np.eye(2), a.T @ (n * (y - p)) - ridge * w), -1, 1)
     slope = max(0.0, float(w[0])) / scale
     return slope, float(w[1]) - slope * mean
 
 
-def fit_toxicity(sample: DataFrame, most_terms: int = MOST_TERMS) -> ToxicityModel:
-    """Fit on (text, label) rows, a quarter of which only calibrates the scores.
-    The sample must be bounded.  Without rows of both labels nothing tells them
-    apart: no word has a weight, and no text is found toxic.  Repeated rows count
-    once for the weights and each for itself when scores are calibrated."""
+def fit_toxicity(rows: DataFrame, most_terms: int = MOST_TERMS) -> ToxicityModel:
+    """Fit on (text, label) rows, all of them; a quarter only calibrates the scores.
+    Without rows of both labels nothing tells them apart: no word has a weight, and
+    no text is found toxic.  Repeated rows count once for the weights and each for
+    itself when scores are calibrated."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter(), Counter()
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for label, words in enumerate(seen):
+                yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.binary()), pa.array([label] * len(words), pa.int32()), pa.array(list(words.values()), pa.int64())], ["term", "label", "n"])
+                words.clear()
+
         for b in batches:
             for text, label in zip(*(c.to_pylist() for c in b.columns)):
                 seen[label > 0].update({b""}.union(found := terms(text), map(stem, found)))  # b"" counts the documents
-        for label, words in enumerate(seen):
-            yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.binary()), pa.array([label] * len(words), pa.int32()), pa.array(list(words.values()), pa.int64())], ["term", "label", "n"])
+                if len(seen[label > 0]) > MOST_AT_ONCE:
+                    yield from counted()
+        yield from counted()
 
-    sample = sample.withColumn("calibrates", F.pmod(F.xxhash64("text"), F.lit(4)) == 0).persist()
-    fitted = sample.where("not calibrates").select("text", "label")
+    rows = rows.withColumn("calibrates", F.pmod(F.xxhash64("text"), F.lit(4)) == 0).persist()
+    fitted = rows.where("not calibrates").select("text", "label")
     each = fitted.distinct().mapInArrow(count, "term binary, label int, n bigint").groupBy("term").agg(
         F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"), F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("clean"))
     each = each.persist()
     size = each.where(F.length("term") == 0).first()
     if size is None or not size["toxic"] or not size["clean"]:
-        sample.unpersist()
+        rows.unpersist()
         return ToxicityModel({})
     prior = PRIOR_DOCUMENTS * (F.col("toxic") + F.col("clean")) / (size["toxic"] + size["clean"])
     odds = lambda c, n: F.log((F.col(c) + prior) / (n + PRIOR_DOCUMENTS - F.col(c) - prior))
@@ -164,11 +175,15 @@ def fit_toxicity(sample: DataFrame, most_terms: int = MOST_TERMS) -> ToxicityMod
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = set()
+        as_batch = lambda: pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.binary()) for i in (0, 1)], ["term", "before"])
         for b in batches:
             for text in b.column(0).to_pylist():
                 found = terms(text)
                 pairs.update((x, before) for before, t in zip([b"", *found], found) for x in (t, stem(t)) if x in top)
-        yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.binary()) for i in (0, 1)], ["term", "before"])
+                if len(pairs) > MOST_AT_ONCE:
+                    yield as_batch()
+                    pairs.clear()
+        yield as_batch()
 
     varied = {bytes(r["term"]): r["n"] for r in fitted.where("label = 1").select("text").distinct().mapInArrow(neighbours, "term binary, before binary").distinct().groupBy("term").agg(F.count("*").alias("n")).collect()}
     model = ToxicityModel({t: r["weight"] for t, r in top.items() if varied.get(t, 0) >= LEAST_NEIGHBOURS * r["toxic"]})
@@ -177,19 +192,23 @@ def fit_toxicity(sample: DataFrame, most_terms: int = MOST_TERMS) -> ToxicityMod
         for b in batches:
             n, runs = zip(*map(model.runs, b.column(1).to_pylist())) if b.num_rows else ((), ())
             scores = [[s for *_, s in r] for r in runs]
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(n, pa.int64()), pa.array(scores, pa.list_(pa.float64()))], ["label", "n", "scores"])
-
-    read = lambda rows: rows.select("label", "text").mapInArrow(best_runs, "label int, n bigint, scores array<double>").collect()
-    rest = read(sample.where("calibrates"))
-    if len({r["label"] for r in rest}) < 2:  # a very small sample
-        rest = read(sample)
-    sample.unpersist()
-    chance = [s for r in rest if not r["label"] for s in r["scores"]]
-    decay = (len(chance) + 1) / (sum(s - LEAST_WEIGHT for s in chance) + 1)  # exponential tail, with one excess of 1 assumed
-    rate = (len(chance) + 1) / (1 + sum(r["n"] for r in rest if not r["label"]))
-    model = ToxicityModel(model.weights, rate, decay)
-    x = np.array([model.surprise(r["n"], max(r["scores"], default=0.0)) for r in rest])
-    return ToxicityModel(model.weights, rate, decay, *_logistic(x, np.array([r["label"] for r in rest], float)))
+            excess = [round(1e9 * sum(s - LEAST_WEIGHT for s in each)) for each in scores]  # whole numbers add up to the same sum in any order
+            best = [max(each, default=0.0) for each in scores]
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(n, pa.int64()), pa.array(map(len, scores), pa.int64()), pa.array(excess, pa.int64()), pa.array(best, pa.float64())], ["label", "n", "runs", "excess", "best"])
+
+    read = lambda rows: rows.select("label", "text").mapInArrow(best_runs, "label int, n bigint, runs bigint, excess bigint, best double").persist()
+    rest = read(rows.where("calibrates"))
+    if rest.select("label").distinct().count() < 2:  # very few rows
+        rest.unpersist()
+        rest = read(rows)
+    chance = rest.where("label = 0").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "runs", "excess")]).first()
+    decay = (chance["runs"] + 1) / (chance["excess"] / 1e9 + 1)  # exponential tail, with one excess of 1 assumed
+    rate = (chance["runs"] + 1) / (1 + chance["n"])
+    surprise = F.when(F.col("best") > 0, decay * (F.col("best") - LEAST_WEIGHT) - F.log(rate * F.greatest("n", F.lit(1)))).otherwise(0.0)
+    points = rest.groupBy(F.round(surprise, 3).alias("x"), "label").agg(F.count("*").alias("n")).orderBy("x", "label").collect()
+    rest.unpersist()
+    rows.unpersist()
+    return ToxicityModel(model.weights, rate, decay, *_logistic(*(np.array([r[c] for r in points], float) for c in ("x", "label", "n"))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -215,5 +234,5 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity, learnt from three quarters of the labelled
     ones; ``held_out`` marks the quarter that the model has not seen."""
     docs, labels = (spark.read.parquet(table_path(sf_dir, t)) for t in ("documents", "labels"))
-    model = fit_toxicity(labelled_sample(docs, labels.where(~in_fold("doc_id", 4, 2)), "toxic"))
+    model = fit_toxicity(labelled_texts(docs, labels.where(~in_fold("doc_id", 4, 2)), "toxic"))
     return score_toxicity(docs, model).select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "passages")
