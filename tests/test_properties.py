@@ -204,6 +204,19 @@ def test_published_topics_decode_back_to_the_feed(spark, small):
     assert rows(dec.select(*images)) == rows(expect)
 
 
+def test_published_feed_is_dealt_into_parts_of_bounded_size(spark, small, monkeypatch):
+    from tidemark.plans import capture
+    from tidemark.plans.replicas import EXPORT_CUT
+
+    monkeypatch.setattr(capture, "ROWS_A_PART", 100)
+    snap = read_snapshot(spark, table_path(small, "activity_log"))
+    feed = read_change_feed(spark, table_path(small, "change_events"))
+    out = capture.publish_changes(snap, feed, ACTIVITY, EXPORT_CUT, "shop", "shop", r"shop\.user_activity_log")
+    parts = out.groupBy(F.spark_partition_id().alias("part")).agg(F.count("*").alias("n"), F.countDistinct("key_id").alias("keys")).collect()
+    assert len(parts) > 5 and max(r["n"] for r in parts) < 300
+    assert sum(r["keys"] for r in parts) == out.select("key_id").distinct().count()
+
+
 def test_capture_lag_quantiles_rank_error(spark, small):
     f = drop_redelivered(read_change_feed(spark, table_path(small, "change_events")).where("op = 'c'"), ACTIVITY)
     epoch = dt.datetime(1970, 1, 1)

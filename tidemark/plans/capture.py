@@ -35,6 +35,8 @@ from tidemark.spec import ACTIVITY, FILE_STRIDE, TableSpec, position
 
 TOPIC_PREFIX = "shop"
 BINLOG_BASENAME = "mysql-bin"
+#: Changes that one task puts into delivery order, about.
+ROWS_A_PART = 50_000
 
 
 def _activity(spark: SparkSession, root: str, name: str = "activity_log") -> DataFrame:
@@ -191,25 +193,26 @@ def publish_changes(snapshot: DataFrame, feed: DataFrame, spec: TableSpec, cut:
                     databases: str, tables: str, sink: str | None = None,
                     partitions: int | None = None) -> DataFrame:
     """The producing job: snapshot then later changes (copies dropped),
-    filtered by the include lists, keyed, encoded, with tombstones, numbered
-    per key in delivery order and, with ``sink``, written per topic.
-
-    Snapshot and changes are hash-partitioned by key once; dropping copies
-    (whose identity includes the key), numbering per (topic, key) and the
-    delivery sort all reuse that partitioning, so the feed shuffles once."""
+    filtered by the include lists, keyed, with tombstones, numbered per key in
+    delivery order, encoded and, with ``sink``, written per topic.
+
+    Snapshot and changes are hash-partitioned by key once, by default into parts
+    of about ``ROWS_A_PART`` rows, so that a task's memory does not grow with the
+    feed; dropping copies (whose identity includes the key), numbering per (topic,
+    key) and the delivery sort all reuse that partitioning.  Records are encoded
+    last: with its schema block, the text is many times as long as the typed row."""
     keys = [f"key_{k}" for k in spec.key]
     cols = ["db", "table", "op", "seq", "ts_ms", "source_file", "source_pos", "source_row",
             *[f"before_{n}" for n in spec.names], *[f"after_{n}" for n in spec.names]]
     reads = with_key(with_source(rows_as_changes(snapshot, spec, "r", cut)).select(*cols), spec)
     later = with_key(feed.where(F.col("seq") > F.lit(cut)).select(*cols), spec)
-    both = reads.unionByName(later)
-    placed = both.repartition(partitions, *keys) if partitions else both.repartition(*keys)
+    if partitions is None:
+        partitions = 1 + (snapshot.count() + feed.count()) // ROWS_A_PART
+    placed = filter_captured(reads.unionByName(later), databases, tables).repartition(partitions, *keys)
     distinct = placed.dropDuplicates(identity_columns(spec))
-    captured = filter_captured(distinct, databases, tables)
-    routed = captured.withColumn("topic", F.concat_ws(".", F.lit(prefix), F.col("db"), F.col("table")))
-    enc = encode_records(routed, spec, topic=None)
-    recs = add_tombstones(enc.select("topic", *keys, "seq", "op", "key", "value"))
-    ordered = order_for_delivery(recs, keys)
+    routed = distinct.withColumn("topic", F.concat_ws(".", F.lit(prefix), F.col("db"), F.col("table")))
+    enc = encode_records(order_for_delivery(add_tombstones(routed), keys), spec, topic=None)
+    ordered = enc.select("topic", *keys, "seq", "op", "key", F.when(~F.col("tombstone"), F.col("value")).alias("value"), "tombstone", "position")
     if sink is None:
         return ordered
     write_topics(ordered, sink)
