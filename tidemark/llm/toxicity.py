@@ -205,7 +205,8 @@ def fit_toxicity(rows: DataFrame, most_terms: int = MOST_TERMS) -> ToxicityModel
     decay = (chance["runs"] + 1) / (chance["excess"] / 1e9 + 1)  # exponential tail, with one excess of 1 assumed
     rate = (chance["runs"] + 1) / (1 + chance["n"])
     surprise = F.when(F.col("best") > 0, decay * (F.col("best") - LEAST_WEIGHT) - F.log(rate * F.greatest("n", F.lit(1)))).otherwise(0.0)
-    points = rest.groupBy(F.round(surprise, 3).alias("x"), "label").agg(F.count("*").alias("n")).orderBy("x", "label").collect()
+    points = rest.withColumn("x", surprise).groupBy(F.round("x", 3).alias("near"), "label").agg(
+        F.count("*").alias("n"), (F.sum(F.round(F.col("x") * 1e9).cast("bigint")) / F.count("*") / 1e9).alias("x")).orderBy("near", "label").collect()
     rest.unpersist()
     rows.unpersist()
     return ToxicityModel(model.weights, rate, decay, *_logistic(*(np.array([r[c] for r in points], float) for c in ("x", "label", "n"))))
