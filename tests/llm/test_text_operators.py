@@ -9,9 +9,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontamination, language_model, line_dedup, near_duplicates, packing, personal_data, quality, toxicity, vector_search, web_archive
+from tidemark.llm import decontamination, frames, language_model, line_dedup, near_duplicates, packing, personal_data, quality, toxicity, vector_search, web_archive
 from tidemark.llm.labels import labelled_texts
 
 DOC = "doc_id bigint, text string, spans string, id int"  # the last two clash with names used inside
@@ -407,6 +408,22 @@ def test_long_near_copies_are_compared_in_small_blocks(spark, scratch, monkeypat
     assert {r["doc_id"]: r["component_id"] for r in got} == {**{i: 0 for i, _ in rows}, 90: 90}
 
 
+def test_python_workers_get_long_texts_in_short_batches(spark):
+    def sizes(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([b.num_rows]), pa.array([b.nbytes])], ["n", "size"])
+
+    @frames.in_short_batches
+    def measured(table):
+        return table.select("text").mapInArrow(sizes, "n bigint, size bigint").collect()
+
+    before = spark.conf.get(frames.BATCH_SETTING)
+    table = docs(spark, [(i, "ab " * 50_000) for i in range(60)]).coalesce(1)
+    got = measured(table)
+    assert sum(r["n"] for r in got) == 60 and max(r["size"] for r in got) < 2 * frames.BATCH_BYTES
+    assert spark.conf.get(frames.BATCH_SETTING) == before
+
+
 def test_empty_tables(spark, scratch):
     none = docs(spark, [])
     assert personal_data.find_personal_data(none).count() == 0

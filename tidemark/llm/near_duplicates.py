@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.frames import in_short_batches
 from tidemark.llm.words import mix, shingles, word_ids, words
 from tidemark.session import run_dir
 from tidemark.sources.tables import table_path
@@ -208,6 +209,7 @@ def connected(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+@in_short_batches
 def group_near_duplicates(docs: DataFrame, folder: str, least: float = 0.85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id``, ``kept``.
 

@@ -20,6 +20,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.frames import in_short_batches
 from tidemark.llm.labels import in_fold, known_labels
 from tidemark.llm.words import words
 from tidemark.sources.tables import table_path
@@ -160,6 +161,7 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, score double").withColumnRenamed("id", id_col)
 
 
+@in_short_batches
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """A model of all labelled documents outside the held-out fifth.  Labels are
     joined to features, so that no text crosses the network."""
