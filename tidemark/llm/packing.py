@@ -30,6 +30,9 @@ END_ID = 0
 #: Tokens that a task gathers before it packs and writes them; bounds its memory.
 TOKENS_AT_ONCE = 32_000_000
 
+#: Words whose tokens a worker remembers (some 80 MB); later ones are encoded again each time.
+KNOWN_WORDS = 200_000
+
 #: Split pattern of the byte-level vocabulary.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A white-space run that cannot be cut before its last space.
@@ -58,7 +61,7 @@ class ByteTokenizer:
         ranks = {bytes(map(byte.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in special}
         self.parts = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
-        self.known = Cache(lambda part: np.asarray(self.parts.encode_ordinary(part), "<u4").tobytes(), 600_000)
+        self.known = Cache(lambda part: np.asarray(self.parts.encode_ordinary(part), "<u4").tobytes(), KNOWN_WORDS)
 
     def encode(self, text: str) -> bytes:
         if _WIDE_SPACE.search(text) or self.special.search(text):
