@@ -266,6 +266,15 @@ def test_language_model_base_equals_brute_force(spark, scratch):
         assert math.isclose(r["base_score"], sum(math.log10((count[w] + 0.5) / (n + 0.5 * (size + 1))) for w in ws), rel_tol=1e-12)
 
 
+def test_language_model_stores_less_than_a_key_per_pair(spark, scratch):
+    rng = random.Random(9)
+    texts = [(i, " ".join(f"w{rng.randrange(20_000)}" for _ in range(2_000))) for i in range(150)]
+    scored = language_model.score_texts(docs(spark, texts).coalesce(2), F.col("doc_id") % 5 != 1, scratch + "/d")
+    assert scored.agg(F.sum("n_tokens")).first()[0] == 150 * 2_001
+    stored = sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(scratch + "/d") for f in files if f.endswith(".parquet"))
+    assert stored < 12 * 150 * 2_001, stored / 150 / 2_001
+
+
 def _plain_runs(scored, gap):
     """The best run of a stretch, then those of what is left and right of it."""
     if not scored:
